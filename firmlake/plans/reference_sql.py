@@ -37,3 +37,25 @@ known AS (
   SELECT p.line_id AS company_id, r.code AS province, p.line
   FROM parsed p JOIN regions r ON p.province = r.slug
 )"""
+
+# Annual reports of known-region lines with their 0-based position.
+REPORTS_CTE = KNOWN_CTE + """,
+reports_all AS (
+  SELECT company_id, province, unnest(l) AS r, generate_subscripts(l, 1) - 1 AS report_pos
+  FROM (SELECT company_id, province, json_extract(line, '$.ent.reports[*]') AS l FROM known)
+),
+reports AS (SELECT * FROM reports_all WHERE json_type(r) = 'OBJECT')"""
+
+
+def element_rows(parent: str, source: str, path: str, keys: str) -> str:
+    """SQL over ``parent`` rows: one row per JSON object element of ``path`` in ``source``."""
+    return (
+        f"(SELECT {keys}, province, e FROM (SELECT {keys}, province, unnest(json_extract({source}, '{path}[*]')) AS e "
+        f"FROM {parent}) WHERE json_type(e) = 'OBJECT')"
+    )
+
+
+def fields(names: list, renames: dict | None = None, source: str = "e") -> str:
+    """json_extract_string of each field, renamed where given."""
+    renames = renames or {}
+    return ", ".join(f"json_extract_string({source}, '$.{n}') AS \"{renames.get(n, n)}\"" for n in names)
