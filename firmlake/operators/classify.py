@@ -50,7 +50,8 @@ def fit_classifier(labelled: DataFrame, label_col: str = "label", smoothing: flo
     Labels are indexed explicitly (the class set is small) and predictions are
     mapped back to the original label, so any class numbering works.
     """
-    indexer = StringIndexer(inputCol="_label_text", outputCol="_label_index", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol="_label_text", outputCol="_label_index", stringOrderType="alphabetAsc",
+                            handleInvalid="keep")
     nb = NaiveBayes(featuresCol="features", labelCol="_label_index", predictionCol="_prediction_index",
                     smoothing=smoothing, modelType="multinomial")
     data = with_tokens(labelled).withColumn("_label_text", F.col(label_col).cast("string"))

@@ -109,9 +109,10 @@ def classify_titles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored.join(F.broadcast(names), "predicted").select("id", "title", "predicted", "fenlei")
 
 
-def refresh_rows(inp: Inputs, postings: DataFrame, model: PipelineModel) -> DataFrame:
-    """Refreshed posting rows for the given raw postings."""
-    scored = C.predict(model, P.distinct_postings(postings))
+def refresh_rows(inp: Inputs, postings: DataFrame, model: PipelineModel, dedupe: bool = True) -> DataFrame:
+    """Refreshed posting rows for the given raw postings (streams pass ``dedupe=False``
+    and drop duplicates within their watermark instead)."""
+    scored = C.predict(model, P.distinct_postings(postings) if dedupe else postings)
     return P.refreshed_rows(scored, one_company_per_name(inp.companies), class_names(inp))
 
 

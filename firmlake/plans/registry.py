@@ -11,6 +11,9 @@ from firmlake.operators import registry as R
 from firmlake.operators import shred as S
 from firmlake.operators.keys import dense_ids, first_per_key, row_token
 from firmlake.plans.inputs import Inputs
+from firmlake.plans.reference_sql import (
+    COMPANIES_CTE, KNOWN_CTE, PARSED_LINES_CTE, REPORTS_CTE, element_rows, fields,
+)
 
 # Buckets used to number companies and reports without a single-partition pass.
 ID_BUCKETS = 1024
@@ -283,9 +286,6 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # ---- reference SQL -------------------------------------------------------------------------
 
-from firmlake.plans.reference_sql import (  # noqa: E402
-    COMPANIES_CTE, KNOWN_CTE, PARSED_LINES_CTE, REPORTS_CTE, element_rows, fields,
-)
 
 PARSE_REGISTRY_LINES_SQL = "WITH " + PARSED_LINES_CTE + """,
 facts AS (
