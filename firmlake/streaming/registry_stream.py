@@ -9,6 +9,7 @@ checkpoint records which batches are done.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,8 +80,8 @@ def table_frames(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     out = {}
     for spec in S.SHRED_SPEC:
         path = f"{out_dir}/tables/{spec.name}"
-        if path_exists(spark, path) and spark.read.parquet(path).columns:
+        try:
             out[spec.name] = spark.read.parquet(path)
-        else:
+        except AnalysisException:
             out[spec.name] = spark.createDataFrame([], "stream_batch int")
     return out
