@@ -79,10 +79,12 @@ def check_blocks(regions: DataFrame, counts: DataFrame, what: str, last_capacity
 
     ``counts`` holds (code, max_id) per region: a handful of rows, collected.
     """
-    offsets = sorted((r["id_offset"], r["code"]) for r in regions.select("id_offset", "code").collect())
+    offsets = sorted((r["id_offset"] if r["id_offset"] is not None else 1, r["code"])
+                     for r in regions.select("id_offset", "code").collect())
     limit = {}
-    for i, (off, code) in enumerate(offsets):
-        limit[code] = offsets[i + 1][0] - 1 if i + 1 < len(offsets) else off + last_capacity - 1
+    for off, code in offsets:
+        later = [o for o, _ in offsets if o > off]
+        limit[code] = min(later) - 1 if later else off + last_capacity - 1
     for row in counts.collect():
         if row["max_id"] is not None and row["max_id"] > limit.get(row["code"], row["max_id"]):
             raise RegionBlockOverflow(f"{what} ids of region {row['code']} reach {row['max_id']}, past {limit[row['code']]}")
