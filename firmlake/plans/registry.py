@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from firmlake.plans.reference_sql import (
 ID_BUCKETS = 1024
 # Capacity of the region block with the highest offset (other blocks end where the next begins).
 LAST_BLOCK_CAPACITY = 20_000_000
+# Table writes submitted at once by the import.
+WRITE_PARALLELISM = 8
 
 
 class RegionBlockOverflow(RuntimeError):
@@ -225,13 +228,21 @@ def _warehouse_tables(companies: DataFrame, reports: DataFrame, carry: Sequence[
     return tables
 
 
-def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, DataFrame]:
-    written = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode(mode).partitionBy("province").parquet(path)
-        written[name] = df
-    return written
+def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite",
+                  parallel: int = WRITE_PARALLELISM) -> dict[str, DataFrame]:
+    """Write every table partitioned by region code.
+
+    The tables are independent projections of the same materialised input, so
+    their write jobs are submitted from a small thread pool and run side by
+    side instead of one after another.
+    """
+    def write(item):
+        name, df = item
+        df.write.mode(mode).partitionBy("province").parquet(f"{out_dir.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, tables.items()))
+    return dict(tables)
 
 
 def _read_back(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
@@ -280,7 +291,7 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``regions`` limits the import to the given slugs (all when None).  Reruns
     into the same ``out_dir`` overwrite with identical tables.
     """
-    inp = Inputs(spark, data_dir, out_dir, "registry_import")
+    inp = Inputs(spark, data_dir, out_dir, "registry_import").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
     keyed = key_documents(inp, regions)
     return table_counts(spark, import_documents(inp, keyed))
@@ -382,7 +393,7 @@ def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir:
     numbered from one past the highest base id of their region.  Both batches
     are appended to the same 31 tables.  Returns rows contributed per batch and table.
     """
-    inp = Inputs(spark, data_dir, out_dir, "registry_import_with_supplement")
+    inp = Inputs(spark, data_dir, out_dir, "registry_import_with_supplement").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
     excluded = inp.table("name_lists").where(F.col("list_id") == 6).select(F.col("name").alias("_x")).distinct()
     known = inp.stamped.where(F.col("code") != -1).withColumn("_name", F.col("doc.bus.base.name"))
