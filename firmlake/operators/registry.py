@@ -84,23 +84,39 @@ DOCUMENT = T.StructType([
 ])
 
 
-def parse_document(line: Column, layout: T.StructType = DOCUMENT) -> Column:
-    """Parse one JSON line; null unless it is exactly one object with a bus.base object.
+def parse_wrapped(line: Column, layout: T.StructType = DOCUMENT) -> Column:
+    """Parse a line wrapped as a one-element JSON array.
 
-    The text is wrapped as a one-element JSON array, so truncated text, trailing
-    garbage after the object, several objects and non-objects all fail to give
-    exactly one element.  Numbers found where a string is declared keep their
-    JSON text.
+    Truncated text, trailing garbage after the object, several objects and
+    non-objects all fail to give exactly one element.  Numbers found where a
+    string is declared keep their JSON text.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(layout))
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(layout))
+
+
+def document_of(wrapped: Column) -> Column:
+    """The document of a parsed wrapper; null unless it is one object with a bus.base object."""
     doc = F.get(wrapped, 0)
-    ok = (F.size(wrapped) == 1) & doc["bus"]["base"].isNotNull()
-    return F.when(ok, doc)
+    return F.when((F.size(wrapped) == 1) & doc["bus"]["base"].isNotNull(), doc)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``doc`` (the parsed document, null for a rejected line) to each line."""
-    return lines.withColumn("doc", parse_document(F.col(line_col)))
+    """Parse each line once: ``doc`` (null when rejected), content hashes, and the raw text of rejects.
+
+    The JSON is parsed in its own projection, referenced twice by the next
+    one, so the optimizer keeps a single parse per line.  Parsed lines keep
+    only ``line_md5`` and ``line_hash`` (what dense ids need); the raw text is
+    kept for rejected lines only, for the quarantine table.
+    """
+    keep = [c for c in lines.columns if c != line_col]
+    step = lines.select(*keep, F.col(line_col).alias("_line"), parse_wrapped(F.col(line_col)).alias("_wrapped"))
+    step = step.select(*keep, "_line", document_of(F.col("_wrapped")).alias("doc"))
+    return step.select(
+        *keep, "doc",
+        F.md5(F.coalesce(F.col("_line"), F.lit(""))).alias("line_md5"),
+        F.xxhash64(F.col("_line"), F.col("line_id")).alias("line_hash"),
+        F.when(F.col("doc").isNull(), F.col("_line")).alias("line"),
+    )
 
 
 def rejection_reason(line: Column) -> Column:

@@ -15,11 +15,13 @@ from firmlake.sources.tables import read_table
 class Inputs:
     """The input tables of one data folder, with the parsed registry derived lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, job: str = "job"):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, job: str = "job",
+                 materialize: bool = True):
         self.spark = configure(spark)
         self.data_dir = data_dir
         self._out_dir = out_dir
         self._job = job
+        self._materialize = materialize
 
     @cached_property
     def out_dir(self) -> str:
@@ -37,8 +39,18 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Registry lines with ``doc`` parsed (null when rejected)."""
-        return registry.parse_lines(self.table("registry_lines"))
+        """Registry lines with ``doc`` parsed (null when rejected), parsed once.
+
+        By default the parsed documents are written once under the run folder
+        and read back, so every consumer reads pruned nested Parquet columns
+        instead of parsing JSON again.
+        """
+        parsed = registry.parse_lines(self.table("registry_lines"))
+        if not self._materialize:
+            return parsed
+        path = self.path("_parsed_registry")
+        parsed.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -63,13 +75,9 @@ class Inputs:
         return registry.company_dimension(self.parsed)
 
     def materialize_registry(self) -> "Inputs":
-        """Write the parsed registry once and read it back, for jobs with many consumers.
-
-        Later projections read only the nested Parquet columns they need.
-        """
-        path = self.path("_parsed_registry")
-        self.lines.write.mode("overwrite").parquet(path)
-        self.__dict__["lines"] = self.spark.read.parquet(path)
-        for k in ("parsed", "stamped", "known", "companies"):
-            self.__dict__.pop(k, None)
+        """Make sure the parsed registry is materialised (it is by default)."""
+        if not self._materialize:
+            self._materialize = True
+            for k in ("lines", "parsed", "stamped", "known", "companies"):
+                self.__dict__.pop(k, None)
         return self

@@ -71,8 +71,8 @@ def number_companies(stamped: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame
     known = stamped.where(F.col("code") != -1)
     return dense_ids(
         known, "code", "id_offset",
-        bucket=F.xxhash64(F.col("line"), F.col("line_id")),
-        order=[F.md5(F.col("line")), F.col("line_id")],
+        bucket=F.col("line_hash"),
+        order=[F.col("line_md5"), F.col("line_id")],
         id_col="company_id", buckets=buckets,
     )
 
