@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators import media as M
+from firmlake.operators.keys import first_per_key
 from firmlake.operators.pages import visible_text
 from firmlake.operators.publish import replace_table, upsert
 from firmlake.plans.inputs import Inputs
@@ -20,8 +21,8 @@ def relocate_patent_images(spark: SparkSession, data_dir: str, out_dir: str | No
     staged = inp.path("_staging", "images")
     rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    upsert(spark, rows.dropDuplicates(["shouquan_gonggaohao"]), inp.path("zhuanli_picture"), ["shouquan_gonggaohao"],
-           inp.path("_staging", "picture"))
+    one = first_per_key(rows, ["shouquan_gonggaohao"], [F.col("image").isNull(), F.col("image")], ["image"])
+    upsert(spark, one, inp.path("zhuanli_picture"), ["shouquan_gonggaohao"], inp.path("_staging", "picture"))
     return rows
 
 

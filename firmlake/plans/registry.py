@@ -265,20 +265,21 @@ def key_documents(inp: Inputs, regions_filter: Sequence[str] | None = None, buck
     if regions_filter is not None:
         stamped = stamped.where(F.col("province").isin(list(regions_filter)))
     numbered = number_companies(stamped, buckets)
-    check_blocks(inp.regions, numbered.groupBy("code").agg(F.max("company_id").alias("max_id")), "company")
     path = inp.path("_keyed_documents")
     numbered.select("company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").write.mode(
         "overwrite").parquet(path)
-    return inp.spark.read.parquet(path)
+    keyed = inp.spark.read.parquet(path)
+    check_blocks(inp.regions, keyed.groupBy(F.col("province").alias("code")).agg(F.max("company_id").alias("max_id")), "company")
+    return keyed
 
 
 def import_documents(inp: Inputs, keyed: DataFrame, buckets: int = ID_BUCKETS) -> dict[str, DataFrame]:
     """Number reports, then write all 31 tables partitioned by region code."""
     reports = _keyed_reports(keyed, buckets)
-    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
     rpath = inp.path("_keyed_reports")
     reports.write.mode("overwrite").parquet(rpath)
     reports = inp.spark.read.parquet(rpath)
+    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
     tables = _warehouse_tables(keyed, reports)
     _write_tables(tables, inp.path("tables"))
     return _read_back(inp.spark, tables, inp.path("tables"))
@@ -407,11 +408,11 @@ def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir:
     base_ids = spark.read.parquet(base_path)
     supp_ids = _number_after(supplement, base_ids.groupBy("code").agg(F.max("company_id").alias("max_id")), "company_id", buckets)
     keyed_all = base_ids.unionByName(supp_ids)
-    check_blocks(inp.regions, keyed_all.groupBy("code").agg(F.max("company_id").alias("max_id")), "company")
     kpath = inp.path("_keyed_documents")
     keyed_all.select("company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").write.mode(
         "overwrite").parquet(kpath)
     keyed = spark.read.parquet(kpath)
+    check_blocks(inp.regions, keyed.groupBy(F.col("province").alias("code")).agg(F.max("company_id").alias("max_id")), "company")
 
     base_reports = _keyed_reports(keyed.where(F.col("batch") == "base"), buckets, ["batch"])
     rb_path = inp.path("_keyed_reports_base")
@@ -421,10 +422,10 @@ def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir:
     supp_docs = keyed.where(F.col("batch") == "supplement").join(F.broadcast(report_floor), "province", "left").withColumn(
         "id_offset", F.coalesce(F.col("_max") + 1, F.col("id_offset"))).drop("_max")
     reports = base_reports.unionByName(_keyed_reports(supp_docs, buckets, ["batch"]))
-    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
     rpath = inp.path("_keyed_reports")
     reports.write.mode("overwrite").parquet(rpath)
     reports = spark.read.parquet(rpath)
+    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
 
     tables = _warehouse_tables(keyed, reports, carry=["batch"])
     out = inp.path("tables")
