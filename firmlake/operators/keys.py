@@ -65,3 +65,12 @@ def dense_ids(
     return out.withColumn(
         id_col, (F.col(offset_col) + F.col("_start") + F.col("_rn") - 1).cast("long")
     ).drop("_bucket", "_rn", "_start")
+
+
+def unique_ids(df: DataFrame, offset: int, id_col: str) -> DataFrame:
+    """Unique but gappy ids without a counting pass (``monotonically_increasing_id`` + offset).
+
+    The values depend on partitioning, so materialise the result before
+    deriving anything from it; use :func:`dense_ids` for gap-free blocks.
+    """
+    return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(offset))

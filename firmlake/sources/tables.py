@@ -18,3 +18,24 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Hand a dataset to later jobs as a Parquet snapshot."""
     df.write.mode(mode).parquet(path)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
+    """Write with Spark's save modes: append, overwrite, or ignore (skip when the table exists)."""
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def stage_json(df: DataFrame, path: str) -> None:
+    """Overwrite a JSON-lines staging copy (e.g. keyed documents for inspection by other tools)."""
+    df.write.mode("overwrite").json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read JSON-lines files with a declared schema (no inference pass) or, without one, inferred."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

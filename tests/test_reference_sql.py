@@ -37,7 +37,7 @@ def test_small_tables(spark, small_dir, module, name):
     assert_matches(df, getattr(module, name.upper() + "_SQL"), small_dir)
 
 
-ODD_CASES = [c for c in CASES if c[1] not in ("hiring_trend", "related_counts")]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
