@@ -16,8 +16,11 @@ class Inputs:
     """The input tables of one data folder, with the parsed registry derived lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, job: str = "job",
-                 materialize: bool = True):
+                 materialize: bool = True, parsed_registry: str | None = None):
+        """``parsed_registry`` names an already written parsed registry (from an earlier
+        job's ``_parsed_registry`` folder) to read instead of parsing the lines again."""
         self.spark = configure(spark)
+        self._parsed_registry = parsed_registry
         self.data_dir = data_dir
         self._out_dir = out_dir
         self._job = job
@@ -45,6 +48,8 @@ class Inputs:
         and read back, so every consumer reads pruned nested Parquet columns
         instead of parsing JSON again.
         """
+        if self._parsed_registry:
+            return self.spark.read.parquet(self._parsed_registry)
         parsed = registry.parse_lines(self.table("registry_lines"))
         if not self._materialize:
             return parsed
