@@ -42,6 +42,7 @@ def dense_ids(
     order: Sequence[Column],
     id_col: str,
     buckets: int,
+    cluster_by_range: bool = False,
 ) -> DataFrame:
     """Gap-free ids ``offset .. offset+n-1`` per group, without a single-partition pass.
 
@@ -54,6 +55,11 @@ def dense_ids(
     partitioning.
     """
     b = df.withColumn("_bucket", F.pmod(bucket, F.lit(buckets)).cast("int"))
+    if cluster_by_range:
+        # Range partitioning on (group, bucket) satisfies the window's clustering, so it
+        # replaces the window's shuffle; each output partition then holds one group or a
+        # few, and a large group still spreads over many partitions by bucket.
+        b = b.repartitionByRange(group_col, "_bucket")
     counts = b.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     start = counts.withColumn(
         "_start",

@@ -73,7 +73,7 @@ def number_companies(stamped: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame
         known, "code", "id_offset",
         bucket=F.col("line_hash"),
         order=[F.col("line_md5"), F.col("line_id")],
-        id_col="company_id", buckets=buckets,
+        id_col="company_id", buckets=buckets, cluster_by_range=True,
     )
 
 
@@ -212,7 +212,7 @@ def _keyed_reports(companies: DataFrame, buckets: int, carry: Sequence[str] = ()
         reports.withColumnRenamed("province", "code"), "code", "id_offset",
         bucket=F.xxhash64(F.col("company_id")),
         order=[F.col("company_id"), F.col("report_pos")],
-        id_col="report_id", buckets=buckets,
+        id_col="report_id", buckets=buckets, cluster_by_range=True,
     ).withColumnRenamed("code", "province")
 
 

@@ -1,4 +1,7 @@
-"""Hand-written cases for the cleaning rules, tie-breaks and publishing modes."""
+"""Hand-written cases for the cleaning rules, tie-breaks and publishing modes.
+
+All rows, names, salary texts and HTML below are made up for the tests.
+"""
 
 from __future__ import annotations
 

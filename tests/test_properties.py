@@ -42,6 +42,7 @@ def test_shredding_counts_every_non_null_element(spark, small_dir):
 
 
 def test_missing_parts_give_typed_empty_tables(spark):
+    # A made-up document holding only bus.base.name.
     lines = spark.createDataFrame([(1, "x", "base", '{"bus":{"base":{"name":"n"}}}')], "line_id long, province string, batch string, line string")
     docs = R.parse_lines(lines).select(F.col("line_id").alias("company_id"), F.lit(1).alias("province"), "doc")
     for spec in S.SHRED_SPEC:
