@@ -201,3 +201,20 @@ d AS (SELECT o.company_id,
 SELECT company_id, CAST(year(pub) AS INTEGER) AS year, CAST(month(pub) AS INTEGER) AS month, count(*) AS number
 FROM d WHERE pub IS NOT NULL GROUP BY ALL
 """
+
+
+def posting_rows_for_counting(inp: Inputs) -> DataFrame:
+    """The refreshed posting rows' company ids, without scoring when scoring cannot drop a row.
+
+    The classifier only predicts classes it was trained on; when every such
+    class has a name, no refreshed row is dropped for an unnamed class, so the
+    row set is just the linked distinct postings.  Otherwise the postings are
+    scored as in the full refresh.
+    """
+    raw = inp.table("postings")
+    labels = labelled_postings(raw).select(F.col("label").cast("int").alias("code")).distinct()
+    if labels.join(class_names(inp), "code", "left_anti").isEmpty():
+        linked = P.distinct_postings(raw).drop("company_id").join(
+            one_company_per_name(inp.companies).select(F.col("name").alias("company_name"), "company_id"), "company_name")
+        return linked.select("company_id")
+    return refresh_rows(inp, raw, title_model(inp)).select("company_id")
