@@ -218,3 +218,61 @@ def posting_rows_for_counting(inp: Inputs) -> DataFrame:
             one_company_per_name(inp.companies).select(F.col("name").alias("company_name"), "company_id"), "company_name")
         return linked.select("company_id")
     return refresh_rows(inp, raw, title_model(inp)).select("company_id")
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+def _sql_regex(pattern: str) -> str:
+    return _sql_text(pattern.replace("\\u00a0", "\\x{00a0}").replace("\\u3000", "\\x{3000}"))
+
+
+def _sql_match(r) -> str:
+    if r.match == "ends":
+        return f"ends_with(salary, {_sql_text(r.marker)})"
+    if r.match == "contains":
+        return f"contains(salary, {_sql_text(r.marker)})"
+    return f"regexp_matches(salary, {_sql_regex(r.marker)})"
+
+
+def _sql_value(r) -> str:
+    if r.read == "reject":
+        return "NULL"
+    if r.match == "ends":
+        body = f"left(salary, length(salary) - {len(r.marker)})"
+    elif r.match == "contains":
+        body = f"split_part(salary, {_sql_text(r.marker)}, 1)"
+    else:
+        body = f"regexp_replace(salary, {_sql_regex('元/月[\\s\\u00a0]*$')}, '')"
+    num = "TRY_CAST(trim({}, ' ') AS DOUBLE)"
+    if r.read == "single":
+        return f"{r.mult!r} * {num.format(body)} / {r.div!r}"
+    sep = _sql_text(r.sep)
+    ranged = (f"{r.mult!r} * ({num.format(f'split_part({body}, {sep}, 1)')} + "
+              f"{num.format(f'split_part({body}, {sep}, 2)')}) / {r.range_div!r}")
+    plus = "NULL" if r.plus_div != r.plus_div else f"{r.mult!r} * {num.format(f'split_part({body}, {_sql_text(chr(43))}, 1)')} / {r.plus_div!r}"
+    return f"CASE WHEN contains({body}, {sep}) THEN {ranged} WHEN contains({body}, '+') THEN {plus} END"
+
+
+def _sql_rules(value: bool) -> str:
+    blank = "salary IS NULL OR regexp_replace(salary, '[\\s\\x{00a0}\\x{3000}]', '', 'g') = ''"
+    boards = []
+    for board, rules in BOARD_RULES.items():
+        arms = [f"WHEN {blank} THEN {'NULL' if value else '-1'}"]
+        for i, r in enumerate(rules):
+            arms.append(f"WHEN {_sql_match(r)} THEN {_sql_value(r) if value else i}")
+        boards.append(f"WHEN source = {_sql_text(board)} THEN (CASE {' '.join(arms)} END)")
+    return "CASE " + " ".join(boards) + " END"
+
+
+# Reference SQL: the salary rules read in DuckDB, first matching rule deciding.
+SALARY_NORMALIZATION_SQL = f"""
+SELECT id, source, salary, coalesce(CAST(floor({_sql_rules(True)}) AS DOUBLE), -1.0) AS salary_num FROM postings
+"""
+
+UNMATCHED_SALARY_FORMATS_SQL = f"""
+SELECT source, salary, count(*) AS n FROM postings
+WHERE source IN ('51job', '智联招聘') AND salary IS NOT NULL AND ({_sql_rules(False)}) IS NULL
+GROUP BY ALL
+"""

@@ -23,7 +23,7 @@ CASES = [
     (ownership, "investments_by_region"), (ownership, "contribution_amounts"), (ownership, "ownership_shares"),
     (ownership, "ownership_chains"),
     (company_stats, "related_counts"), (company_stats, "contact_cards"),
-    (postings, "publish_date_cleaning"), (postings, "posting_cities"), (postings, "changed_postings"),
+    (postings, "salary_normalization"), (postings, "unmatched_salary_formats"), (postings, "publish_date_cleaning"), (postings, "posting_cities"), (postings, "changed_postings"),
     (postings, "hiring_trend"),
     (vendors, "vendor_golden_records"), (vendors, "vendor_categories"),
     (geo, "geocode_companies"), (geo, "geocode_backlog"), (geo, "rekey_company_geodata"),
