@@ -56,3 +56,16 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small_dir):
     plan = patents.portfolio_query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_each_line_is_parsed_once(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/registry_lines.parquet")
+    plan = R.parse_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_link_and_ownership_plans_stay_jvm_side(spark, small_dir):
+    from firmlake.plans import ownership, links
+    for df in (ownership.graph_of(Inputs(spark, small_dir)), links.litigation_by_cause(spark, small_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
