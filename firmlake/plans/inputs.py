@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators import registry
+from firmlake.operators.publish import path_exists
 from firmlake.session import configure, join_path, run_dir
 from firmlake.sources.tables import read_table
 
@@ -54,6 +55,9 @@ class Inputs:
         if not self._materialize:
             return parsed
         path = self.path("_parsed_registry")
+        if self._out_dir and path_exists(self.spark, join_path(path, "_SUCCESS")):
+            # Jobs writing into one output folder share its parsed registry (one load per folder).
+            return self.spark.read.parquet(path)
         parsed.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
