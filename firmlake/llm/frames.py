@@ -10,16 +10,27 @@ from firmlake.session import join_path, run_dir
 # What separates words: space and the control characters 0x09 to 0x0D.
 SEPARATORS = r"[ \t-\r]+"
 
+CLEANUP = "spark.sql.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(sf_dir, "documents.parquet"))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back, which cuts its lineage."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to the shared work folder and read it back, which cuts its lineage.
+
+    The shuffle files behind the table are given up as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column | str) -> Column:
