@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.session import join_path, run_dir
@@ -41,3 +41,20 @@ def words(text: Column | str) -> Column:
 def carried(df: DataFrame) -> DataFrame:
     """The rows as one struct column `row`, so that working columns clash with none of theirs."""
     return df.select(F.struct(*[df[f"`{name}`"] if df.columns.count(name) == 1 else F.col(f"`{name}`") for name in df.columns]).alias("row"))
+
+
+def summed_before(df: DataFrame, amount: str, key: str, name: str, buckets: int = 1024) -> DataFrame:
+    """Add the sum of `amount` over all rows before this one, in an order that `key` fixes.
+
+    Rows are summed within hash buckets of the unique key; only the buckets' totals are summed in one line.
+    """
+    df = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy("_bucket").agg(F.sum(amount).alias("_total")).select(
+        "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_bucket").orderBy(key)
+    return (
+        df.withColumn(name, F.sum(amount).over(inside) - F.col(amount))
+        .join(F.broadcast(starts), "_bucket")  # a row for each bucket
+        .withColumn(name, F.col(name) + F.col("_start")).drop("_bucket", "_start")
+    )
