@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import carried, read_documents, words
+from firmlake.llm.frames import carried, read_documents, saved, words
 
 BUCKETS = 64  # parts of a size class that are numbered apart
 
@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most_copies
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of all documents: words each one holds and words the mix takes of it, repeats counted."""
-    sized = read_documents(spark, sf_dir).select("doc_id", "source", F.size(words("text")).alias("words"))
+    sized = saved(read_documents(spark, sf_dir).select("doc_id", "source", F.size(words("text")).alias("words")), "mixing")
     return mix_sources(sized, size="words").select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
     )
