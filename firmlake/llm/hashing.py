@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -40,7 +40,7 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
     table = np.ones(max(n, 1), dtype=np.uint64)
     table[1:] = base
     np.multiply.accumulate(table, out=table)
-    if n <= 2 * SLICE_BYTES:
+    if n <= 16 * SLICE_BYTES:
         _powers[int(base)] = table
     return table[:n]
 

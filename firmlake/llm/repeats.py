@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from firmlake.llm.frames import saved
 from firmlake.llm.hashing import Slice, byte_sums, prefix_sums, slices, span_hashes, windows, words_of
 
-PART_WINDOWS = 2_000_000  # hashes that one part of the hash space should hold
+PART_WINDOWS = 1_000_000  # hashes that one part of the hash space should hold
 BLOCK = 1 << 15  # places are kept as a block number and a short
 EXCHANGE = "part int, keys binary, marks binary, texts binary, counts binary, places binary"
 PLACES = "text_hash long, block int, places array<short>"
@@ -54,7 +54,7 @@ class Search:
 
     @property
     def slice_bytes(self) -> int:
-        return 1 << 20 if self.units == "bytes" else 4 << 20
+        return 1 << 19 if self.units == "bytes" else 1 << 20
 
 
 def _narrow(values: np.ndarray) -> bytes:
