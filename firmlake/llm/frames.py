@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), SEPARATORS), "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to a value that is worked out once, however often `use` names it.
+
+    A plain column reference may be replaced by its expression, which inside a lambda runs per element.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def carried(df: DataFrame) -> DataFrame:
     """The rows as one struct column `row`, so that working columns clash with none of theirs."""
     return df.select(F.struct(*[df[f"`{name}`"] if df.columns.count(name) == 1 else F.col(f"`{name}`") for name in df.columns]).alias("row"))

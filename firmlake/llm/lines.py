@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import carried, read_documents, saved, words
+from firmlake.llm.frames import carried, let, read_documents, saved, words
 
 LEAST_WORDS = 50
 
@@ -64,16 +64,13 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
         .groupBy("doc_id", "text_hash").agg(F.collect_set("i").alias("gone"))
     )
     lines = F.split("row.text", "\n")
-    return (
-        keyed.join(gone, ["doc_id", "text_hash"], "left")
-        .withColumns({"lines": lines, "kept": F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))})
-        .select(
-            "row",
-            F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
-                F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")).alias("text"),
-            F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        )
+    left = lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("gone")), lambda i: F.get(all_lines, i)), "\n")
+    return keyed.join(gone, ["doc_id", "text_hash"], "left").select(
+        "row",
+        F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(let(lines, left)).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

@@ -169,6 +169,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             pairs.join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(sketch.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
             .mapInArrow(_likely(percent / 100), "a long, b long"), "near_duplicates")
+        if pairs.isEmpty():
+            break
         found = saved(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -176,6 +178,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         roots = components(links)
+    if roots is None:
+        roots = pairs.toDF("node", "root")  # empty
     grouped = whole.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (

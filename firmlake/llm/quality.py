@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import carried, read_documents, saved, words
+from firmlake.llm.frames import carried, let, read_documents, saved, words
 
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?()[]{}=+_/\\@~^"
@@ -32,43 +32,39 @@ NAMES = list(FLOORS)
 PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
 
 
+def _repeated_words(found: Column) -> Column:
+    """How many words lie in a window of five that the text holds twice or more."""
+    hashes = F.transform(found, lambda w: F.xxhash64(w))
+    windows = lambda h: F.transform(
+        F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]))
+    ordered = lambda w: F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    same = lambda s, e, k: F.coalesce(F.get(s, k)["h"] == e["h"], F.lit(False))
+    twice = lambda s: F.sort_array(F.filter(F.transform(
+        s, lambda e, k: F.when(F.when(k > 0, same(s, e, k - 1)).otherwise(False) | same(s, e, k + 1), e["i"])), lambda i: i.isNotNull()))
+    covered = lambda p: F.aggregate(
+        F.transform(p, lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(p, k + 1) - i, F.lit(WINDOW)))), F.lit(0), lambda n, m: n + m)
+    # Only texts with a repeated window need to know which words it covers.
+    count = lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), let(let(ordered(w), twice), covered)).otherwise(0)
+    return F.when(F.size(found) >= WINDOW, let(let(hashes, windows), count)).otherwise(0)
+
+
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """(row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, lang, source, vector).
+    """(row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, group, vector).
 
     A null text has no words.  `row` holds the input row; a null language or source is a group of its own.
     """
     text = F.coalesce("row.text", F.lit(""))
     has_word = lambda line: F.length(F.trim(F.translate(line, "\t\n\x0b\f\r", "     "))) > 0
-    df = carried(docs).withColumn("words", words("row.text"))
-    df = df.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_marks": F.length(text) - F.length(F.translate(text, MARKS, "")),
-        "lines": F.filter(F.split(text, "\n"), has_word),
-        "hashes": F.transform("words", lambda w: F.xxhash64(w)),
-    }).drop("words")
-    # One hash per window of five words.
-    df = df.withColumn("windows", F.when(F.col("n_words") >= WINDOW, F.transform(
-        F.sequence(F.lit(0), (F.col("n_words") - WINDOW).cast("int")),
-        lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]),
-    ))).drop("hashes")
-    df = df.withColumns({
-        "n_lines": F.size("lines").cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        # Only texts with a repeated window need to know which words it covers.
-        "sorted": F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
-            F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))),
-    }).drop("lines", "windows")
-    hash_at = lambda k: F.get("sorted", k)["h"]
-    df = df.withColumn("found", F.sort_array(F.transform(
-        F.filter(F.transform("sorted", lambda e, k: F.struct(
-            e["i"].alias("i"),
-            (F.coalesce(e["h"] == F.when(k > 0, hash_at(k - 1)), F.lit(False)) | F.coalesce(e["h"] == hash_at(k + 1), F.lit(False))).alias("twice"),
-        )), lambda e: e["twice"]), lambda e: e["i"]))).drop("sorted")
-    df = df.withColumn("n_repeat_words", F.coalesce(F.aggregate(
-        F.transform("found", lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get("found", k + 1) - i, F.lit(WINDOW)))),
-        F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long")).drop("found")
+    lines = F.filter(F.split(text, "\n"), has_word)
+    counts = lambda found: F.struct(
+        F.size(found).cast("long").alias("n_words"), F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
+        _repeated_words(found).cast("long").alias("n_repeat_words"))
+    df = carried(docs).select(
+        "row", let(words("row.text"), counts).alias("of_words"),
+        let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("of_lines"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.translate(text, MARKS, ""))).alias("n_marks"),
+    ).select("row", "of_words.*", "of_lines.*", "n_symbols", "n_marks")
     # Counts are shrunk by a few words' worth, so that short texts don't look extreme by chance.
     share = lambda n, of, more: F.sqrt(F.col(n) / (F.col(of) + F.lit(float(more))))
     vector = {
@@ -152,7 +148,7 @@ def judged(rated: DataFrame, groups: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.  An empty table stays empty."""
     rated = with_statistics(docs)
-    vectors = saved(rated.where(~F.col("base_failed")).select("group", "vector"), "quality")
+    vectors = saved(rated.select("base_failed", "group", "vector"), "quality").where("not base_failed")
     return judged(rated, fit_groups(vectors)).where("kept").select("row.*")
 
 
