@@ -68,8 +68,8 @@ RULES_ZHAOPIN = (
     Rule("contains", "千/年", "range", mult=QIAN, range_div=24.0, plus_div=float("nan")),
     Rule("contains", "/年", "range", range_div=24.0, plus_div=12.0),
     Rule("ends", "...", "range", range_div=24.0, plus_div=float("nan")),
-    Rule("regex", "^[^-]*-[^-]*?(元/月[\\s\\u00a0]*)?$", "range", sep="-"),
-    Rule("regex", "^[^~]*~[^~]*?(元/月[\\s\\u00a0]*)?$", "range", sep="~"),
+    Rule("regex", "-", "range", sep="-"),
+    Rule("regex", "~", "range", sep="~"),
     Rule("contains", "元以", "single"),
     Rule("ends", "千以下/月", "single", mult=QIAN),
     Rule("ends", "以下/月", "single"),

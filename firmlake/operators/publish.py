@@ -27,9 +27,28 @@ def stage(df: DataFrame, staging: str) -> DataFrame:
     return df.sparkSession.read.parquet(staging)
 
 
+def next_version(target: str) -> str:
+    """The folder beside a target that holds its next content until the target is complete."""
+    return f"{target.rstrip('/')}__next"
+
+
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Complete a replacement that stopped while the target was being overwritten.
+
+    A complete table has a success marker, which an overwrite removes first and
+    writes last; the next version is complete before that begins.
+    """
+    ready = path_exists(spark, f"{next_version(target)}/_SUCCESS")
+    if ready and not path_exists(spark, f"{target.rstrip('/')}/_SUCCESS"):
+        spark.read.parquet(next_version(target)).write.mode("overwrite").parquet(target)
+
+
 def replace_table(df: DataFrame, target: str, staging: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Full refresh: compute into staging, then overwrite the target with it."""
-    staged = stage(df, staging)
+    """Full refresh: compute the next version beside the target, then overwrite the target with it.
+
+    Partitioned targets, which no upsert completes later, are computed into ``staging``.
+    """
+    staged = stage(df, staging if partition_by else next_version(target))
     w = staged.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -45,6 +64,7 @@ def insert_ignore(
     Incoming rows may lack some target columns; they are null in the new rows.
     Several incoming rows with one new key are all appended, as the input holds them.
     """
+    finish_replacement(spark, target)
     if not path_exists(spark, target):
         return replace_table(incoming, target, staging)
     current = spark.read.parquet(target)
@@ -67,6 +87,7 @@ def upsert(
     The merge is a full outer join on the keys with a presence flag, computed
     into staging before the target is replaced.
     """
+    finish_replacement(spark, target)
     if not path_exists(spark, target):
         return replace_table(incoming, target, staging)
     current = spark.read.parquet(target)

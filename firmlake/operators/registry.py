@@ -84,20 +84,23 @@ DOCUMENT = T.StructType([
 ])
 
 
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_wrapped(line: Column, layout: T.StructType = DOCUMENT) -> Column:
-    """Parse a line wrapped as a one-element JSON array.
+    """Parse a line wrapped as a JSON array before an empty closing object.
 
-    Truncated text, trailing garbage after the object, several objects and
-    non-objects all fail to give exactly one element.  Numbers found where a
+    Truncated text, anything after the object, several objects and non-objects
+    all fail to give exactly two elements.  Only standard JSON is read.  Numbers found where a
     string is declared keep their JSON text.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(layout))
+    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(layout), STANDARD_JSON)
 
 
 def document_of(wrapped: Column) -> Column:
     """The document of a parsed wrapper; null unless it is one object with a bus.base object."""
     doc = F.get(wrapped, 0)
-    return F.when((F.size(wrapped) == 1) & doc["bus"]["base"].isNotNull(), doc)
+    return F.when((F.size(wrapped) == 2) & doc["bus"]["base"].isNotNull(), doc)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -114,7 +117,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return step.select(
         *keep, "doc",
         F.md5(F.coalesce(F.col("_line"), F.lit(""))).alias("line_md5"),
-        F.xxhash64(F.col("_line"), F.col("line_id")).alias("line_hash"),
+        F.xxhash64(F.col("_line")).alias("line_hash"),
         F.when(F.col("doc").isNull(), F.col("_line")).alias("line"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,13 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def version(self, name: str) -> str:
+        """Names the present content of an input table, by its files' names, size and time of change."""
+        spark, path = self.spark, self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(self.data_dir, f"{name}.parquet"))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        facts = [files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime(), *sorted(self.table(name).inputFiles())]
+        return hashlib.md5(repr(facts).encode()).hexdigest()
+
     @cached_property
     def regions(self) -> DataFrame:
         return registry.province_regions(self.table("code_tables"))
@@ -54,9 +62,9 @@ class Inputs:
         parsed = registry.parse_lines(self.table("registry_lines"))
         if not self._materialize:
             return parsed
-        path = self.path("_parsed_registry")
-        if self._out_dir and path_exists(self.spark, join_path(path, "_SUCCESS")):
-            # Jobs writing into one output folder share its parsed registry (one load per folder).
+        # Jobs that write into one output folder share the parsed registry, as long as its input is the same.
+        path = self.path("_parsed_registry", self.version("registry_lines"))
+        if path_exists(self.spark, join_path(path, "_SUCCESS")):
             return self.spark.read.parquet(path)
         parsed.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)

@@ -90,8 +90,11 @@ def train_title_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def title_model(inp: Inputs, path: str | None = None) -> PipelineModel:
-    """The saved title classifier at ``path``, else one trained on all labelled postings and saved."""
-    path = path or inp.path("title_model")
+    """The saved title classifier at ``path``, else one trained on all labelled postings and saved.
+
+    Without ``path`` a model is used again only for the same postings.
+    """
+    path = path or inp.path("title_models", inp.version("postings"))
     if path_exists(inp.spark, path):
         return PipelineModel.load(path)
     model = C.fit_classifier(labelled_postings(inp.table("postings")))

@@ -229,8 +229,8 @@ def _warehouse_tables(companies: DataFrame, reports: DataFrame, carry: Sequence[
 
 
 def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite",
-                  parallel: int = WRITE_PARALLELISM) -> dict[str, DataFrame]:
-    """Write every table partitioned by region code.
+                  parallel: int = WRITE_PARALLELISM, regional: bool = False) -> dict[str, DataFrame]:
+    """Write every table partitioned by region code; a regional load leaves other regions' rows in place.
 
     The tables are independent projections of the same materialised input, so
     their write jobs are submitted from a small thread pool and run side by
@@ -238,7 +238,8 @@ def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overw
     """
     def write(item):
         name, df = item
-        df.write.mode(mode).partitionBy("province").parquet(f"{out_dir.rstrip('/')}/{name}")
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if regional else "static").partitionBy(
+            "province").parquet(f"{out_dir.rstrip('/')}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, tables.items()))
@@ -273,7 +274,7 @@ def key_documents(inp: Inputs, regions_filter: Sequence[str] | None = None, buck
     return keyed
 
 
-def import_documents(inp: Inputs, keyed: DataFrame, buckets: int = ID_BUCKETS) -> dict[str, DataFrame]:
+def import_documents(inp: Inputs, keyed: DataFrame, buckets: int = ID_BUCKETS, regional: bool = False) -> dict[str, DataFrame]:
     """Number reports, then write all 31 tables partitioned by region code."""
     reports = _keyed_reports(keyed, buckets)
     rpath = inp.path("_keyed_reports")
@@ -281,7 +282,7 @@ def import_documents(inp: Inputs, keyed: DataFrame, buckets: int = ID_BUCKETS) -
     reports = inp.spark.read.parquet(rpath)
     check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
     tables = _warehouse_tables(keyed, reports)
-    _write_tables(tables, inp.path("tables"))
+    _write_tables(tables, inp.path("tables"), regional=regional)
     return _read_back(inp.spark, tables, inp.path("tables"))
 
 
@@ -289,13 +290,14 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     regions: Sequence[str] | None = None) -> DataFrame:
     """Whole import: quarantine, dense ids, 31 region-partitioned tables; returns row counts.
 
-    ``regions`` limits the import to the given slugs (all when None).  Reruns
+    ``regions`` limits the import to the given slugs (all when None) and
+    replaces those regions' rows only; the counts are of the whole tables.  Reruns
     into the same ``out_dir`` overwrite with identical tables.
     """
     inp = Inputs(spark, data_dir, out_dir, "registry_import").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
     keyed = key_documents(inp, regions)
-    return table_counts(spark, import_documents(inp, keyed))
+    return table_counts(spark, import_documents(inp, keyed, regional=regions is not None))
 
 
 # ---- reference SQL -------------------------------------------------------------------------

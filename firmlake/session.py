@@ -2,7 +2,8 @@
 
 Intermediate tables and checkpoints go under the folder the cluster names in
 ``spark.checkpoint.dir`` (shared storage on a cluster).  Only when the session
-has none, as in local tests, is a fresh local folder created and registered.
+has none is a fresh local folder created, and only for a local master; on a
+cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="firmlake-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return jsc.sc().getCheckpointDir().get()
