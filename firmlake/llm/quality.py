@@ -89,23 +89,26 @@ def _distance(centre: str = "centre", inverse: str = "inverse") -> Column:
 
 
 def _inverted(sums: DataFrame) -> DataFrame:
-    """Add the inverse and log-determinant of each group's covariance `spread`, by Cholesky factors."""
-    lower: dict[tuple[int, int], str] = {}
-    for i, j in PAIRS:
-        done = reduce(add, [F.col(lower[i, k]) * F.col(lower[j, k]) for k in range(j)], F.lit(0.0))
-        left = F.col("spread")[PAIRS.index((i, j))] - done
-        lower[i, j] = f"l{i}{j}"
-        sums = sums.withColumn(lower[i, j], F.sqrt(F.greatest(left, F.lit(1e-9))) if i == j else left / F.col(lower[j, j]))
-    inv: dict[tuple[int, int], str] = {}
-    for i, j in sorted(PAIRS, key=lambda p: p[0] - p[1]):
-        inv[i, j] = f"m{i}{j}"
-        done = reduce(add, [F.col(lower[i, k]) * F.col(inv[k, j]) for k in range(j, i)], F.lit(0.0))
-        sums = sums.withColumn(inv[i, j], (F.lit(1.0) if i == j else -done) / F.col(lower[i, i]))
+    """Add the inverse and log-determinant of each group's covariance `spread`, by sweeping its rows."""
     n = len(NAMES)
-    return sums.withColumns({
-        "inverse": F.array(*[reduce(add, [F.col(inv[k, i]) * F.col(inv[k, j]) for k in range(i, n)]) for i, j in PAIRS]),
-        "volume": reduce(add, [F.log(F.col(lower[i, i])) for i in range(n)]),
-    }).drop(*lower.values(), *inv.values())
+    at = lambda i, j: PAIRS.index((max(i, j), min(i, j)))
+
+    def sweep(done: Column, k: Column) -> Column:
+        m, pivot = done["m"], F.get(done["m"], k * (n + 1))
+
+        def cell(x: Column, t: Column) -> Column:
+            i, j = F.floor(t / n).cast("int"), t % n
+            return F.when((i == k) & (j == k), -1 / pivot).when((i == k) | (j == k), x / pivot).otherwise(
+                x - F.get(m, i * n + k) * F.get(m, k * n + j) / pivot)
+
+        return F.struct(F.transform(m, cell).alias("m"), (done["v"] + F.log(pivot)).alias("v"))
+
+    matrix = F.array(*[F.col("spread")[at(i, j)] for i in range(n) for j in range(n)])
+    start = F.struct(matrix.alias("m"), F.lit(0.0).alias("v"))
+    return sums.withColumn("swept", F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), start, sweep)).withColumns({
+        "inverse": F.transform(F.array(*[F.col("swept.m")[i * n + j] for i, j in PAIRS]), lambda x: -x),
+        "volume": F.col("swept.v"),
+    }).drop("swept")
 
 
 def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,9 +150,9 @@ def judged(rated: DataFrame, groups: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.  An empty table stays empty."""
-    rated = with_statistics(docs)
-    vectors = saved(rated.select("base_failed", "group", "vector"), "quality").where("not base_failed")
-    return judged(rated, fit_groups(vectors)).where("kept").select("row.*")
+    # Saved, so that the statistics are worked out once and not again in every term of the distance.
+    rated = saved(with_statistics(docs), "quality")
+    return judged(rated, fit_groups(rated.where("not base_failed").select("group", "vector"))).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
