@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,14 @@ SEPARATORS = r"[ \t-\r]+"
 CLEANUP = "spark.sql.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """An input table.  Python workers that share the driver's folders also learn where this package lies."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    return spark.read.parquet(join_path(sf_dir, f"{name}.parquet"))
+
+
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(sf_dir, "documents.parquet"))
+    return read_table(spark, sf_dir, "documents")
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import saved
-from firmlake.session import join_path
+from firmlake.llm.frames import read_table, saved
 
 BLOCK = 8192  # candidates compared at once with
 QUERIES = 1024  # these many queries
@@ -119,6 +118,6 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     Vectors that are null or hold a null or non-finite component take no part.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = spark.read.parquet(join_path(sf_dir, "embeddings.parquet")).where(F.col("embedding").isNotNull() & finite)
+    rows = read_table(spark, sf_dir, "embeddings").where(F.col("embedding").isNotNull() & finite)
     vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return nearest(vectors, F.col("vec_id") % 50 == 0)
