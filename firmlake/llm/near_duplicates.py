@@ -7,14 +7,17 @@ another one, chosen in a fixed random order, so short texts have full
 sketches too.  Bands of four buckets bring similar documents together.
 
 Documents with equal sets form a class and are compared once.  Within a band,
-classes are compared with one hub, not with each other: first with the member
-that shares most bands with others, then, where a band still joins separate
-components, with members drawn anew.  Pairs whose estimated similarity is far
-too low are dropped; the rest are confirmed on their full sets.
+classes are first compared with one hub only, the member that shares most
+bands with others, which joins most groups.  Where a band still holds separate
+components, the sketches of its members are compared in blocks, and only pairs
+from different components whose sketches are similar leave a block.  So every
+two classes that share a band are either compared or already connected.  Pairs
+that pass by their sketches are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +31,8 @@ from firmlake.llm.hashing import mix, prefix_sums, slices, span_hashes, words_of
 
 BUCKETS, BAND = 128, 4
 MANTISSA = 10
-ROUNDS = 3
+BLOCK = 4096  # classes of one band that a task compares with as many others
+PART_ROWS = 20_000  # rows of small bands that are compared in one call
 # Four standard deviations of an estimate from 128 buckets at a similarity of 0.8.
 MARGIN = 0.15
 
@@ -76,17 +80,25 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_hash", "n_shingles", "node", "sketch"])
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A key for each band of each sketch."""
+    bands = BUCKETS // BAND
+    parts = (sketches[:, _ORDER].astype(np.uint64) + np.uint64(1)) * _FACTORS
+    return mix(parts.reshape(-1, bands, BAND).sum(2) + np.arange(bands, dtype=np.uint64) * _FACTORS[:bands]).view(np.int64)
+
+
+def _read_sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
+
+
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each class and band: the band's key."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        parts = (sketches[:, _ORDER].astype(np.uint64) + np.uint64(1)) * _FACTORS
-        bands = BUCKETS // BAND
-        keys = mix(parts.reshape(-1, bands, BAND).sum(2) + np.arange(bands, dtype=np.uint64) * _FACTORS[:bands])
-        nodes = np.repeat(batch["node"].to_numpy(), bands)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], ["band", "node"])
+        keys = band_keys(_read_sketches(batch["sketch"]))
+        nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["band", "node"])
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,16 +109,54 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part["node"], pa.array([x.tobytes() for x in shingle_sets(part["text"])], pa.binary())], ["node", "shingles"])
 
 
-def _likely(least: float):
-    """Keep pairs whose sketches don't rule out a similarity of `least`."""
+def _fewest_equal(least: float) -> int:
+    """Equal registers that sketches have at least if a similarity of `least` isn't ruled out."""
     chance = 2.0 ** -MANTISSA  # of equal registers from different minima
+    return math.ceil(BUCKETS * ((least - MARGIN) * (1 - chance) + chance))
+
 
+def _likely(least: float):
+    """Keep pairs whose sketches don't rule out a similarity of `least`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint16).reshape(-1, BUCKETS) for x in ("sketch_a", "sketch_b"))
-                estimate = ((a == b).mean(1) - chance) / (1 - chance)
-                yield batch.select(["a", "b"]).filter(pa.array(estimate >= least - MARGIN))
+                equal = (_read_sketches(batch["sketch_a"]) == _read_sketches(batch["sketch_b"])).sum(1)
+                yield batch.select(["a", "b"]).filter(pa.array(equal >= _fewest_equal(least)))
+
+    return run
+
+
+def _similar(sketches: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray, fewest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row in `left` and one in `right` with different roots and at least `fewest` equal registers."""
+    others = sketches[right]
+    step = max(1, (1 << 16) // len(right))
+    for start in range(0, len(left), step):
+        mine = left[start:start + step]
+        x, y = np.nonzero(((sketches[mine][:, None] == others).sum(2, dtype=np.uint8) >= fewest) & (roots[mine][:, None] != roots[right]))
+        yield mine[x], right[y]
+
+
+def _compared(least: float):
+    """Of some bands, or of two blocks of one band: pairs from different components with similar sketches."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        band, low, high, block, node, root = (table[x].to_numpy() for x in ("band", "low", "high", "block", "node", "root"))
+        sketches = _read_sketches(table["sketch"])
+        keys = band_keys(sketches)
+        edges = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        found = [np.zeros((2, 0), np.int64)]
+        for a, b in zip([0, *edges], [*edges, len(band)], strict=True):
+            rows = np.arange(a, b)
+            left, right = rows[block[a:b] == low[a]], rows[block[a:b] == high[a]]
+            if not len(left) or not len(right):
+                continue
+            for x, y in _similar(sketches, root, left, right, _fewest_equal(least)):
+                # Classes that share several bands are paired in the first of them.
+                first = (keys[x] == keys[y]).argmax(1)
+                mine = keys[x, first] == band[a]
+                found.append(np.stack([np.maximum(node[x], node[y])[mine], np.minimum(node[x], node[y])[mine]]))
+        pairs = np.unique(np.concatenate(found, 1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
 
     return run
 
@@ -129,6 +179,22 @@ def _confirmed(percent: int):
     return run
 
 
+def _between_components(bands: DataFrame, roots: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of classes that share a band, have similar sketches and aren't connected yet."""
+    rows = bands.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Two classes alone in a band have been compared, as one of them was the hub.
+    apart = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last")).where("first != last and n > 2")
+    rows = saved(rows.join(apart.select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "band").join(sketch, "node"), "near_duplicates")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    parts = 1 + rows.count() // PART_ROWS
+    return saved(
+        rows.withColumn("part", F.pmod(F.xxhash64("band", "low", "high"), F.lit(parts)))
+        .select("part", "band", "low", "high", "block", "node", "root", "sketch")
+        .groupBy("part").applyInArrow(_compared(least), "a long, b long"), "near_duplicates")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id, kept) for every row of `docs`.
 
@@ -151,35 +217,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("node", "text").mapInArrow(_packed_sets, "node long, shingles binary"), "near_duplicates")
     bands = saved(bands.join(meets, "node").select("band", "node", "meets"), "near_duplicates")
     sketch = classes.select("node", "sketch")
-    links, tested, roots = None, None, None
-    for turn in range(ROUNDS):
-        if roots is None:
-            rows = bands.withColumn("root", F.col("node"))
-        else:
-            rows = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rank = F.col("meets") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
-        hubs = rows.groupBy("band").agg(
-            F.max(F.struct(rank.alias("rank"), "node", "root")).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"),
-        ).where("low != high").select("band", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root"))
-        pairs = rows.join(hubs, "band").where("root != hub_root").select(
-            F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = saved(
-            pairs.join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-            .join(sketch.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .mapInArrow(_likely(percent / 100), "a long, b long"), "near_duplicates")
-        if pairs.isEmpty():
-            break
-        found = saved(
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return saved(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .mapInArrow(_confirmed(percent), "a long, b long"), "near_duplicates")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-    if roots is None:
-        roots = pairs.toDF("node", "root")  # empty
+
+    hubs = bands.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
+    pairs = bands.join(hubs, "band").where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    tested = saved(
+        pairs.join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(sketch.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .mapInArrow(_likely(percent / 100), "a long, b long"), "near_duplicates")
+    links = confirmed(tested)
+    rest = _between_components(bands, components(links), sketch, percent / 100)
+    links = links.unionByName(confirmed(rest.join(tested, ["a", "b"], "left_anti")))
+    roots = components(links)
     grouped = whole.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (

@@ -92,7 +92,8 @@ def test_lines(docs, texts):
     assert all((text or "") == want[doc_id] for doc_id, text in found)
 
 
-def test_near_duplicates(docs, texts):
+def groups_of(texts: list[tuple]) -> tuple[dict, dict]:
+    """Each document's shingles and the smallest doc_id of its group, by comparing all pairs."""
     sets = {}
     for doc_id, text in texts:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -103,6 +104,11 @@ def test_near_duplicates(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((root[a], root[b]))
                 root = {k: x if v == y else v for k, v in root.items()}
+    return sets, root
+
+
+def test_near_duplicates(docs, texts):
+    sets, root = groups_of(texts)
     found = near_duplicates.near_duplicates(docs).collect()
     assert len(found) == len(texts)
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), root[i], root[i] == i) for i, s in sets.items()}
@@ -111,6 +117,22 @@ def test_near_duplicates(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i in root if root[i] == i})
 
 
+def test_near_duplicates_among_documents_that_are_almost_similar_enough(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    form = [f"form{i}" for i in range(300)]
+    rows = []
+    for i in range(120):  # made-up filled-in forms: any two share about 70%, each third one has a twin
+        own = form + [f"own{i}x{k}" for k in range(rng.randint(50, 70))]
+        rows.append((len(rows), " ".join(own)))
+        if i % 3 == 0:
+            rows.append((len(rows), " ".join(own[:-rng.randint(5, 40)])))
+    _, root = groups_of(rows)
+    assert 50 < len(set(root.values())) < len(rows)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == root
+
+
 def test_quality_counts(docs, texts):
     want = []
     for doc_id, text in texts:
