@@ -9,10 +9,10 @@ sketches too.  Bands of four buckets bring similar documents together.
 Documents with equal sets form a class and are compared once.  Within a band,
 classes are first compared with one hub only, the member that shares most
 bands with others, which joins most groups.  Where a band still holds separate
-components, the sketches of its members are compared in blocks, and only pairs
-from different components whose sketches are similar leave a block.  So every
-two classes that share a band are either compared or already connected.  Pairs
-that pass by their sketches are confirmed on their full sets.
+components, its members are compared in blocks: first their sketches, then the
+full sets of those that have a similar sketch in another component.  Only links
+that join components leave a block.  So every two classes that share a band are
+either compared or already connected, and every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from firmlake.llm.hashing import mix, prefix_sums, slices, span_hashes, words_of
 
 BUCKETS, BAND = 128, 4
 MANTISSA = 10
-BLOCK = 4096  # classes of one band that a task compares with as many others
+# Classes of one band, and their shingles, that are compared with as many others at a time.
+BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
 PART_ROWS = 20_000  # rows of small bands that are compared in one call
 # Four standard deviations of an estimate from 128 buckets at a similarity of 0.8.
 MARGIN = 0.15
@@ -126,37 +127,74 @@ def _likely(least: float):
     return run
 
 
-def _similar(sketches: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray, fewest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a row in `left` and one in `right` with different roots and at least `fewest` equal registers."""
-    others = sketches[right]
-    step = max(1, (1 << 16) // len(right))
-    for start in range(0, len(left), step):
-        mine = left[start:start + step]
-        x, y = np.nonzero(((sketches[mine][:, None] == others).sum(2, dtype=np.uint8) >= fewest) & (roots[mine][:, None] != roots[right]))
-        yield mine[x], right[y]
+def _similar(table: pa.Table, roots: np.ndarray, fewest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one band with different roots and at least `fewest` equal registers.
 
+    `table` is sorted by band and pair of blocks.  Classes that share several bands are paired in the first of them.
+    """
+    band, low, high, block = (table[x].to_numpy() for x in ("band", "low", "high", "block"))
+    sketches = _read_sketches(table["sketch"])
+    keys = band_keys(sketches)
+    edges = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+    for a, b in zip([0, *edges], [*edges, len(band)], strict=True):
+        rows = np.arange(a, b)
+        left, right = rows[block[a:b] == low[a]], rows[block[a:b] == high[a]]
+        step = max(1, (1 << 16) // max(1, len(right)))
+        for start in range(0, len(left) if len(right) else 0, step):
+            mine = left[start:start + step]
+            equal = (sketches[mine][:, None] == sketches[right]).sum(2, dtype=np.uint8)
+            x, y = np.nonzero((equal >= fewest) & (roots[mine][:, None] != roots[right]))
+            x, y = mine[x], right[y]
+            good = keys[x, (keys[x] == keys[y]).argmax(1)] == band[a]
+            if low[a] == high[a]:
+                good &= x < y
+            yield x[good], y[good]
+
+
+_BY_BLOCKS = [("band", "ascending"), ("low", "ascending"), ("high", "ascending")]
+
+
+def _with_candidates(least: float):
+    """Keep the rows that have a similar sketch in another component."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(_BY_BLOCKS)
+        wanted = np.zeros(len(table), bool)
+        for x, y in _similar(table, table["root"].to_numpy(), _fewest_equal(least)):
+            wanted[x] = wanted[y] = True
+        return table.filter(pa.array(wanted)).drop_columns("part")
+
+    return run
 
-def _compared(least: float):
-    """Of some bands, or of two blocks of one band: pairs from different components with similar sketches."""
+
+def _joining(percent: int):
+    """Links between components, confirmed on full sets; components joined here need no more links."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("band", "ascending"), ("low", "ascending"), ("high", "ascending")])
-        band, low, high, block, node, root = (table[x].to_numpy() for x in ("band", "low", "high", "block", "node", "root"))
-        sketches = _read_sketches(table["sketch"])
-        keys = band_keys(sketches)
-        edges = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
-        found = [np.zeros((2, 0), np.int64)]
-        for a, b in zip([0, *edges], [*edges, len(band)], strict=True):
-            rows = np.arange(a, b)
-            left, right = rows[block[a:b] == low[a]], rows[block[a:b] == high[a]]
-            if not len(left) or not len(right):
-                continue
-            for x, y in _similar(sketches, root, left, right, _fewest_equal(least)):
-                # Classes that share several bands are paired in the first of them.
-                first = (keys[x] == keys[y]).argmax(1)
-                mine = keys[x, first] == band[a]
-                found.append(np.stack([np.maximum(node[x], node[y])[mine], np.minimum(node[x], node[y])[mine]]))
-        pairs = np.unique(np.concatenate(found, 1), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        table = table.sort_by(_BY_BLOCKS)
+        node, roots = table["node"].to_numpy(), table["root"].to_numpy().copy()
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        # Shingles as small numbers, so that a set can be marked in an array.
+        numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        marked = np.zeros(int(sizes.sum()), np.int32)
+        found = []
+        for x, y in _similar(table, roots, _fewest_equal(percent / 100)):
+            edges = np.flatnonzero(np.diff(x)) + 1
+            for others in np.split(y, edges) if len(x) else []:
+                one = x[0]
+                x = x[len(others):]
+                others = others[(roots[others] != roots[one]) & (100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one]))]
+                if not len(others):
+                    continue
+                marked[numbers[one]] = 1
+                common = np.add.reduceat(marked[np.concatenate([numbers[i] for i in others])], np.cumsum(sizes[others]) - sizes[others])
+                marked[numbers[one]] = 0
+                others = others[100 * common >= percent * (sizes[one] + sizes[others] - common)]
+                joined, first = np.unique(roots[others], return_index=True)
+                found += [(max(node[one], node[i]), min(node[one], node[i])) for i in others[first]]
+                if len(joined):
+                    roots[np.isin(roots, joined)] = roots[one]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
@@ -179,20 +217,28 @@ def _confirmed(percent: int):
     return run
 
 
-def _between_components(bands: DataFrame, roots: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of classes that share a band, have similar sketches and aren't connected yet."""
+def _between_components(bands: DataFrame, roots: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of classes that share a band and aren't connected yet."""
     rows = bands.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Two classes alone in a band have been compared, as one of them was the hub.
-    apart = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last")).where("first != last and n > 2")
-    rows = saved(rows.join(apart.select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "band").join(sketch, "node"), "near_duplicates")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    parts = 1 + rows.count() // PART_ROWS
-    return saved(
-        rows.withColumn("part", F.pmod(F.xxhash64("band", "low", "high"), F.lit(parts)))
-        .select("part", "band", "low", "high", "block", "node", "root", "sketch")
-        .groupBy("part").applyInArrow(_compared(least), "a long, b long"), "near_duplicates")
+    apart = rows.join(classes.select("node", "size"), "node").groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"),
+        F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last")).where("first != last and n > 2")
+    rows = rows.join(apart.select("band", "blocks"), "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = saved(
+        rows.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root")
+        .join(classes.select("node", "size", "sketch"), "node"), "near_duplicates")
+    columns = "band long, low long, high long, block long, node long, root long, size long, sketch binary"
+
+    def dealt(rows: DataFrame, parts: int) -> DataFrame:
+        return rows.withColumn("part", F.pmod(F.xxhash64("band", "low", "high"), F.lit(parts)))
+
+    names = [x.split()[0] for x in columns.split(", ")]
+    rows = saved(
+        dealt(rows.select(names), 1 + rows.count() // PART_ROWS).groupBy("part").applyInArrow(_with_candidates(percent / 100), columns), "near_duplicates")
+    parts = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
+    return saved(dealt(rows.join(sets, "node"), parts).groupBy("part").applyInArrow(_joining(percent), "a long, b long"), "near_duplicates")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -206,7 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = saved(docs.mapInArrow(_sketched, "doc_id long, text_hash long, n_shingles long, node long, sketch binary"), "near_duplicates")
     whole = sketches.where("node is not null")
-    classes = saved(whole.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch")), "near_duplicates")
+    classes = saved(whole.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")), "near_duplicates")
     bands = classes.select("node", "sketch").mapInArrow(_banded, "band long, node long")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     bands = saved(bands.join(shared, "band"), "near_duplicates")
@@ -217,22 +263,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("node", "text").mapInArrow(_packed_sets, "node long, shingles binary"), "near_duplicates")
     bands = saved(bands.join(meets, "node").select("band", "node", "meets"), "near_duplicates")
     sketch = classes.select("node", "sketch")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return saved(
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .mapInArrow(_confirmed(percent), "a long, b long"), "near_duplicates")
-
     hubs = bands.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
     pairs = bands.join(hubs, "band").where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-    tested = saved(
+    pairs = saved(
         pairs.join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         .join(sketch.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
         .mapInArrow(_likely(percent / 100), "a long, b long"), "near_duplicates")
-    links = confirmed(tested)
-    rest = _between_components(bands, components(links), sketch, percent / 100)
-    links = links.unionByName(confirmed(rest.join(tested, ["a", "b"], "left_anti")))
+    links = saved(
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .mapInArrow(_confirmed(percent), "a long, b long"), "near_duplicates")
+    links = links.unionByName(_between_components(bands, components(links), classes, sets, percent))
     roots = components(links)
     grouped = whole.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
