@@ -188,9 +188,12 @@ def _widened_by_text(data: bytes) -> np.ndarray:
 
 
 def _by_text(texts: np.ndarray, places: np.ndarray) -> pa.Table:
-    blocks = places // BLOCK
     order = np.lexsort((places, texts))
-    texts, blocks, shorts = texts[order], blocks[order], (places[order] % BLOCK).astype(np.int16)
+    texts, places = texts[order], places[order]
+    # Equal texts share a hash and give the same places: one of each is enough.
+    new = np.append(True, (texts[1:] != texts[:-1]) | (places[1:] != places[:-1]))[:len(texts)]
+    texts, places = texts[new], places[new]
+    blocks, shorts = places // BLOCK, (places % BLOCK).astype(np.int16)
     starts = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (blocks[1:] != blocks[:-1])])) if len(texts) else np.zeros(0, np.int64)
     lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), pa.array(shorts))
     return pa.table({"text_hash": texts[starts], "block": pa.array(blocks[starts], pa.int32()), "places": lists})
@@ -201,6 +204,7 @@ def _places(rows: DataFrame, search: Search, parts: int, whole: bool) -> DataFra
     return (
         rows.mapInArrow(_sender(search, parts, whole), EXCHANGE)
         .groupBy("part").applyInArrow(_matched(7 if whole else 4), PLACES)
+        .groupBy("text_hash", "block").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
         .groupBy("text_hash").agg(F.collect_list(F.struct("block", "places")).alias("near"))
     )
 
