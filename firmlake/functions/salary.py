@@ -123,15 +123,15 @@ def _blank(s: Column) -> Column:
     return s.isNull() | (F.regexp_replace(s, "[\\s\\u00a0\\u3000]", "") == "")
 
 
+def matching_rule(source: Column, salary: Column) -> Column:
+    """Index (per board) of the first rule recognising the text; null for none."""
+    first = lambda rules: F.coalesce(*[F.when(_matches(salary, r), F.lit(i)) for i, r in enumerate(rules)])
+    return F.coalesce(*[F.when(source == board, first(rules)) for board, rules in BOARD_RULES.items()])
+
+
 def rule_index(source: Column, salary: Column) -> Column:
-    """Index (per board) of the first rule recognising the text; -1 for blank; null for none."""
-    expr = None
-    for board, rules in BOARD_RULES.items():
-        chain = F.when(_blank(salary), F.lit(-1))
-        for i, r in enumerate(rules):
-            chain = chain.when(_matches(salary, r), F.lit(i))
-        expr = (F.when(source == board, chain) if expr is None else expr.when(source == board, chain))
-    return expr
+    """As `matching_rule`, with -1 for a blank text of a known board."""
+    return F.when(source.isin(list(BOARD_RULES)) & _blank(salary), F.lit(-1)).otherwise(matching_rule(source, salary))
 
 
 def monthly_salary(source: Column, salary: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +52,21 @@ def rekey(geodata: DataFrame, keys: DataFrame) -> DataFrame:
 def audit_regions(patents: DataFrame, provinces: DataFrame) -> DataFrame:
     """Re-derive province and city from each patent address and keep rows that differ.
 
-    ``provinces`` holds the short province names (a fixed lookup of about 30
-    rows, broadcast).  The province is the longest short name the address
-    starts with (address prefixes of length 2 and 3 are joined to the
-    lookup); the city is the text up to 市 after the province and an optional 省.
+    ``provinces`` holds the short province names, a fixed lookup of about 30
+    rows.  The province is the longest short name the address starts with.
+    After it and its 省 or 自治区 comes the city, up to 市, 自治州, 地区 or 盟;
+    a municipality, whose name 市 follows at once, is its own city.
     """
-    addr = F.col("dizhi")
-    pre = patents.select("id", "dizhi", F.col("city").alias("old_city"), F.col("province").alias("old_province"),
-                         F.explode(F.array(F.substring(addr, 1, 2), F.substring(addr, 1, 3))).alias("_p"))
-    names = provinces.select(F.col("short").alias("_p")).distinct()
-    hit = pre.join(F.broadcast(names.withColumn("_hit", F.lit(True))), "_p", "left")
-    best = hit.groupBy("id", "dizhi", "old_city", "old_province").agg(
-        F.max_by(F.col("_p"), F.when(F.col("_hit"), F.length("_p"))).alias("new_province"))
-    rest = F.regexp_replace(F.expr("substring(dizhi, length(coalesce(new_province, '')) + 1)"), "^省", "")
-    city = F.regexp_extract(rest, "^([^市省]+?)市", 1)
-    out = best.withColumn("new_city", F.when(city != "", city))
-    changed = ~(F.col("old_city").eqNullSafe(F.col("new_city")) & F.col("old_province").eqNullSafe(F.col("new_province")))
-    return out.where(changed).select("id", "dizhi", "old_city", "old_province", "new_city", "new_province")
+    shorts = sorted({r["short"] for r in provinces.select("short").distinct().collect() if r["short"]}, key=lambda n: (-len(n), n))
+    address = F.coalesce(F.col("dizhi"), F.lit(""))
+    province = F.regexp_extract(address, f"^({'|'.join(map(re.escape, shorts))})", 1)
+    read = patents.select("id", "dizhi", F.col("city").alias("old_city"), F.col("province").alias("old_province"),
+                          province.alias("_province"))
+    rest = F.expr("substring(coalesce(dizhi, ''), length(_province) + 1)")
+    after = F.regexp_replace(rest, "^(?:省|(?:壮族|回族|维吾尔)?自治区)", "")
+    city = F.when((F.col("_province") != "") & rest.startswith("市"), F.col("_province")).otherwise(
+        F.regexp_extract(after, "^([^市省]+?)(?:市|自治州|地区|盟)", 1))
+    out = read.select("id", "dizhi", "old_city", "old_province", F.nullif(city, F.lit("")).alias("new_city"),
+                      F.nullif("_province", F.lit("")).alias("new_province"))
+    same = F.col("old_city").eqNullSafe(F.col("new_city")) & F.col("old_province").eqNullSafe(F.col("new_province"))
+    return out.where(~same)

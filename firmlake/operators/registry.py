@@ -84,6 +84,50 @@ DOCUMENT = T.StructType([
 ])
 
 
+# Fields of an element that the layout doesn't declare, as a map from name to text.
+OTHER_FIELDS = "other_fields"
+
+
+def _is_flat(layout: T.DataType) -> bool:
+    return isinstance(layout, T.StructType) and all(isinstance(f.dataType, T.StringType) for f in layout)
+
+
+def _open_layout(layout: T.DataType) -> T.DataType:
+    """The layout to parse with: flat elements are read as maps, which keep undeclared fields too."""
+    if _is_flat(layout):
+        return T.MapType(T.StringType(), T.StringType())
+    if isinstance(layout, T.ArrayType):
+        return T.ArrayType(_open_layout(layout.elementType))
+    if isinstance(layout, T.StructType):
+        return T.StructType([T.StructField(f.name, _open_layout(f.dataType)) for f in layout])
+    return layout
+
+
+def with_declared_fields(value: Column, layout: T.DataType) -> Column:
+    """A part parsed with the open layout, with declared fields as columns and the others in a map."""
+    if isinstance(layout, T.ArrayType):
+        return F.transform(value, lambda x: with_declared_fields(x, layout.elementType))
+    if not isinstance(layout, T.StructType):
+        return value
+    if _is_flat(layout):
+        names = [f.name for f in layout]
+        fields = [value[n].alias(n) for n in names]
+        fields.append(F.map_filter(value, lambda name, text: ~name.isin(names)).alias(OTHER_FIELDS))
+    else:
+        fields = [with_declared_fields(value[f.name], f.dataType).alias(f.name) for f in layout]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+# From where the last match ended: anything but numbers, whole strings included, then one number.
+_NEXT_NUMBER = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])')
+
+
+def quote_numbers(line: Column) -> Column:
+    """Put JSON numbers in quotes where a line has fractions, which parsing would rewrite (1.10 as 1.1)."""
+    return F.when(line.rlike(r"[:\[,]\s*-?[0-9]+[.eE]"), F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')).otherwise(line)
+
+
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -91,10 +135,9 @@ def parse_wrapped(line: Column, layout: T.StructType = DOCUMENT) -> Column:
     """Parse a line wrapped as a JSON array before an empty closing object.
 
     Truncated text, anything after the object, several objects and non-objects
-    all fail to give exactly two elements.  Only standard JSON is read.  Numbers found where a
-    string is declared keep their JSON text.
+    all fail to give exactly two elements.  Only standard JSON is read.  Numbers keep their JSON text.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(layout), STANDARD_JSON)
+    return F.from_json(F.concat(F.lit("["), quote_numbers(line), F.lit(",{}]")), T.ArrayType(_open_layout(layout)), STANDARD_JSON)
 
 
 def document_of(wrapped: Column) -> Column:
@@ -113,7 +156,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != line_col]
     step = lines.select(*keep, F.col(line_col).alias("_line"), parse_wrapped(F.col(line_col)).alias("_wrapped"))
-    step = step.select(*keep, "_line", document_of(F.col("_wrapped")).alias("doc"))
+    step = step.select(*keep, "_line", document_of(F.col("_wrapped")).alias("_doc"))
+    step = step.select(*keep, "_line", with_declared_fields(F.col("_doc"), DOCUMENT).alias("doc"))
     return step.select(
         *keep, "doc",
         F.md5(F.coalesce(F.col("_line"), F.lit(""))).alias("line_md5"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import trim_control
 from firmlake.operators.keys import first_per_key
-from firmlake.operators.link import link_by_name, unmasked_companies
+from firmlake.operators.link import link_by_name, name_tokens, unmasked_companies
 from firmlake.operators.publish import replace_table
 from firmlake.plans.inputs import Inputs
 from firmlake.plans.reference_sql import COMPANIES_CTE, PARSED_LINES_CTE
@@ -123,6 +126,39 @@ def posting_company_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     return pairs
 
 
+# Outside records whose company names are looked up: the name column, its delimiter and how a name is cleaned.
+NAME_SOURCES = {
+    "patents": ("zhuanli_quanren", ";", trim_control),
+    "court_docs": ("appellor", ",", None),
+    "copyrights": ("owner", ";", None),
+    "taxpayer_notices": ("taxpayer_name", None, None),
+    "postings": ("company_name", None, None),
+    "employer_profiles": ("company_name", None, None),
+}
+
+
+def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: names looked up, how many find a company and how many find several, and all companies found.
+
+    Names are counted before they meet the companies, so a frequent name is one row in the join.
+    """
+    inp = Inputs(spark, data_dir)
+    per_name = inp.companies.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("found"))
+    admitted = unmasked_companies(per_name).select("name", F.lit(True).alias("admitted"))
+    per_name = per_name.join(admitted, "name", "left")
+    names = [
+        name_tokens(inp.table(source), column, [], delimiter, clean, "name").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("source", F.lit(source)) for source, (column, delimiter, clean) in NAME_SOURCES.items()
+    ]
+    found = F.when((F.col("source") != "court_docs") | F.col("admitted"), F.col("found")).otherwise(0)
+    counted = reduce(DataFrame.unionByName, names).join(per_name, "name", "left").withColumn("found", F.coalesce(found, F.lit(0)))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    sources = spark.createDataFrame([(source,) for source in NAME_SOURCES], "source string")
+    return sources.join(counted, "source", "left").groupBy("source").agg(
+        total(F.col("n")).alias("mentions"), total(F.when(F.col("found") > 0, F.col("n"))).alias("matched"),
+        total(F.when(F.col("found") > 1, F.col("n"))).alias("ambiguous"), total(F.col("n") * F.col("found")).alias("links"))
+
+
 # ---- reference SQL -------------------------------------------------------------------------
 
 _COURT = "WITH " + COMPANIES_CTE + """,
@@ -170,3 +206,24 @@ FROM p JOIN c ON c.name = p.company_name
 POSTING_COMPANY_BACKFILL_SQL = "WITH " + COMPANIES_CTE + """
 SELECT p.id, c.company_id FROM postings p JOIN companies c ON c.name = p.company_name WHERE p.company_id IS NULL
 """
+
+LINK_COVERAGE_SQL = "WITH " + COMPANIES_CTE + """,
+mentions AS (
+  SELECT 'patents' AS source, regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name
+  FROM (SELECT unnest(string_split(zhuanli_quanren, ';')) AS t FROM patents)
+  UNION ALL SELECT 'court_docs', unnest(string_split(appellor, ',')) FROM court_docs
+  UNION ALL SELECT 'copyrights', unnest(string_split(owner, ';')) FROM copyrights
+  UNION ALL SELECT 'taxpayer_notices', taxpayer_name FROM taxpayer_notices
+  UNION ALL SELECT 'postings', company_name FROM postings
+  UNION ALL SELECT 'employer_profiles', company_name FROM employer_profiles
+),
+found AS (
+  SELECT m.source, (SELECT count(*) FROM companies c WHERE c.name = m.name AND (m.source <> 'court_docs'
+    OR (trim(c.name, ' ') <> '' AND NOT contains(c.name, '*') AND NOT contains(c.name, '＊＊')))) AS n
+  FROM mentions m WHERE m.name <> ''
+),
+sources AS (SELECT unnest(['patents', 'court_docs', 'copyrights', 'taxpayer_notices', 'postings', 'employer_profiles']) AS source)
+SELECT s.source, count(f.n) AS mentions, count(*) FILTER (f.n > 0) AS matched, count(*) FILTER (f.n > 1) AS ambiguous,
+       CAST(coalesce(sum(f.n), 0) AS BIGINT) AS links
+FROM sources s LEFT JOIN found f USING (source) GROUP BY s.source
+"""

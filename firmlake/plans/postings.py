@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import leading_date
-from firmlake.functions.salary import BOARD_RULES, monthly_salary, rule_index
+from firmlake.functions.salary import BOARD_RULES, matching_rule, monthly_salary, rule_index
+from firmlake.functions.text import trim_control
 from firmlake.operators import classify as C
 from firmlake.operators import postings as P
 from firmlake.operators.link import one_company_per_name
@@ -37,6 +38,19 @@ def unmatched_of(postings: DataFrame) -> DataFrame:
     return miss.groupBy("source", "salary").agg(F.count(F.lit(1)).alias("n"))
 
 
+def unmatched_board_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary texts of the boards' later releases that no rule recognises, with their row counts.
+
+    Only null texts and those of control characters and plain spaces count as missing here: an
+    ideographic space is a text that needs a rule.
+    """
+    seen = Inputs(spark, data_dir).table("board_salaries").where(F.col("source").isin(list(BOARD_RULES)))
+    text = trim_control(F.col("salary"))
+    negotiable = (F.col("source") == "智联招聘") & (text == "面议")
+    return seen.where((text != "") & ~negotiable & (matching_rule(F.col("source"), F.col("salary")).isNull())).groupBy(
+        "source", "salary").agg(F.count(F.lit(1)).alias("n"))
+
+
 def publish_date_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real date at the start of each posting's publish text."""
     p = Inputs(spark, data_dir).table("postings")
@@ -112,11 +126,12 @@ def classify_titles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return scored.join(F.broadcast(names), "predicted").select("id", "title", "predicted", "fenlei")
 
 
-def refresh_rows(inp: Inputs, postings: DataFrame, model: PipelineModel, dedupe: bool = True) -> DataFrame:
-    """Refreshed posting rows for the given raw postings (streams pass ``dedupe=False``
-    and drop duplicates within their watermark instead)."""
+def refresh_rows(inp: Inputs, postings: DataFrame, model: PipelineModel, dedupe: bool = True,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Refreshed posting rows for the given raw postings, with the raw columns ``keep`` (streams pass
+    ``dedupe=False`` and drop duplicates within their watermark instead)."""
     scored = C.predict(model, P.distinct_postings(postings) if dedupe else postings)
-    return P.refreshed_rows(scored, one_company_per_name(inp.companies), class_names(inp))
+    return P.refreshed_rows(scored, one_company_per_name(inp.companies), class_names(inp), keep)
 
 
 def refresh_postings(
@@ -279,3 +294,17 @@ SELECT source, salary, count(*) AS n FROM postings
 WHERE source IN ('51job', '智联招聘') AND salary IS NOT NULL AND ({_sql_rules(False)}) IS NULL
 GROUP BY ALL
 """
+
+# Reference SQL: the texts that the rules recognise, stated by their endings and parts.
+UNMATCHED_BOARD_SALARIES_SQL = """
+WITH texts AS (
+  SELECT source, salary, regexp_replace(salary, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS inner_text
+  FROM board_salaries WHERE source IN ('51job', '智联招聘') AND salary IS NOT NULL
+)
+SELECT source, salary, count(*) AS n FROM texts
+WHERE inner_text <> '' AND NOT CASE source
+  WHEN '51job' THEN regexp_matches(salary, '/月|/年') OR ends_with(salary, '/小时') OR ends_with(salary, '/天') OR ends_with(salary, '...')
+  ELSE regexp_matches(salary, '-|~|元以|/年') OR ends_with(salary, '以下/月') OR ends_with(salary, '/小时') OR ends_with(salary, '/时')
+       OR ends_with(salary, '/天') OR ends_with(salary, '...') OR inner_text = '面议' END
+GROUP BY source, salary
+"""

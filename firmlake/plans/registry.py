@@ -220,8 +220,10 @@ def _warehouse_tables(companies: DataFrame, reports: DataFrame, carry: Sequence[
     """The 31 tables with dense keys; ``carry`` columns follow the keys (for bookkeeping)."""
     carry = list(carry)
     tables = S.shred_all(companies, reports, company_keys=["company_id", *carry], report_keys=["report_id", *carry])
-    tables["company"] = tables["company"].withColumnRenamed("company_id", "id").withColumn(
-        "md5", row_token("company", "id")).select("id", *carry, *R.BASE_FIELDS, "md5", "province")
+    # line_id and the token made from it join the company table to links and statistics.
+    company = S.shred_table(S.SPEC_BY_NAME["company"], companies, ["company_id", "line_id", *carry])
+    tables["company"] = company.withColumnRenamed("company_id", "id").withColumn("md5", row_token("company", "line_id")).select(
+        "id", "line_id", *carry, *R.BASE_FIELDS, R.OTHER_FIELDS, "md5", "province")
     rb = S.shred_table(S.SPEC_BY_NAME["company_report_base"], reports, ["report_id", "company_id", *carry])
     rb = rb.withColumnRenamed("report_id", "id").withColumn("md5", row_token("company_report", "id"))
     tables["company_report_base"] = rb.select(*[c for c in rb.columns if c != "province"], "province")

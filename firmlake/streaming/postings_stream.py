@@ -10,23 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.operators.publish import upsert
 
-# Postings may arrive more than a year after publication; state is kept this long.
+# How far behind the newest crawl a posting may arrive.
 LATENESS = "400 days"
 
 
 def trend_updates(rows: DataFrame) -> DataFrame:
-    """Streaming monthly counts over refreshed posting rows (company_id, source_id, publish_at).
+    """Streaming monthly counts over refreshed posting rows (company_id, source_id, publish_at, crawled_at).
 
-    The month start is the event-time column: duplicates of a posting are
-    dropped within the watermark, and counts per (company, month) are kept as
-    state until the watermark passes the month.
+    Time is when a posting was crawled, so neither an old nor a far-future
+    publish date makes later rows late.  Duplicates of a posting are dropped
+    within the watermark.  Counts stay in state for good, one per company and
+    month, since a posting may name any month.
     """
-    dated = rows.where(F.col("publish_at").isNotNull()).withColumn(
-        "_month", F.date_trunc("month", F.col("publish_at").cast("timestamp")))
-    marked = dated.withWatermark("_month", LATENESS).dropDuplicates(["source_id", "_month"])
-    counts = marked.groupBy("company_id", "_month").agg(F.count(F.lit(1)).alias("number"))
-    return counts.select("company_id", F.year("_month").alias("year"), F.month("_month").alias("month"),
-                         F.col("number").cast("long"))
+    marked = rows.withWatermark("crawled_at", LATENESS).dropDuplicates(["source_id", "crawled_at"])
+    return marked.where(F.col("publish_at").isNotNull()).groupBy(
+        "company_id", F.year("publish_at").alias("year"), F.month("publish_at").alias("month")
+    ).agg(F.count(F.lit(1)).alias("number"))
 
 
 def start_trend_stream(rows: DataFrame, target: str, staging_root: str, checkpoint: str) -> StreamingQuery:

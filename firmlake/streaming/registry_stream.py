@@ -17,14 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.operators import registry as R
 from firmlake.operators import shred as S
 from firmlake.operators.publish import path_exists
-from firmlake.plans.registry import ID_BUCKETS, _keyed_reports, _warehouse_tables, number_companies
+from firmlake.plans.registry import ID_BUCKETS, _keyed_reports, _warehouse_tables, check_blocks, number_companies
 
 
 def _max_ids(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
+    """Each region's highest id of earlier batches, read before this batch writes into the same table."""
     if not path_exists(spark, path):
         return None
-    done = spark.read.parquet(path).where(F.col("stream_batch") < batch_id)
-    return done.groupBy(F.col("province").alias("code")).agg(F.max(key).alias("max_id"))
+    done = spark.read.schema(f"{key} long, province int, stream_batch long").parquet(path).where(F.col("stream_batch") < batch_id)
+    highest = done.groupBy(F.col("province").alias("code")).agg(F.max(key).alias("max_id")).collect()  # a row per region
+    return spark.createDataFrame(highest, "code int, max_id long")
 
 
 def _continue_from(df: DataFrame, floor: DataFrame | None, code_col: str) -> DataFrame:
@@ -57,6 +59,8 @@ def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: s
     else:
         keyed_r = keyed
     reports = _keyed_reports(keyed_r, buckets).persist()
+    for rows, key, what in ((keyed, "company_id", "company"), (reports, "report_id", "report")):
+        check_blocks(regions, rows.groupBy(F.col("province").alias("code")).agg(F.max(key).alias("max_id")), what)
     for name, df in _warehouse_tables(keyed, reports).items():
         df.withColumn("stream_batch", F.lit(batch_id)).write.mode(writer["mode"]).option(
             "partitionOverwriteMode", writer["partitionOverwriteMode"]).partitionBy("stream_batch", "province").parquet(
@@ -76,12 +80,12 @@ def start_registry_stream(lines: DataFrame, regions: DataFrame, out_dir: str, ch
 
 
 def table_frames(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The 31 tables as written by the stream (empty tables read with an empty schema)."""
+    """The 31 tables as written by the stream; one without any rows has only its partition columns."""
     out = {}
     for spec in S.SHRED_SPEC:
         path = f"{out_dir}/tables/{spec.name}"
         try:
             out[spec.name] = spark.read.parquet(path)
-        except AnalysisException:
-            out[spec.name] = spark.createDataFrame([], "stream_batch int")
+        except AnalysisException:  # no file has a schema
+            out[spec.name] = spark.createDataFrame([], "stream_batch long, province int")
     return out

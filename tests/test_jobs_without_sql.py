@@ -48,10 +48,11 @@ def test_title_features_cover_every_posting(spark, small_dir):
 
 
 def test_region_audit_matches_a_brute_force_reading(spark):
-    shorts = spark.createDataFrame([("浙江",), ("黑龙江",), ("北京",)], "short string")
+    shorts = spark.createDataFrame([("浙江",), ("黑龙江",), ("北京",), ("内蒙古",)], "short string")
     pats = spark.createDataFrame([
         (1, "浙江省杭州市西湖区1号", "杭州", "浙江"), (2, "黑龙江省哈尔滨市道里区2号", "哈尔滨", "黑龙"),
-        (3, "北京市朝阳区3号", None, "北京"), (4, "某地5号", None, None),
+        (3, "北京市朝阳区3号", "北京", "北京"), (4, "某地5号", None, None),
+        (5, "内蒙古自治区呼和浩特市6号", "呼和浩特", "内蒙古"),
     ], "id long, dizhi string, city string, province string")
     got = {r.id: (r.new_province, r.new_city) for r in G.audit_regions(pats, shorts).collect()}
     assert got == {2: ("黑龙江", "哈尔滨")}

@@ -21,7 +21,8 @@ CASES = [
     (links, "company_tags"), (links, "employer_profile_links"), (links, "posting_company_backfill"),
     (ownership, "shareholder_edges"), (ownership, "reported_investments"), (ownership, "investment_graph"),
     (ownership, "investments_by_region"), (ownership, "contribution_amounts"), (ownership, "ownership_shares"),
-    (ownership, "ownership_chains"),
+    (ownership, "ownership_chains"), (ownership, "corporate_groups"), (links, "link_coverage"),
+    (postings, "unmatched_board_salaries"),
     (company_stats, "related_counts"), (company_stats, "contact_cards"),
     (postings, "salary_normalization"), (postings, "unmatched_salary_formats"), (postings, "publish_date_cleaning"), (postings, "posting_cities"), (postings, "changed_postings"),
     (postings, "hiring_trend"),

@@ -61,3 +61,33 @@ def test_regional_import_keeps_other_regions(spark, small_dir, tmp_path):
     first = regions()
     registry_import(spark, small_dir, out, regions=["jiangsu"]).count()
     assert first and first < regions()
+
+
+def test_numbers_and_undeclared_fields_are_kept(spark):
+    # Made up: a fraction ending in zero, one inside a text, and a field that the layout lacks.
+    text = '{"bus": {"base": {"name": "a, 1.50,", "reg_capi": 1.10}, "changes": [{"item": "x", "clerk": "y"}, null]}}'
+    doc = registry.parse_lines(spark.createDataFrame([(1, text)], "line_id long, line string")).first()["doc"]
+    assert (doc.bus.base.name, doc.bus.base.reg_capi) == ("a, 1.50,", "1.10")
+    assert (doc.bus.changes[0]["item"], doc.bus.changes[0][registry.OTHER_FIELDS], doc.bus.changes[1]) == ("x", {"clerk": "y"}, None)
+
+
+def test_patent_links_join_the_imported_companies(spark, small_dir, tmp_path):
+    from firmlake.plans import patents
+    from firmlake.plans.registry import registry_import
+
+    out = str(tmp_path / "warehouse")
+    registry_import(spark, small_dir, out).count()
+    patents.patent_links(spark, small_dir, out).count()
+    company, bridge = spark.read.parquet(f"{out}/tables/company"), spark.read.parquet(f"{out}/zhuanli_company")
+    joined = bridge.join(company, bridge["company_md5"] == company["md5"])
+    assert joined.count() > 0 and joined.where("company_id != line_id or zhuanli_quanren != name").isEmpty()
+
+
+def test_an_overfull_region_block_stops_the_import(spark):
+    from firmlake.plans.registry import RegionBlockOverflow, check_blocks
+
+    regions = spark.createDataFrame([("a", 1, 1), ("b", 2, 11)], "province string, code int, id_offset long")
+    highest = lambda n: spark.createDataFrame([(1, n)], "code int, max_id long")
+    check_blocks(regions, highest(10), "company")
+    with pytest.raises(RegionBlockOverflow):
+        check_blocks(regions, highest(11), "company")

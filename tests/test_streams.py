@@ -5,22 +5,41 @@ from __future__ import annotations
 import datetime as dt
 
 from firmlake.streaming.postings_stream import start_trend_stream
+from firmlake.streaming.registry_stream import import_batch, table_frames
 
-SCHEMA = "company_id long, source_id long, publish_at date"
+SCHEMA = "company_id long, source_id long, publish_at date, crawled_at timestamp"
 
 
-def test_trend_counts_late_rows_and_duplicates_once(spark, tmp_path):
-    src = str(tmp_path / "arriving")
-    batches = [
-        [(1, 10, dt.date(2017, 1, 5)), (1, 11, dt.date(2017, 1, 20)), (2, 12, dt.date(2017, 2, 1))],
-        [(1, 13, dt.date(2018, 1, 3)), (1, 10, dt.date(2017, 1, 5))],  # a duplicate of posting 10
-        [(1, 14, dt.date(2017, 1, 9)), (3, 15, None)],  # posting 14 arrives a year late; 15 is undated
-    ]
-    for rows in batches:
+def at(*day: int) -> dt.datetime:
+    return dt.datetime(*day, 12)
+
+
+# Made up: batches arrive in the order of their crawl.
+BATCHES = [
+    [(1, 10, dt.date(2017, 1, 5), at(2017, 1, 6)), (1, 11, dt.date(2099, 1, 20), at(2017, 1, 21)), (2, 12, dt.date(2017, 2, 1), at(2017, 2, 1))],
+    [(1, 13, dt.date(2018, 1, 3), at(2018, 1, 4)), (1, 13, dt.date(2018, 1, 3), at(2018, 1, 4))],  # a repeated row
+    [(1, 14, dt.date(2017, 1, 9), at(2018, 3, 1)), (3, 15, None, at(2018, 3, 1))],  # published over 400 days before; undated
+]
+COUNTS = [(1, 2017, 1, 2), (1, 2018, 1, 1), (1, 2099, 1, 1), (2, 2017, 2, 1)]
+
+
+def test_trend_counts_late_rows_and_goes_on_after_a_stop(spark, tmp_path):
+    src, target = str(tmp_path / "arriving"), str(tmp_path / "trend")
+    for rows in BATCHES:
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    target = str(tmp_path / "trend")
-    q = start_trend_stream(stream, target, str(tmp_path / "staging"), str(tmp_path / "ckpt"))
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
-    assert got == [(1, 2017, 1, 3), (1, 2018, 1, 1), (2, 2017, 2, 1)]
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        # Each turn starts the stream anew from its checkpoint.
+        start_trend_stream(stream, target, str(tmp_path / "staging"), str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == COUNTS
+
+
+def test_registry_stream_numbers_reports_after_a_batch_without_any(spark, tmp_path):
+    regions = spark.createDataFrame([("a", 1, 1)], "province string, code int, id_offset long")
+    # Made up: only the second company has a report.
+    lines = ['{"bus": {"base": {"name": "x"}}}', '{"bus": {"base": {"name": "y"}}, "ent": {"reports": [{"year": "2016"}]}}']
+    for i, line in enumerate(lines):
+        batch = spark.createDataFrame([(i, "a", "base", line)], "line_id long, province string, batch string, line string")
+        import_batch(batch, i, regions, str(tmp_path))
+    tables = table_frames(spark, str(tmp_path))
+    assert sorted(r.id for r in tables["company"].collect()) == [1, 2]
+    assert [r.id for r in tables["company_report_base"].collect()] == [1]
