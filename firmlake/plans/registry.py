@@ -382,11 +382,14 @@ SHRED_REPORT_CONTRIBUTIONS_SQL = _report_list_sql("$.investment", ["name", "act_
 SHRED_REPORT_INVESTEES_SQL = _report_list_sql("$.inv_ents", ["name", "reg_no"])
 
 
-def _number_after(stamped: DataFrame, floor: DataFrame, id_col: str, buckets: int) -> DataFrame:
-    """Number companies from one past the region's highest id in ``floor`` (code, max_id), else its offset."""
-    start = stamped.join(F.broadcast(floor), "code", "left").withColumn(
+def number_after(stamped: DataFrame, floor: DataFrame, buckets: int) -> DataFrame:
+    """Number companies from one past the region's highest id in ``floor`` (code, max_id), else its offset.
+
+    ``id_offset`` stays the region's own, which its first report gets, too.
+    """
+    start = stamped.withColumn("_own", F.col("id_offset")).join(F.broadcast(floor), "code", "left").withColumn(
         "id_offset", F.coalesce(F.col("max_id") + 1, F.col("id_offset"))).drop("max_id")
-    return number_companies(start, buckets)
+    return number_companies(start, buckets).withColumn("id_offset", F.col("_own")).drop("_own")
 
 
 def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -410,7 +413,7 @@ def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir:
     base_path = inp.path("_keyed_base")
     base_ids.write.mode("overwrite").parquet(base_path)
     base_ids = spark.read.parquet(base_path)
-    supp_ids = _number_after(supplement, base_ids.groupBy("code").agg(F.max("company_id").alias("max_id")), "company_id", buckets)
+    supp_ids = number_after(supplement, base_ids.groupBy("code").agg(F.max("company_id").alias("max_id")), buckets)
     keyed_all = base_ids.unionByName(supp_ids)
     kpath = inp.path("_keyed_documents")
     keyed_all.select("company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").write.mode(

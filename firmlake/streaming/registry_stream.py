@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.operators import registry as R
 from firmlake.operators import shred as S
 from firmlake.operators.publish import path_exists
-from firmlake.plans.registry import ID_BUCKETS, _keyed_reports, _warehouse_tables, check_blocks, number_companies
+from firmlake.plans.registry import ID_BUCKETS, _keyed_reports, _warehouse_tables, check_blocks, number_after, number_companies
 
 
 def _max_ids(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
@@ -29,14 +29,6 @@ def _max_ids(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFra
     return spark.createDataFrame(highest, "code int, max_id long")
 
 
-def _continue_from(df: DataFrame, floor: DataFrame | None, code_col: str) -> DataFrame:
-    if floor is None:
-        return df
-    f = floor.withColumnRenamed("code", code_col)
-    return df.join(F.broadcast(f), code_col, "left").withColumn(
-        "id_offset", F.coalesce(F.col("max_id") + 1, F.col("id_offset"))).drop("max_id")
-
-
 def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: str, buckets: int = ID_BUCKETS) -> None:
     """Parse, quarantine and shred one micro-batch of registry lines into the 31 tables."""
     spark = batch.sparkSession
@@ -49,8 +41,9 @@ def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: s
     bad.unionByName(unknown).withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{out_dir}/quarantine")
     stamped = R.stamp_regions(lines.where(F.col("doc").isNotNull()), regions)
-    stamped = _continue_from(stamped, _max_ids(spark, f"{out_dir}/tables/company", batch_id, "id"), "code")
-    keyed = number_companies(stamped, buckets).select(
+    company_floor = _max_ids(spark, f"{out_dir}/tables/company", batch_id, "id")
+    numbered = number_companies(stamped, buckets) if company_floor is None else number_after(stamped, company_floor, buckets)
+    keyed = numbered.select(
         "company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").persist()
     report_floor = _max_ids(spark, f"{out_dir}/tables/company_report_base", batch_id, "id")
     if report_floor is not None:
