@@ -1,17 +1,21 @@
 """Delete runs of lines that repeat earlier ones, found by winnowing.
 
-A window is the shortest stretch of consecutive lines from a given line on
-that holds 50 words.  Of each window the line with the smallest hash is its
-fingerprint, so equal windows have equal fingerprints wherever they stand.
-Fingerprints found in one place only rule out most windows.  Around the
-others whole windows are compared, which extends a match both ways, and
-overlapping matches join into runs.  The first occurrence of a passage stays,
-by document id and place; later ones go.
+A window is the shortest stretch of consecutive lines from a given line on, or
+back from a given line, that holds 50 words.  Every run of at least 50 words is
+covered by windows that lie inside it: those from its lines on reach all but the
+last lines, and the one back from its end holds these.  So a match extends to
+both ends of a repeated run, whichever earlier place it is equal to.
+
+Of each window the line with the smallest hash is its fingerprint, so equal
+windows have equal fingerprints wherever they stand.  Fingerprints found in one
+place only rule out most windows.  Around the others whole windows are compared,
+and overlapping matches join into runs.  The first occurrence of a passage
+stays, by document id and place; later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmlake.llm.frames import carried, let, read_documents, saved, words
@@ -29,15 +33,23 @@ def _windows(docs: DataFrame, least_words: int) -> DataFrame:
         .dropDuplicates(["doc_id", "text_hash", "i"])
     )
     of_doc = Window.partitionBy("doc_id", "text_hash")
-    # Lines that begin before the window has its words belong to it.
-    window = of_doc.orderBy("before").rangeBetween(0, least_words - 1)
-    return (
-        lines.withColumn("before", F.sum("n").over(of_doc.orderBy("i")) - F.col("n"))
-        .select(
-            "doc_id", "text_hash", F.col("i").alias("first"), F.max("i").over(window).alias("last"),
+    # Lines that begin before the window has its words belong to it; looking back, lines that end after it has them.
+    onward = of_doc.orderBy("before").rangeBetween(0, least_words - 1)
+    back = of_doc.orderBy("after").rangeBetween(1 - least_words, 0)
+
+    def found(window: WindowSpec, full: Column) -> Column:
+        return F.struct(
+            F.min("i").over(window).alias("first"), F.max("i").over(window).alias("last"),
             F.min(F.struct("h", "i")).over(window).alias("least"), F.xxhash64(F.collect_list("h").over(window)).alias("whole"),
-            (F.sum("n").over(window) >= least_words).alias("full"),
-        )
+            full.alias("full"))
+
+    return (
+        lines.withColumn("after", F.sum("n").over(of_doc.orderBy("i"))).withColumn("before", F.col("after") - F.col("n"))
+        .select("doc_id", "text_hash", F.array(
+            found(onward, F.sum("n").over(onward) >= least_words),
+            # One that has its words only with its last line is also a window from its first line on.
+            found(back, F.sum("n").over(back) - F.col("n") >= least_words)).alias("found"))
+        .select("doc_id", "text_hash", F.inline("found"))
         .where("full")
         .select("doc_id", "text_hash", "first", "last", F.col("least.h").alias("print"), F.col("least.i").alias("place"), "whole")
     )

@@ -71,7 +71,8 @@ def test_passages(docs, texts):
     assert sorted(want) == sorted((r[0], r[1], r[2], bytes(r[3])) for r in found)
 
 
-def test_lines(docs, texts):
+def without_earlier_runs(texts: list[tuple]) -> dict:
+    """Each document's text without any run of lines of 50 words or more that stands earlier, by comparing all runs."""
     seen, want = set(), {}
     for doc_id, text in sorted(dict(texts).items()):
         parts = text.split("\n")
@@ -82,16 +83,32 @@ def test_lines(docs, texts):
             for end, b in enumerate(full[k:], k + 1):
                 n += len(WORD.findall(parts[b]))
                 if n >= 50:
-                    window = tuple(parts[i].strip(" ") for i in full[k:end])
-                    gone |= set(range(a, b + 1)) if window in seen else set()
-                    seen.add(window)
-                    break
+                    run = tuple(parts[i].strip(" ") for i in full[k:end])
+                    gone |= set(range(a, b + 1)) if run in seen else set()
+                    seen.add(run)
         want[doc_id] = "\n".join(x for i, x in enumerate(parts) if i not in gone)
+    return want
+
+
+def test_lines(docs, texts):
+    want = without_earlier_runs(texts)
     found = lines.without_repeated_lines(docs).select("row.doc_id", "text").collect()
     assert len(found) == len(texts)
     assert all((text or "") == want[doc_id] for doc_id, text in found)
 
 
+def test_repeated_lines_go_up_to_the_end_of_their_run(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, other, tail = line("long", 60), line("short", 30), line("other", 20), line("tail", 5)
+    rows = [
+        (0, "\n".join([long, short, "first"])), (1, "\n".join([long, other, tail, "second"])),
+        (2, "\n".join(["third", long, short])), (3, "\n".join([long, other, "", tail, short])), (4, "\n".join([short, other])),
+    ]
+    found = dict(lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "text").collect())
+    assert found == without_earlier_runs(rows)
+    assert (found[2], found[3], found[4]) == ("third", short, rows[4][1])
+
+
 def groups_of(texts: list[tuple]) -> tuple[dict, dict]:
     """Each document's shingles and the smallest doc_id of its group, by comparing all pairs."""
     sets = {}
