@@ -1,6 +1,7 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
-A document is its set of distinct two-word shingles.  Its sketch has 128
+A document is its set of distinct shingles, runs of five words unless the caller
+asks for another length.  Its sketch has 128
 buckets; each keeps the smallest hash that fell in it, compressed to its
 leading-zero count and ten mantissa bits.  An empty bucket borrows from
 another one, chosen in a fixed random order, so short texts have full
@@ -44,14 +45,14 @@ _ORDER = _random.permutation(BUCKETS)
 _FACTORS = _random.integers(1, 1 << 62, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes: two words each, or the one word of a one-word text."""
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles as sorted hashes: `length` words each, or all words of a shorter text."""
     for part in slices(texts):
         found = words_of(part, lower=True)
         sums = prefix_sums(found.hashes)
         for a, b in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True):
-            starts = np.arange(a, max(b - 1, min(a + 1, b)))
-            yield np.unique(span_hashes(sums, starts, np.minimum(starts + 2, b)))
+            starts = np.arange(a, max(b - length + 1, min(a + 1, b)))
+            yield np.unique(span_hashes(sums, starts, np.minimum(starts + length, b)))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -69,16 +70,19 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, ids, sketches = [], [], []
-        for shingles in shingle_sets(batch["text"]):
-            sizes.append(len(shingles))
-            ids.append(int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None)
-            sketches.append(registers(shingles).tobytes() if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
-            ["doc_id", "text_hash", "n_shingles", "node", "sketch"])
+def _sketched(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids, sketches = [], [], []
+            for shingles in shingle_sets(batch["text"], length):
+                sizes.append(len(shingles))
+                ids.append(int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None)
+                sketches.append(registers(shingles).tobytes() if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "node", "sketch"])
+
+    return run
 
 
 def band_keys(sketches: np.ndarray) -> np.ndarray:
@@ -102,12 +106,15 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["band", "node"])
 
 
-def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            yield pa.RecordBatch.from_arrays(
-                [part["node"], pa.array([x.tobytes() for x in shingle_sets(part["text"])], pa.binary())], ["node", "shingles"])
+def _packed_sets(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"], pa.array([x.tobytes() for x in shingle_sets(part["text"], length)], pa.binary())], ["node", "shingles"])
+
+    return run
 
 
 def _fewest_equal(least: float) -> int:
@@ -241,7 +248,7 @@ def _between_components(bands: DataFrame, roots: DataFrame, classes: DataFrame,
     return saved(dealt(rows.join(sets, "node"), parts).groupBy("part").applyInArrow(_joining(percent), "a long, b long"), "near_duplicates")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id, kept) for every row of `docs`.
 
     Documents are linked if 100 times their common shingles are at least `percent` times all their
@@ -250,7 +257,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     and text count as one document.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sketches = saved(docs.mapInArrow(_sketched, "doc_id long, text_hash long, n_shingles long, node long, sketch binary"), "near_duplicates")
+    sketches = saved(docs.mapInArrow(_sketched(shingle_words), "doc_id long, text_hash long, n_shingles long, node long, sketch binary"), "near_duplicates")
     whole = sketches.where("node is not null")
     classes = saved(whole.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")), "near_duplicates")
     bands = classes.select("node", "sketch").mapInArrow(_banded, "band long, node long")
@@ -260,7 +267,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     meets = bands.groupBy("node").agg(F.sum("n").alias("meets"))
     sets = saved(
         docs.join(classes.join(meets, "node").select("of.*", "node"), ["doc_id", "text_hash"]).dropDuplicates(["node"])
-        .select("node", "text").mapInArrow(_packed_sets, "node long, shingles binary"), "near_duplicates")
+        .select("node", "text").mapInArrow(_packed_sets(shingle_words), "node long, shingles binary"), "near_duplicates")
     bands = saved(bands.join(meets, "node").select("band", "node", "meets"), "near_duplicates")
     sketch = classes.select("node", "sketch")
     hubs = bands.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
@@ -284,15 +291,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
     keyed = carried(docs).withColumns({"doc_id": F.col("row.doc_id"), "text_hash": F.xxhash64("row.text")})
-    kept = near_duplicates(docs).where("kept").select("doc_id", "text_hash").distinct()
+    kept = near_duplicates(docs, percent, shingle_words).where("kept").select("doc_id", "text_hash").distinct()
     # A component's smallest doc_id may stand in several rows; the first by text stays.
     same = Window.partitionBy("doc_id").orderBy("text_hash")
     return keyed.join(kept, ["doc_id", "text_hash"]).withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates(read_documents(spark, sf_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+    """The group of documents with mostly the same word pairs that each one belongs to, and whether it is the one to keep."""
+    return near_duplicates(read_documents(spark, sf_dir), shingle_words=2).select("doc_id", "n_shingles", "component_id", "kept")

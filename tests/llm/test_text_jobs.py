@@ -109,12 +109,12 @@ def test_repeated_lines_go_up_to_the_end_of_their_run(spark):
     assert (found[2], found[3], found[4]) == ("third", short, rows[4][1])
 
 
-def groups_of(texts: list[tuple]) -> tuple[dict, dict]:
+def groups_of(texts: list[tuple], length: int) -> tuple[dict, dict]:
     """Each document's shingles and the smallest doc_id of its group, by comparing all pairs."""
     sets = {}
     for doc_id, text in texts:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
-        sets[doc_id] = set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} - {()}
+        sets[doc_id] = {tuple(w[i:i + length]) for i in range(max(1, len(w) - length + 1))} - {()}
     root = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
@@ -124,16 +124,24 @@ def groups_of(texts: list[tuple]) -> tuple[dict, dict]:
     return sets, root
 
 
-def test_near_duplicates(docs, texts):
-    sets, root = groups_of(texts)
-    found = near_duplicates.near_duplicates(docs).collect()
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicates(docs, texts, length):
+    sets, root = groups_of(texts, length)
+    found = near_duplicates.near_duplicates(docs, shingle_words=length).collect()
     assert len(found) == len(texts)
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), root[i], root[i] == i) for i, s in sets.items()}
-    kept = near_duplicates.without_near_duplicates(docs)
+    kept = near_duplicates.without_near_duplicates(docs, shingle_words=length)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i in root if root[i] == i})
 
 
+def test_scattered_changes_make_no_near_duplicate(spark):
+    words = [f"w{i}" for i in range(900)]
+    changed = [f"new{i}" if i % 20 == 9 else w for i, w in enumerate(words)]
+    rows = [(0, " ".join(words)), (1, " ".join(changed)), (2, " ".join(words[:-20]))]
+    assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == [0, 1]
+
+
 def test_near_duplicates_among_documents_that_are_almost_similar_enough(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     rng = random.Random(8)
@@ -144,9 +152,9 @@ def test_near_duplicates_among_documents_that_are_almost_similar_enough(spark, m
         rows.append((len(rows), " ".join(own)))
         if i % 3 == 0:
             rows.append((len(rows), " ".join(own[:-rng.randint(5, 40)])))
-    _, root = groups_of(rows)
+    _, root = groups_of(rows, 2)
     assert 50 < len(set(root.values())) < len(rows)
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
     assert {r.doc_id: r.component_id for r in found} == root
 
 
