@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm.components import components
@@ -79,8 +79,8 @@ def _sketched(length: int):
                 ids.append(int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None)
                 sketches.append(registers(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "node", "sketch"])
+                [batch["key"], batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                ["key", "doc_id", "text_hash", "n_shingles", "node", "sketch"])
 
     return run
 
@@ -248,25 +248,25 @@ def _between_components(bands: DataFrame, roots: DataFrame, classes: DataFrame,
     return saved(dealt(rows.join(sets, "node"), parts).groupBy("part").applyInArrow(_joining(percent), "a long, b long"), "near_duplicates")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of `docs`.
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """(row, key): the rows, each with a number of its own, which stays the same as the table is saved."""
+    return saved(carried(docs).withColumn("key", F.monotonically_increasing_id()), "near_duplicates")
 
-    Documents are linked if 100 times their common shingles are at least `percent` times all their
-    shingles.  component_id is the smallest doc_id that links lead to; that document is kept.  A null
-    text or one without words has no shingles, is linked with nothing and kept.  Rows with equal doc_id
-    and text count as one document.
-    """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sketches = saved(docs.mapInArrow(_sketched(shingle_words), "doc_id long, text_hash long, n_shingles long, node long, sketch binary"), "near_duplicates")
+
+def _grouped(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """(key, doc_id, text_hash, n_shingles, component_id, kept, chosen) for every row; one row of each group is chosen."""
+    docs = rows.select("key", "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "row.text")
+    sketches = saved(
+        docs.mapInArrow(_sketched(shingle_words), "key long, doc_id long, text_hash long, n_shingles long, node long, sketch binary"), "near_duplicates")
     whole = sketches.where("node is not null")
-    classes = saved(whole.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")), "near_duplicates")
+    classes = saved(whole.groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")), "near_duplicates")
     bands = classes.select("node", "sketch").mapInArrow(_banded, "band long, node long")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     bands = saved(bands.join(shared, "band"), "near_duplicates")
     # How many others a class meets over all bands: the highest is nearest to the middle of its group.
     meets = bands.groupBy("node").agg(F.sum("n").alias("meets"))
     sets = saved(
-        docs.join(classes.join(meets, "node").select("of.*", "node"), ["doc_id", "text_hash"]).dropDuplicates(["node"])
+        docs.join(classes.join(meets, "node").select("key", "node"), "key")
         .select("node", "text").mapInArrow(_packed_sets(shingle_words), "node long, shingles binary"), "near_duplicates")
     bands = saved(bands.join(meets, "node").select("band", "node", "meets"), "near_duplicates")
     sketch = classes.select("node", "sketch")
@@ -282,22 +282,36 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         .mapInArrow(_confirmed(percent), "a long, b long"), "near_duplicates")
     links = links.unionByName(_between_components(bands, components(links), classes, sets, percent))
     roots = components(links)
-    grouped = whole.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    grouped = whole.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # The smallest doc_id comes first, rows without one last.
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "key")).alias("first"))
+    own = ["key", "doc_id", "text_hash", "n_shingles"]
     return (
-        grouped.join(smallest, "root").select("doc_id", "text_hash", "n_shingles", "component_id")
-        .unionByName(sketches.where("node is null").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id")))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        grouped.join(first, "root").select(
+            *own, F.col("first.doc_id").alias("component_id"),
+            (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("kept"),
+            (F.col("key") == F.col("first.key")).alias("chosen"))
+        .unionByName(sketches.where("node is null").select(
+            *own, F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), F.lit(True).alias("chosen")))
     )
 
 
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of `docs`.
+
+    Documents are linked if 100 times their common shingles are at least `percent` times all their
+    shingles.  component_id is the smallest doc_id that links lead to, null if none of them has one;
+    that document is kept.  A null text or one without words has no shingles, is linked with nothing
+    and kept.  Rows with equal doc_id and text count as one document.
+    """
+    rows = _with_keys(docs.select("doc_id", "text"))
+    return _grouped(rows, percent, shingle_words).drop("key", "chosen")
+
+
 def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    keyed = carried(docs).withColumns({"doc_id": F.col("row.doc_id"), "text_hash": F.xxhash64("row.text")})
-    kept = near_duplicates(docs, percent, shingle_words).where("kept").select("doc_id", "text_hash").distinct()
-    # A component's smallest doc_id may stand in several rows; the first by text stays.
-    same = Window.partitionBy("doc_id").orderBy("text_hash")
-    return keyed.join(kept, ["doc_id", "text_hash"]).withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")
+    """One row of each group of near duplicates, with all its columns, and every row without words."""
+    rows = _with_keys(docs)
+    return rows.join(_grouped(rows, percent, shingle_words).where("chosen").select("key"), "key").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

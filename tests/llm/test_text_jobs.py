@@ -142,6 +142,20 @@ def test_scattered_changes_make_no_near_duplicate(spark):
     assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == [0, 1]
 
 
+def test_documents_are_dropped_for_their_text_only(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [
+        (1, text("a")), (1, text("b")), (None, text("c")), (None, text("d")), (None, None), (None, ""),
+        (5, text("e")), (None, text("e")), (6, text("e") + " more"), (None, text("f")), (None, text("f") + " more"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert len(kept) == 8 and {*rows[:7]} <= {*kept} and len({*kept} & {*rows[9:]}) == 1
+    groups = near_duplicates.near_duplicates(docs).collect()
+    assert len(groups) == len(rows) and sum(r.kept for r in groups) == 8
+    assert sum(r.component_id == 5 for r in groups) == 3
+
+
 def test_near_duplicates_among_documents_that_are_almost_similar_enough(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     rng = random.Random(8)
