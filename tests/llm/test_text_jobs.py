@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -255,6 +256,21 @@ def test_likelihood_prefers_known_order(spark):
     assert (scores[2].n_words, scores[2].log_likelihood, scores[2].per_word) == (0, 0.0, None)
 
 
+@pytest.mark.parametrize("most_frequent", [100_000, 8])
+def test_likelihood_tells_words_of_one_class_apart(spark, monkeypatch, most_frequent):
+    monkeypatch.setattr(scoring, "MOST_FREQUENT", most_frequent)
+    hashed = lambda words: next(scoring._windows(pa.array([" ".join(words)])))[1]
+    names = [f"rare{i}" for i in range(40_000)]
+    like = [names[i] for i in np.flatnonzero(hashed(names) == hashed(["cat"])[0])[:3]]
+    rows = [(i, "the cat sat on a mat") for i in range(50)] + [(None, " ".join(["the", like[0]])), (None, like[1] + " " + like[1])]
+    model = scoring.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.n for r in model.counts.collect()} == {51, 50, 1, 2}
+    test = spark.createDataFrame([(i, f"the {x} sat") for i, x in enumerate(["cat", *like])], "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in scoring.scored(test, model).collect()}
+    # Seen 50 times, once, twice and never.
+    assert np.allclose([scores[0] - scores[i] for i in (1, 2, 3)], np.log([50, 25, 50]), atol=1e-4)
+
+
 def test_search(spark):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.integers(-200, 200, (400, 20)), np.ones((40, 20), int) * 150]).astype(float)  # with ties
