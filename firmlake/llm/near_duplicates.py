@@ -35,8 +35,8 @@ MANTISSA = 10
 # Classes of one band, and their shingles, that are compared with as many others at a time.
 BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
 PART_ROWS = 20_000  # rows of small bands that are compared in one call
-# Four standard deviations of an estimate from 128 buckets at a similarity of 0.8.
-MARGIN = 0.15
+# At a similarity of 0.8, an estimate from 128 buckets is off by more than this less often than all bands differ.
+MARGIN = 0.21
 
 _random = np.random.default_rng(77)
 _BOUNDS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)

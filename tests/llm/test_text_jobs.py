@@ -136,6 +136,12 @@ def test_near_duplicates(docs, texts, length):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i in root if root[i] == i})
 
 
+def test_sketches_rule_out_no_more_links_than_bands_miss():
+    n, band = near_duplicates.BUCKETS, near_duplicates.BAND
+    ruled_out = sum(math.comb(n, k) * 0.8 ** k * 0.2 ** (n - k) for k in range(near_duplicates._fewest_equal(0.8)))
+    assert ruled_out <= (1 - 0.8 ** band) ** (n // band)
+
+
 def test_scattered_changes_make_no_near_duplicate(spark):
     words = [f"w{i}" for i in range(900)]
     changed = [f"new{i}" if i % 20 == 9 else w for i, w in enumerate(words)]
