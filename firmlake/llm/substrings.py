@@ -1,13 +1,11 @@
-"""Remove repeated byte strings, by difference-cover sampling of suffixes.
+"""Remove repeated byte strings, by hashes at sampled places.
 
-Suffixes are sampled at positions whose remainder modulo 133 is in a perfect
+No suffix array is built.  Places are sampled at positions whose remainder modulo 133 is in a perfect
 difference cover: for any two positions some shift of less than 133 bytes
 takes both onto samples.  So two equal 200-byte strings hold a pair of samples
-at the same place, with at least 67 common bytes behind them.  Samples are
-sorted by three blocks of 22 bytes each, and neighbours that are equal share a
-name.  Only suffixes that begin within reach of a name given twice are merged
-into the order, and neighbours there are compared over 200 bytes.  Blocks and
-prefixes are compared by 64-bit hashes.
+at the same place, with at least 67 common bytes behind them.  The 66 bytes from each sample on are
+hashed, and hashes found in one place only rule out most strings.  Around the
+others the hashes of whole 200-byte strings are compared.  All hashes have 64 bits.
 """
 
 from __future__ import annotations
