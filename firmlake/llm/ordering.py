@@ -13,16 +13,20 @@ a reader can stop and go on at any slot.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import read_documents, saved, summed_before
+from firmlake.llm.frames import read_documents, saved
 from firmlake.llm.hashing import mix
 from firmlake.llm.tokens import token_ids, vocabulary
+from firmlake.session import run_dir
 
 LENGTH = 512  # ids in a record
 SHARD = 8192  # records in a shard
@@ -47,16 +51,21 @@ def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def _records(definition: str):
-    """Cut each text's ids, closed by END, into records of LENGTH, the last one padded."""
+    """Cut each text's ids, closed by END, into records of LENGTH, the last one padded; `before` counts the task's earlier records."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
         for batch in batches:
-            counts, records = [], []
+            counts, firsts, records = [], [], []
             for ids in token_ids(batch["text"], definition, END):
-                record = np.full(-(-len(ids) // LENGTH) * LENGTH, PADDING, "<u2")
+                n = -(-len(ids) // LENGTH)
+                record = np.full(n * LENGTH, PADDING, "<u2")
                 record[:len(ids)] = ids
                 counts.append(len(ids))
+                firsts.append(before)
                 records.append(record.tobytes())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(records, pa.binary())], ["doc_id", "n_ids", "records"])
+                before += n
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(firsts, pa.int64()), pa.array(records, pa.binary())], ["doc_id", "n_ids", "before", "records"])
 
     return run
 
@@ -65,44 +74,67 @@ def _slotted(count: int, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array(slots(batch["number"].to_numpy(), count, key))
-            yield pa.RecordBatch.from_arrays([found, *(batch[c] for c in ("doc_id", "start", "length", "record"))], ["slot", "doc_id", "start", "length", "record"])
+            yield pa.RecordBatch.from_arrays([found, *batch.columns[1:]], ["slot", *batch.schema.names[1:]])
 
     return run
 
 
-def in_training_order(docs: DataFrame, key: int = 1, tokenizer: str | None = None) -> DataFrame:
-    """(slot, shard, doc_id, start, length, record), in slot order over range partitions of whole shards.
+def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Each document's records, and where they stand among all records: `part` and the records `before` it there.
+
+    A null or empty text has one id, END.  Repeated rows have records of their own.
+    """
+    definition = vocabulary(tokenizer)
+    if max(json.loads(definition)["model"]["vocab"].values()) >= 1 << 16:
+        raise ValueError("records hold ids of 16 bits, and the tokenizer has larger ones")
+    return saved(docs.select("doc_id", "text").mapInArrow(_records(definition), "doc_id long, n_ids long, before long, records binary")
+                 .withColumn("part", F.spark_partition_id()), "ordering")
+
+
+def in_training_order(tokens: DataFrame, key: int = 1, with_records: bool = True) -> DataFrame:
+    """(slot, shard, offset, doc_id, start, length, record), in slot order over range partitions of whole shards.
 
     `record` holds LENGTH unsigned little-endian 16-bit ids; the first `length` are the document's ids
-    from `start` on.  A null or empty text has one id, END.  Repeated rows have records of their own.
+    from `start` on.  It begins at byte `offset` of its shard.
     """
-    tokens = saved(docs.select("doc_id", "text").mapInArrow(_records(vocabulary(tokenizer)), "doc_id long, n_ids long, records binary")
-                   .withColumn("doc", F.monotonically_increasing_id()), "ordering")
     stride = 2 * LENGTH
-    sizes = tokens.select("doc", F.ceil(F.col("n_ids") / LENGTH).alias("n"))
-    count = sizes.agg(F.sum("n")).first()[0] or 0
-    numbered = tokens.join(summed_before(sizes, "n", "doc", "first"), "doc").select(
-        "doc_id", "n_ids", "first", "records", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
+    per_part = tokens.groupBy("part").agg(F.sum(F.ceil(F.col("n_ids") / LENGTH)).alias("n"))
+    count = per_part.agg(F.sum("n")).first()[0] or 0
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_part.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))  # a row for each task
+    numbered = tokens.join(F.broadcast(starts), "part").withColumn(
+        "i", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n_ids") / LENGTH) - 1)))
+    record = [F.substring("records", (F.col("i") * stride + 1).cast("int"), F.lit(stride)).alias("record")] if with_records else []
     cut = numbered.select(
-        (F.col("first") + F.col("i")).alias("number"), "doc_id", (F.col("i") * LENGTH).alias("start"),
-        F.least(F.lit(LENGTH), F.col("n_ids") - F.col("i") * LENGTH).alias("length"),
-        F.substring("records", (F.col("i") * stride + 1).cast("int"), F.lit(stride)).alias("record"))
+        (F.col("first") + F.col("before") + F.col("i")).alias("number"), "doc_id", (F.col("i") * LENGTH).alias("start"),
+        F.least(F.lit(LENGTH), F.col("n_ids") - F.col("i") * LENGTH).alias("length"), *record)
+    columns = "slot long, doc_id long, start long, length long" + ", record binary" * with_records
     return (
-        cut.mapInArrow(_slotted(count, key), "slot long, doc_id long, start long, length long, record binary")
-        .withColumn("shard", F.floor(F.col("slot") / SHARD))
-        .repartitionByRange(1 + count // SHARD, "shard").sortWithinPartitions("slot")
-        .select("slot", "shard", "doc_id", "start", "length", "record")
+        cut.mapInArrow(_slotted(count, key), columns).withColumn("shard", F.floor(F.col("slot") / SHARD))
+        .repartitionByRange(1 + count // SHARD, "shard").sortWithinPartitions("shard", "slot")
+        .select("slot", "shard", (F.col("slot") % SHARD * stride).alias("offset"), "doc_id", "start", "length", *["record"] * with_records)
     )
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records in slot order as one row for each shard."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["record"], strict=True))
+    for shard, records in groupby(rows, itemgetter(0)):
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "data": [b"".join(r.as_py() for _, r in records)]})
+
+
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write the records as text in base 64, one file for each shard, folder by folder.
+    """Write each shard as one binary file in a folder of its own, `shard=<number>`.
 
-    Every line has the same number of bytes, so line s % SHARD begins at a fixed multiple of that.
+    A record begins at its `offset`; a newline follows the last one.  A shard has SHARD records, the last one fewer.
     """
-    ordered.select("shard", F.base64("record").alias("line")).withColumn("line", F.regexp_replace("line", "\\s", "")).write.partitionBy("shard").text(path)
+    # Spark's text writer puts down a string's bytes as they are.
+    shards = ordered.select("shard", "record").mapInArrow(_joined, "shard long, data binary")
+    shards.select("shard", F.col("data").cast("string")).write.partitionBy("shard").text(path)
 
 
-def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as token records in a shuffled, resumable training order."""
-    return in_training_order(read_documents(spark, sf_dir))
+def training_order(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token records in a shuffled, resumable order; returns where each record lies."""
+    tokens = tokenized(read_documents(spark, sf_dir))
+    write_shards(in_training_order(tokens), out_dir or run_dir(spark, "shards"))
+    return in_training_order(tokens, with_records=False)

@@ -1,7 +1,8 @@
 """Token ids for batches of texts, by a BPE tokenizer with word ends.
 
 Such a tokenizer never joins text across white space, so each distinct word of
-a few megabytes is encoded once and its ids are copied to all its places.
+a slice is encoded once and its ids are copied to all its places.  Words' ids are
+kept from slice to slice, so slices can be small, which bounds memory.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from tokenizers import Tokenizer
 from firmlake.llm.hashing import slices, words_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 16 << 20
-KEPT_PIECES = 500_000
+SLICE_BYTES = 2 << 20
+KEPT_PIECES = 300_000
+KEPT_WORDS = 300_000
 _WORD_END = "</w>"
 
 _loaded: dict[int, WordEncoder] = {}
@@ -61,8 +63,27 @@ class WordEncoder:
         self.pieces = regex.compile(pattern + "|\n")
         self.encode_piece = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.known: dict[str, list[int]] = {}
+        self.forget()
         self.plain = regex.compile("[\x21-\x3b\x3d-\x7e¡-¬®-įı-ɏ]+\n")
 
+    def forget(self) -> None:
+        """Start without kept words: their hashes in order, and where each one's ids lie in `ids`."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def keep(self, hashes: np.ndarray, lists: list[list[int]]) -> None:
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        begins = len(self.ids) + np.cumsum(counts) - counts
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.begins, self.counts = (
+            np.insert(kept, places, new) for kept, new in ((self.hashes, hashes), (self.begins, begins), (self.counts, counts)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum()))])
+
+    def is_kept(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
     def __call__(self, words: list[str]) -> list[list[int]]:
         out: list[list[int]] = [[]] * len(words)
         simple = [i for i, w in enumerate(words) if w.isascii() and "<" not in w or self.plain.fullmatch(w + "\n")]
@@ -97,15 +118,16 @@ def token_ids(texts: pa.Array, definition: str, end: int | None = None) -> Itera
     tail = [] if end is None else [end]
     for part in slices(texts, SLICE_BYTES):
         found = words_of(part)
-        _, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-        data = part.data.tobytes()
-        lists = encode([data[a:b].decode("utf-8", "replace") for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())])
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum()))
-        begins = np.cumsum(counts) - counts
-        lengths = counts[place]
+        if len(encode.hashes) > KEPT_WORDS:
+            encode.forget()
+        unknown = np.flatnonzero(~encode.is_kept(found.hashes))
+        hashes, first = np.unique(found.hashes[unknown], return_index=True)
+        spans = zip(found.starts[unknown[first]].tolist(), found.ends[unknown[first]].tolist(), strict=True)
+        encode.keep(hashes, encode([part.data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]))
+        place = np.searchsorted(encode.hashes, found.hashes)
+        begins, lengths = encode.begins[place], encode.counts[place]
         sums = np.concatenate([[0], np.cumsum(lengths)])
-        ids = flat[np.arange(sums[-1]) + np.repeat(begins[place] - sums[:-1], lengths)]
+        ids = encode.ids[np.arange(sums[-1]) + np.repeat(begins - sums[:-1], lengths)]
         edges = sums[found.bounds].tolist()
         for a, b in zip(edges, edges[1:]):
             yield np.append(ids[a:b], np.array(tail, np.uint32)) if tail else ids[a:b]

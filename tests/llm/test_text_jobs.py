@@ -233,7 +233,7 @@ def test_packing_and_order(docs, texts):
         ends = [0, *(a + n for a, n in sorted(places))]
         assert ends[:-1] == [a for a, _ in sorted(places)] and ends[-1] <= packing.LENGTH
     assert sum(n for p in sequences.values() for _, n in p) > 0.95 * packing.LENGTH * (len(sequences) - 1)
-    records = ordering.in_training_order(docs).collect()
+    records = ordering.in_training_order(ordering.tokenized(docs)).collect()
     assert [r.slot for r in records] == list(range(len(records)))
     assert all(np.frombuffer(bytes(r.record), "<u2")[:r.length].tolist() == (ids[r.doc_id] + [ordering.END])[r.start:r.start + r.length] for r in records)
 
@@ -243,10 +243,15 @@ def test_slots_are_a_permutation():
         assert sorted(ordering.slots(np.arange(n), n, 9)) == list(range(n))
 
 
-def test_shards_have_fixed_lines(docs, tmp_path):
-    ordering.write_shards(ordering.in_training_order(docs), str(tmp_path / "shards"))
-    lines_ = [x for p in (tmp_path / "shards").rglob("part-*") for x in p.read_text().splitlines()]
-    assert len({len(x) for x in lines_}) == 1
+def test_any_slot_can_be_read_from_its_shard(docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "SHARD", 16)
+    ordered = ordering.in_training_order(ordering.tokenized(docs)).persist()
+    ordering.write_shards(ordered, str(tmp_path / "shards"))
+    records = ordered.collect()
+    assert len(records) > 16 * 3
+    for r in records:
+        (shard,) = (tmp_path / "shards" / f"shard={r.slot // 16}").glob("part-*")
+        assert shard.read_bytes()[r.offset:r.offset + len(r.record)] == bytes(r.record) and r.offset == r.slot % 16 * len(r.record)
 
 
 def test_likelihood_prefers_known_order(spark):
@@ -291,7 +296,8 @@ def test_search(spark):
 
 @pytest.mark.parametrize("run", [
     substrings.without_repeated_strings, passages.without_repeated_passages, lines.without_repeated_lines, quality.good_documents,
-    near_duplicates.near_duplicates, near_duplicates.without_near_duplicates, mixing.mix_sources, packing.packed, ordering.in_training_order,
+    near_duplicates.near_duplicates, near_duplicates.without_near_duplicates, mixing.mix_sources, packing.packed,
+    lambda docs: ordering.in_training_order(ordering.tokenized(docs)),
 ])
 def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
