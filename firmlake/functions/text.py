@@ -19,11 +19,6 @@ def trim_control(c: Column) -> Column:
     return F.regexp_replace(c, f"^{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+$", "")
 
 
-def trim_spaces(c: Column) -> Column:
-    """Strip ASCII spaces only from both ends."""
-    return F.trim(c)
-
-
 def present(c: Column) -> Column:
     """Not null and not empty after stripping spaces."""
     return c.isNotNull() & (F.trim(c) != "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ def dense_ids(
     id_col: str,
     buckets: int,
     cluster_by_range: bool = False,
+    parts: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Gap-free ids ``offset .. offset+n-1`` per group, without a single-partition pass.
 
@@ -53,30 +54,27 @@ def dense_ids(
     ``order``.  The result equals a global ``row_number`` ordered by
     (bucket, order) within each group, and does not depend on file order or
     partitioning.
+
+    Things inside the rows can be numbered along with them: ``parts`` maps a new
+    column to (column with a row's number of parts, offset column), and gives the
+    id of the row's first part.
     """
+    parts = dict(parts or {})
     b = df.withColumn("_bucket", F.pmod(bucket, F.lit(buckets)).cast("int"))
     if cluster_by_range:
         # Range partitioning on (group, bucket) satisfies the window's clustering, so it
         # replaces the window's shuffle; each output partition then holds one group or a
         # few, and a large group still spreads over many partitions by bucket.
         b = b.repartitionByRange(group_col, "_bucket")
-    counts = b.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    start = counts.withColumn(
-        "_start",
-        F.sum("_n").over(Window.partitionBy(group_col).orderBy("_bucket")) - F.col("_n"),
-    ).select(group_col, "_bucket", "_start")
-    within = Window.partitionBy(group_col, "_bucket").orderBy(*order)
-    numbered = b.withColumn("_rn", F.row_number().over(within))
+    counted = {id_col: (F.lit(1), offset_col), **{name: (F.col(n), offset) for name, (n, offset) in parts.items()}}
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_order = before(Window.partitionBy(group_col).orderBy("_bucket"))
+    totals = df.withColumn("_bucket", F.pmod(bucket, F.lit(buckets)).cast("int")).groupBy(group_col, "_bucket").agg(
+        *[F.sum(n).alias(f"_n_{name}") for name, (n, _) in counted.items()])
+    start = totals.select(group_col, "_bucket", *[
+        F.coalesce(F.sum(f"_n_{name}").over(bucket_order), F.lit(0)).alias(f"_start_{name}") for name in counted])
+    within = before(Window.partitionBy(group_col, "_bucket").orderBy(*order))
+    numbered = b.select("*", *[F.coalesce(F.sum(n).over(within), F.lit(0)).alias(f"_before_{name}") for name, (n, _) in counted.items()])
     out = numbered.join(F.broadcast(start), [group_col, "_bucket"])
-    return out.withColumn(
-        id_col, (F.col(offset_col) + F.col("_start") + F.col("_rn") - 1).cast("long")
-    ).drop("_bucket", "_rn", "_start")
-
-
-def unique_ids(df: DataFrame, offset: int, id_col: str) -> DataFrame:
-    """Unique but gappy ids without a counting pass (``monotonically_increasing_id`` + offset).
-
-    The values depend on partitioning, so materialise the result before
-    deriving anything from it; use :func:`dense_ids` for gap-free blocks.
-    """
-    return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(offset))
+    ids = {name: (F.col(offset) + F.col(f"_start_{name}") + F.col(f"_before_{name}")).cast("long") for name, (_, offset) in counted.items()}
+    return out.select(*df.columns, *[c.alias(name) for name, c in ids.items()])

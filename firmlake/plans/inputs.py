@@ -28,6 +28,11 @@ class Inputs:
         self._job = job
         self._materialize = materialize
 
+    @staticmethod
+    def no_lines(spark: SparkSession) -> DataFrame:
+        """Parsed registry lines, none of them, for their columns."""
+        return registry.parse_lines(spark.createDataFrame([], "line_id long, province string, batch string, line string")).where(F.lit(False))
+
     @cached_property
     def out_dir(self) -> str:
         return self._out_dir or run_dir(self.spark, self._job)

@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlake.operators import registry as R
 from firmlake.operators import shred as S
+from firmlake.operators.id_blocks import check_blocks, in_blocks, region_blocks
 from firmlake.operators.keys import dense_ids, first_per_key, row_token
+from firmlake.operators.regional import Region, RegionalTables
 from firmlake.plans.inputs import Inputs
 from firmlake.plans.reference_sql import (
     COMPANIES_CTE, KNOWN_CTE, PARSED_LINES_CTE, REPORTS_CTE, element_rows, fields,
 )
+from firmlake.session import join_path
 
 # Buckets used to number companies and reports without a single-partition pass.
 ID_BUCKETS = 1024
-# Capacity of the region block with the highest offset (other blocks end where the next begins).
-LAST_BLOCK_CAPACITY = 20_000_000
+# Buckets for the import of a single region.
+REGION_BUCKETS = 64
+# Regions imported side by side.
+REGIONS_AT_ONCE = 4
 # Table writes submitted at once by the import.
 WRITE_PARALLELISM = 8
 
 
-class RegionBlockOverflow(RuntimeError):
-    """A region holds more companies (or reports) than its id block allows."""
-
-
 def parse_registry_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per line: whether it parses, its name, report count and aic presence; quarantines rejects."""
     inp = Inputs(spark, data_dir, out_dir, "parse_registry_lines")
@@ -63,40 +66,30 @@ def stamp_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_companies(stamped: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Dense company ids per region from its offset, fixed by each line's content.
+    """Dense company ids per region from its ``id_offset``, fixed by each line's content.
 
     Buckets and order come from the line text (md5) with line_id breaking ties
     between identical documents, so reruns and reshuffled copies give the same ids.
+    Reports are numbered along with their companies, from ``report_offset`` if there is
+    one: ``first_report_id`` is a company's first, and the others follow without a gap.
     """
     known = stamped.where(F.col("code") != -1)
+    if "report_offset" not in known.columns:
+        known = known.withColumn("report_offset", F.col("id_offset"))
     return dense_ids(
-        known, "code", "id_offset",
+        known.withColumn("n_reports", F.coalesce(F.size(F.array_compact(F.col("doc.ent.reports"))), F.lit(0)).cast("long")),
+        "code", "id_offset",
         bucket=F.col("line_hash"),
         order=[F.col("line_md5"), F.col("line_id")],
         id_col="company_id", buckets=buckets, cluster_by_range=True,
+        parts={"first_report_id": ("n_reports", "report_offset")},
     )
 
 
-def check_blocks(regions: DataFrame, counts: DataFrame, what: str, last_capacity: int = LAST_BLOCK_CAPACITY) -> None:
-    """Fail when a region's id range would run into the next region's block.
-
-    ``counts`` holds (code, max_id) per region: a handful of rows, collected.
-    """
-    offsets = sorted((r["id_offset"] if r["id_offset"] is not None else 1, r["code"])
-                     for r in regions.select("id_offset", "code").collect())
-    limit = {}
-    for off, code in offsets:
-        later = [o for o, _ in offsets if o > off]
-        limit[code] = min(later) - 1 if later else off + last_capacity - 1
-    for row in counts.collect():
-        if row["max_id"] is not None and row["max_id"] > limit.get(row["code"], row["max_id"]):
-            raise RegionBlockOverflow(f"{what} ids of region {row['code']} reach {row['max_id']}, past {limit[row['code']]}")
-
-
 def dense_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, content-determined company ids within each region's block."""
     inp = Inputs(spark, data_dir)
-    return number_companies(inp.stamped).select("line_id", "code", "company_id")
+    return number_companies(in_blocks(inp.stamped, region_blocks(inp.regions))).select("line_id", "code", "company_id")
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,15 +198,13 @@ def shred_report_investees(spark, data_dir):
 
 # ---- the whole import ----------------------------------------------------------------------
 
-def _keyed_reports(companies: DataFrame, buckets: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Reports with dense ids per region from ``id_offset``, ordered by (company_id, report_pos)."""
-    reports = S.report_rows(companies, keys=["company_id"], extra=["id_offset", *carry])
-    return dense_ids(
-        reports.withColumnRenamed("province", "code"), "code", "id_offset",
-        bucket=F.xxhash64(F.col("company_id")),
-        order=[F.col("company_id"), F.col("report_pos")],
-        id_col="report_id", buckets=buckets, cluster_by_range=True,
-    ).withColumnRenamed("code", "province")
+KEYED = ["company_id", "line_id", "batch", "province", "n_reports", "first_report_id", "doc"]
+
+
+def numbered_reports(companies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The non-null reports of numbered companies, with their ids; no rows are moved."""
+    return companies.select("company_id", *carry, "province", "first_report_id", F.posexplode(F.array_compact("doc.ent.reports")).alias("_place", "r")).select(
+        (F.col("first_report_id") + F.col("_place")).alias("report_id"), "company_id", *carry, "province", "r")
 
 
 def _warehouse_tables(companies: DataFrame, reports: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -230,9 +221,8 @@ def _warehouse_tables(companies: DataFrame, reports: DataFrame, carry: Sequence[
     return tables
 
 
-def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite",
-                  parallel: int = WRITE_PARALLELISM, regional: bool = False) -> dict[str, DataFrame]:
-    """Write every table partitioned by region code; a regional load leaves other regions' rows in place.
+def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite", parallel: int = WRITE_PARALLELISM) -> None:
+    """Write every table partitioned by region code.
 
     The tables are independent projections of the same materialised input, so
     their write jobs are submitted from a small thread pool and run side by
@@ -240,16 +230,10 @@ def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overw
     """
     def write(item):
         name, df = item
-        df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if regional else "static").partitionBy(
-            "province").parquet(f"{out_dir.rstrip('/')}/{name}")
+        df.write.mode(mode).partitionBy("province").parquet(f"{out_dir.rstrip('/')}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, tables.items()))
-    return dict(tables)
-
-
-def _read_back(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    return {n: spark.read.schema(df.schema).parquet(f"{out_dir.rstrip('/')}/{n}") for n, df in tables.items()}
 
 
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -262,44 +246,97 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return out
 
 
-def key_documents(inp: Inputs, regions_filter: Sequence[str] | None = None, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Parsed lines of known regions with dense company ids, materialised once."""
-    stamped = inp.stamped
-    if regions_filter is not None:
-        stamped = stamped.where(F.col("province").isin(list(regions_filter)))
-    numbered = number_companies(stamped, buckets)
-    path = inp.path("_keyed_documents")
-    numbered.select("company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").write.mode(
-        "overwrite").parquet(path)
-    keyed = inp.spark.read.parquet(path)
-    check_blocks(inp.regions, keyed.groupBy(F.col("province").alias("code")).agg(F.max("company_id").alias("max_id")), "company")
-    return keyed
-
-
-def import_documents(inp: Inputs, keyed: DataFrame, buckets: int = ID_BUCKETS, regional: bool = False) -> dict[str, DataFrame]:
-    """Number reports, then write all 31 tables partitioned by region code."""
-    reports = _keyed_reports(keyed, buckets)
-    rpath = inp.path("_keyed_reports")
-    reports.write.mode("overwrite").parquet(rpath)
-    reports = inp.spark.read.parquet(rpath)
-    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
-    tables = _warehouse_tables(keyed, reports)
-    _write_tables(tables, inp.path("tables"), regional=regional)
-    return _read_back(inp.spark, tables, inp.path("tables"))
+def written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def check_ids(keyed: DataFrame, blocks: DataFrame) -> None:
+    """Fail when companies or reports outgrow their region's block."""
+    last_report = F.when(F.col("n_reports") > 0, F.col("first_report_id") + F.col("n_reports") - 1)
+    for what, number in (("company", F.col("company_id")), ("report", last_report)):
+        check_blocks(blocks, keyed.groupBy(F.col("province").alias("code")).agg(F.max(number).alias("max_id")), what)
+
+
+def import_regions(inp: Inputs, warehouse: RegionalTables, lines: DataFrame, regions: Sequence[str] | None, work: str,
+                   buckets: int = ID_BUCKETS) -> None:
+    """Number and shred ``lines`` (parsed, with a region code), then replace all rows of the given regions by them.
+
+    ``regions`` are slugs; with None all regions are replaced.  Regions keep the block of ids that they were given first.
+    """
+    known = {r["province"]: r["code"] for r in inp.regions.collect()}
+    kept = {code: (r.first_id, r.last_id) for code, r in warehouse.regions().items()}
+    blocks = region_blocks(inp.regions, kept)
+    if regions is not None:
+        lines = lines.where(F.col("province").isin(list(regions)))
+    numbered = number_companies(in_blocks(lines, blocks), buckets).drop("province").withColumnRenamed("code", "province")
+    keyed = written(numbered.select(*KEYED), inp.path("_work", work, "documents"))
+    check_ids(keyed, blocks)
+    reports = written(numbered_reports(keyed), inp.path("_work", work, "reports"))
+    load = warehouse.write(_warehouse_tables(keyed, reports))
+    replaced = set(known.values()) if regions is None else {known[r] for r in regions if r in known}
+    ids = {r["code"]: (r["first_id"], r["last_id"]) for r in blocks.collect()}
+
+    def change(now: dict[int, Region]) -> dict[int, Region]:
+        old = {code: now[code].load if code in now else None for code in ids}
+        return {code: Region(load if code in replaced else old[code], *block) for code, block in ids.items()}
+
+    warehouse.switch(change)
+
+
+@cache
+def table_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The columns of the imported tables, by table name."""
+    empty = Inputs.no_lines(spark).select(
+        F.lit(0).cast("long").alias("company_id"), "line_id", "batch", F.lit(0).alias("province"), F.lit(0).cast("long").alias("n_reports"),
+        F.lit(0).cast("long").alias("first_report_id"), "doc")
+    return {name: df.schema for name, df in _warehouse_tables(empty, numbered_reports(empty)).items()}
+
+
+def warehouse_tables(spark: SparkSession, warehouse: RegionalTables) -> dict[str, DataFrame]:
+    """The imported tables as they are now, by name."""
+    return warehouse.read(table_schemas(spark))
+
+
+def imported_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of the 31 tables that ``registry_import`` keeps in ``out_dir``."""
+    return RegionalTables(spark, join_path(out_dir, "tables")).read({name: table_schemas(spark)[name]})[name]
 
 
 def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     regions: Sequence[str] | None = None) -> DataFrame:
-    """Whole import: quarantine, dense ids, 31 region-partitioned tables; returns row counts.
+    """Whole import: quarantine, dense ids, 31 tables by region; returns row counts.
 
     ``regions`` limits the import to the given slugs (all when None) and
-    replaces those regions' rows only; the counts are of the whole tables.  Reruns
-    into the same ``out_dir`` overwrite with identical tables.
+    replaces all rows of those regions and no others; the counts are of the whole tables.  Reruns
+    into the same ``out_dir`` give identical tables.
     """
     inp = Inputs(spark, data_dir, out_dir, "registry_import").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
-    keyed = key_documents(inp, regions)
-    return table_counts(spark, import_documents(inp, keyed, regional=regions is not None))
+    warehouse = RegionalTables(spark, inp.path("tables"))
+    import_regions(inp, warehouse, inp.stamped, regions, "registry_import")
+    return table_counts(spark, warehouse_tables(spark, warehouse))
+
+
+def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import every region on its own, then again those with newer documents; returns rows per region and table.
+
+    The first run of a region takes its base batch, the second one both batches.  Runs replace
+    their own region's rows only, so a few go side by side and any of them can be repeated.
+    """
+    inp = Inputs(spark, data_dir, out_dir, "registry_import_by_region").materialize_registry()
+    write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
+    warehouse = RegionalTables(spark, inp.path("tables"))
+    slugs = sorted(r["province"] for r in inp.regions.collect())
+    newer = {r["province"] for r in inp.lines.where("batch = 'supplement'").select("province").distinct().collect()}
+    base = inp.stamped.where(F.col("batch") == "base")
+    for lines, wanted, turn in ((base, slugs, "base"), (inp.stamped, [s for s in slugs if s in newer], "all")):
+        with ThreadPoolExecutor(REGIONS_AT_ONCE) as pool:
+            # A region is small enough to be numbered in a few buckets.
+            list(pool.map(lambda slug: import_regions(inp, warehouse, lines, [slug], f"{turn}_{slug}", REGION_BUCKETS), wanted))
+    counts = [df.groupBy("province").agg(F.count(F.lit(1)).alias("row_count")).select("province", F.lit(name).alias("table_name"), "row_count")
+              for name, df in warehouse_tables(spark, warehouse).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---- reference SQL -------------------------------------------------------------------------
@@ -382,14 +419,19 @@ SHRED_REPORT_CONTRIBUTIONS_SQL = _report_list_sql("$.investment", ["name", "act_
 SHRED_REPORT_INVESTEES_SQL = _report_list_sql("$.inv_ents", ["name", "reg_no"])
 
 
-def number_after(stamped: DataFrame, floor: DataFrame, buckets: int) -> DataFrame:
-    """Number companies from one past the region's highest id in ``floor`` (code, max_id), else its offset.
+def highest_ids(keyed: DataFrame) -> DataFrame:
+    """Each region's highest company and report id: (code, max_id, max_report_id)."""
+    return keyed.groupBy(F.col("province").alias("code")).agg(
+        F.max("company_id").alias("max_id"), F.max(F.col("first_report_id") + F.col("n_reports") - 1).alias("max_report_id"))
 
-    ``id_offset`` stays the region's own, which its first report gets, too.
-    """
-    start = stamped.withColumn("_own", F.col("id_offset")).join(F.broadcast(floor), "code", "left").withColumn(
-        "id_offset", F.coalesce(F.col("max_id") + 1, F.col("id_offset"))).drop("max_id")
-    return number_companies(start, buckets).withColumn("id_offset", F.col("_own")).drop("_own")
+
+def number_after(stamped: DataFrame, highest: DataFrame, buckets: int) -> DataFrame:
+    """Number companies and reports from one past their region's highest ids (a row per region), else from its offset."""
+    start = stamped.join(F.broadcast(highest), "code", "left")
+    return number_companies(start.withColumns({
+        "id_offset": F.coalesce(F.col("max_id") + 1, F.col("id_offset")),
+        "report_offset": F.coalesce(F.col("max_report_id") + 1, F.col("id_offset")),
+    }).drop("max_id", "max_report_id"), buckets)
 
 
 def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -404,35 +446,17 @@ def registry_import_with_supplement(spark: SparkSession, data_dir: str, out_dir:
     inp = Inputs(spark, data_dir, out_dir, "registry_import_with_supplement").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
     excluded = inp.table("name_lists").where(F.col("list_id") == 6).select(F.col("name").alias("_x")).distinct()
-    known = inp.stamped.where(F.col("code") != -1).withColumn("_name", F.col("doc.bus.base.name"))
+    blocks = region_blocks(inp.regions)
+    known = in_blocks(inp.stamped, blocks).withColumn("_name", F.col("doc.bus.base.name"))
     base = known.where(F.col("batch") == "base").where(F.col("_name").isNull() | (F.col("_name") != ""))
     base = base.join(excluded, base["_name"] == excluded["_x"], "left_anti").drop("_name")
     supplement = known.where(F.col("batch") == "supplement").drop("_name")
 
-    base_ids = number_companies(base, buckets)
-    base_path = inp.path("_keyed_base")
-    base_ids.write.mode("overwrite").parquet(base_path)
-    base_ids = spark.read.parquet(base_path)
-    supp_ids = number_after(supplement, base_ids.groupBy("code").agg(F.max("company_id").alias("max_id")), buckets)
-    keyed_all = base_ids.unionByName(supp_ids)
-    kpath = inp.path("_keyed_documents")
-    keyed_all.select("company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").write.mode(
-        "overwrite").parquet(kpath)
-    keyed = spark.read.parquet(kpath)
-    check_blocks(inp.regions, keyed.groupBy(F.col("province").alias("code")).agg(F.max("company_id").alias("max_id")), "company")
-
-    base_reports = _keyed_reports(keyed.where(F.col("batch") == "base"), buckets, ["batch"])
-    rb_path = inp.path("_keyed_reports_base")
-    base_reports.write.mode("overwrite").parquet(rb_path)
-    base_reports = spark.read.parquet(rb_path)
-    report_floor = base_reports.groupBy("province").agg(F.max("report_id").alias("_max"))
-    supp_docs = keyed.where(F.col("batch") == "supplement").join(F.broadcast(report_floor), "province", "left").withColumn(
-        "id_offset", F.coalesce(F.col("_max") + 1, F.col("id_offset"))).drop("_max")
-    reports = base_reports.unionByName(_keyed_reports(supp_docs, buckets, ["batch"]))
-    rpath = inp.path("_keyed_reports")
-    reports.write.mode("overwrite").parquet(rpath)
-    reports = spark.read.parquet(rpath)
-    check_blocks(inp.regions, reports.groupBy(F.col("province").alias("code")).agg(F.max("report_id").alias("max_id")), "report")
+    keys = lambda df: df.drop("province").withColumnRenamed("code", "province").select(*KEYED)
+    base_docs = written(keys(number_companies(base, buckets)), inp.path("_keyed_base"))
+    keyed = written(base_docs.unionByName(keys(number_after(supplement, highest_ids(base_docs), buckets))), inp.path("_keyed_documents"))
+    check_ids(keyed, blocks)
+    reports = written(numbered_reports(keyed, ["batch"]), inp.path("_keyed_reports"))
 
     tables = _warehouse_tables(keyed, reports, carry=["batch"])
     out = inp.path("tables")
@@ -495,6 +519,11 @@ SELECT n.table_name, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS row_count
 FROM names n LEFT JOIN counts c USING (table_name) GROUP BY n.table_name
 """
 
+REGISTRY_IMPORT_BY_REGION_SQL = "WITH " + _KNOWN_BATCH_CTE + """,
+regional AS (SELECT *, province AS region FROM known)
+SELECT g AS province, table_name, n AS row_count FROM (
+""" + "\nUNION ALL\n".join(_table_count_sql(s, "regional", "region") for s in S.SHRED_SPEC) + "\n)\n"
+
 REGISTRY_IMPORT_WITH_SUPPLEMENT_SQL = "WITH " + _KNOWN_BATCH_CTE + ",\ncounts AS (\n" + "\nUNION ALL\n".join(
     _table_count_sql(s, "kept", "batch") for s in S.SHRED_SPEC) + """
 ),

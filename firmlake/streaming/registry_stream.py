@@ -16,17 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.operators import registry as R
 from firmlake.operators import shred as S
+from firmlake.operators.id_blocks import in_blocks, region_blocks
 from firmlake.operators.publish import path_exists
-from firmlake.plans.registry import ID_BUCKETS, _keyed_reports, _warehouse_tables, check_blocks, number_after, number_companies
+from firmlake.plans.registry import ID_BUCKETS, KEYED, _warehouse_tables, check_ids, number_after, numbered_reports
 
 
-def _max_ids(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
-    """Each region's highest id of earlier batches, read before this batch writes into the same table."""
-    if not path_exists(spark, path):
-        return None
-    done = spark.read.schema(f"{key} long, province int, stream_batch long").parquet(path).where(F.col("stream_batch") < batch_id)
-    highest = done.groupBy(F.col("province").alias("code")).agg(F.max(key).alias("max_id")).collect()  # a row per region
-    return spark.createDataFrame(highest, "code int, max_id long")
+def _highest_ids(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """Each region's highest company and report id in earlier batches: a row per region, read before this batch writes."""
+    found = []
+    for table, name in (("company", "max_id"), ("company_report_base", "max_report_id")):
+        path = f"{out_dir}/tables/{table}"
+        columns = "id long, province int, stream_batch long"
+        rows = spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)
+        found.append(rows.where(F.col("stream_batch") < batch_id).groupBy(F.col("province").alias("code")).agg(F.max("id").alias(name)))
+    highest = found[0].join(found[1], "code", "left")
+    return spark.createDataFrame(highest.collect(), "code int, max_id long, max_report_id long")
 
 
 def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: str, buckets: int = ID_BUCKETS) -> None:
@@ -41,19 +45,11 @@ def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: s
     bad.unionByName(unknown).withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{out_dir}/quarantine")
     stamped = R.stamp_regions(lines.where(F.col("doc").isNotNull()), regions)
-    company_floor = _max_ids(spark, f"{out_dir}/tables/company", batch_id, "id")
-    numbered = number_companies(stamped, buckets) if company_floor is None else number_after(stamped, company_floor, buckets)
-    keyed = numbered.select(
-        "company_id", "line_id", "batch", F.col("code").alias("province"), "id_offset", "doc").persist()
-    report_floor = _max_ids(spark, f"{out_dir}/tables/company_report_base", batch_id, "id")
-    if report_floor is not None:
-        keyed_r = keyed.join(F.broadcast(report_floor.withColumnRenamed("code", "province")), "province", "left").withColumn(
-            "id_offset", F.coalesce(F.col("max_id") + 1, F.col("id_offset"))).drop("max_id")
-    else:
-        keyed_r = keyed
-    reports = _keyed_reports(keyed_r, buckets).persist()
-    for rows, key, what in ((keyed, "company_id", "company"), (reports, "report_id", "report")):
-        check_blocks(regions, rows.groupBy(F.col("province").alias("code")).agg(F.max(key).alias("max_id")), what)
+    blocks = region_blocks(regions)
+    numbered = number_after(in_blocks(stamped, blocks), _highest_ids(spark, out_dir, batch_id), buckets)
+    keyed = numbered.drop("province").withColumnRenamed("code", "province").select(*KEYED).persist()
+    check_ids(keyed, blocks)
+    reports = numbered_reports(keyed).persist()
     for name, df in _warehouse_tables(keyed, reports).items():
         df.withColumn("stream_batch", F.lit(batch_id)).write.mode(writer["mode"]).option(
             "partitionOverwriteMode", writer["partitionOverwriteMode"]).partitionBy("stream_batch", "province").parquet(

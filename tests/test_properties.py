@@ -74,8 +74,8 @@ def test_link_and_ownership_plans_stay_jvm_side(spark, small_dir):
 def test_import_rerun_leaves_identical_tables(spark, small_dir, tmp_path):
     out = str(tmp_path / "warehouse")
     registry.registry_import(spark, small_dir, out).collect()
-    first = {t: sorted(map(tuple, spark.read.parquet(f"{out}/tables/{t}").collect()), key=repr)
+    first = {t: sorted(map(tuple, registry.imported_table(spark, out, t).collect()), key=repr)
              for t in ("company", "company_report_base", "company_stock_holder")}
     registry.registry_import(spark, small_dir, out).collect()
-    again = {t: sorted(map(tuple, spark.read.parquet(f"{out}/tables/{t}").collect()), key=repr) for t in first}
+    again = {t: sorted(map(tuple, registry.imported_table(spark, out, t).collect()), key=repr) for t in first}
     assert first == again and all(first.values())

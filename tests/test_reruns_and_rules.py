@@ -53,10 +53,10 @@ def test_salary_with_two_dashes_is_recognised(spark):
 
 
 def test_regional_import_keeps_other_regions(spark, small_dir, tmp_path):
-    from firmlake.plans.registry import registry_import
+    from firmlake.plans.registry import imported_table, registry_import
 
     out = str(tmp_path / "warehouse")
-    regions = lambda: {r.province for r in spark.read.parquet(f"{out}/tables/company").select("province").distinct().collect()}
+    regions = lambda: {r.province for r in imported_table(spark, out, "company").select("province").distinct().collect()}
     registry_import(spark, small_dir, out, regions=["guangdong"]).count()
     first = regions()
     registry_import(spark, small_dir, out, regions=["jiangsu"]).count()
@@ -73,21 +73,21 @@ def test_numbers_and_undeclared_fields_are_kept(spark):
 
 def test_patent_links_join_the_imported_companies(spark, small_dir, tmp_path):
     from firmlake.plans import patents
-    from firmlake.plans.registry import registry_import
+    from firmlake.plans.registry import imported_table, registry_import
 
     out = str(tmp_path / "warehouse")
     registry_import(spark, small_dir, out).count()
     patents.patent_links(spark, small_dir, out).count()
-    company, bridge = spark.read.parquet(f"{out}/tables/company"), spark.read.parquet(f"{out}/zhuanli_company")
+    company, bridge = imported_table(spark, out, "company"), spark.read.parquet(f"{out}/zhuanli_company")
     joined = bridge.join(company, bridge["company_md5"] == company["md5"])
     assert joined.count() > 0 and joined.where("company_id != line_id or zhuanli_quanren != name").isEmpty()
 
 
 def test_an_overfull_region_block_stops_the_import(spark):
-    from firmlake.plans.registry import RegionBlockOverflow, check_blocks
+    from firmlake.operators.id_blocks import RegionBlockOverflow, check_blocks, region_blocks
 
-    regions = spark.createDataFrame([("a", 1, 1), ("b", 2, 11)], "province string, code int, id_offset long")
+    blocks = region_blocks(spark.createDataFrame([("a", 1, 1), ("b", 2, 11)], "province string, code int, id_offset long"))
     highest = lambda n: spark.createDataFrame([(1, n)], "code int, max_id long")
-    check_blocks(regions, highest(10), "company")
+    check_blocks(blocks, highest(10), "company")
     with pytest.raises(RegionBlockOverflow):
-        check_blocks(regions, highest(11), "company")
+        check_blocks(blocks, highest(11), "company")
