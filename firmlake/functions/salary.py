@@ -135,15 +135,17 @@ def rule_index(source: Column, salary: Column) -> Column:
 
 
 def monthly_salary(source: Column, salary: Column) -> Column:
-    """Floored monthly pay as a double; -1 when unusable or the board is unknown."""
-    idx = rule_index(source, salary)
-    expr = None
+    """Floored monthly pay as a double; -1 when unusable or the board is unknown.
+
+    A board's rules are one chain of conditions, so the first that recognises the text gives the value.
+    """
+    pay = F.lit(None).cast("double")
     for board, rules in BOARD_RULES.items():
-        for i, r in enumerate(rules):
-            cond = (source == board) & (idx == i)
-            v = _value(salary, r)
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return F.coalesce(F.floor(expr).cast("double"), F.lit(-1.0))
+        found = F.when(_blank(salary), F.lit(None).cast("double"))
+        for r in rules:
+            found = found.when(_matches(salary, r), _value(salary, r))
+        pay = F.when(source == board, found).otherwise(pay)
+    return F.coalesce(F.floor(pay).cast("double"), F.lit(-1.0))
 
 
 def recognised(source: Column, salary: Column) -> Column:

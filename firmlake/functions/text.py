@@ -29,3 +29,9 @@ def split_tokens(c: Column, delimiter: str) -> Column:
     import re
 
     return F.split(c, re.escape(delimiter))
+
+
+def number_order(digits: Column) -> Column:
+    """A key that orders texts of ASCII digits as whole numbers, however long they are; null for other texts."""
+    number = F.regexp_replace(digits, "^0+", "")
+    return F.when(digits.rlike("^[0-9]+\\z"), F.struct(F.length(number).alias("length"), number.alias("number")))

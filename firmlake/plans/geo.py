@@ -27,6 +27,13 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.backlog(G.geocodable_companies(inp.parsed), inp.table("gazetteer"))
 
 
+def street_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places for companies without a gazetteer hit, from the addresses that share the longest beginning with theirs."""
+    inp = Inputs(spark, data_dir)
+    gazetteer = inp.table("gazetteer")
+    return G.street_geocodes(G.backlog(G.geocodable_companies(inp.parsed), gazetteer), gazetteer)
+
+
 def rekey_company_geodata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Geodata keyed by the stable registration-number key; insert-ignore into the keyed table.
 
@@ -44,7 +51,7 @@ def audit_patent_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     shorts = inp.table("code_tables").where((F.col("kind") == "province") & F.col("parent").isNotNull()).select(
         F.col("parent").alias("short"))
-    return G.audit_regions(inp.table("patents"), shorts)
+    return G.audit_regions(inp.table("patents"), shorts, inp.table("gazetteer").select("city"))
 
 
 # ---- reference SQL -------------------------------------------------------------------------
@@ -65,6 +72,17 @@ hits AS (
 
 GEOCODE_COMPANIES_SQL = _GEO + "SELECT id, address, latitude, longitude, city, district, text FROM hits WHERE rn = 1\n"
 GEOCODE_BACKLOG_SQL = _GEO + "SELECT id, address FROM comp WHERE id NOT IN (SELECT id FROM hits)\n"
+STREET_GEOCODES_SQL = _GEO + """,
+pairs AS (
+  SELECT c.id, c.address, g.city, g.latitude, g.longitude,
+         list_max([n FOR n IN range(1, length(c.address) + 1) IF left(c.address, n) = left(g.address, n) AND n <= length(g.address)]) AS n
+  FROM comp c JOIN gazetteer g ON g.city <> '' AND starts_with(g.address, g.city) AND starts_with(c.address, g.city)
+  WHERE c.id NOT IN (SELECT id FROM hits)
+),
+nearest AS (SELECT * FROM pairs QUALIFY n = max(n) OVER (PARTITION BY id))
+SELECT id, address, left(address, n) AS matched, arg_max(city, length(city)) AS city, count(*) AS neighbours,
+       avg(latitude) AS latitude, avg(longitude) AS longitude FROM nearest GROUP BY id, address, n
+"""
 REKEY_COMPANY_GEODATA_SQL = _GEO.replace("WITH " + PARSED_LINES_CTE, "WITH " + COMPANIES_CTE) + """,
 keys AS (SELECT min(company_id) AS company_id, md5(reg_no) AS company_md5 FROM companies
          WHERE reg_no IS NOT NULL AND trim(reg_no, ' ') <> '' GROUP BY reg_no)

@@ -78,14 +78,17 @@ def company_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     de-duplicated before the single join on name.
     """
     inp = Inputs(spark, data_dir, out_dir, "company_tags")
+    return replace_table(tags_of(inp), inp.path("company_tag"), inp.path("_staging", "company_tag"))
+
+
+def tags_of(inp: Inputs) -> DataFrame:
     lists = inp.table("name_lists").where(F.col("list_id").isin(list(TAG_NAMES))).select(
         F.col("name").alias("_name"), F.col("province").alias("_prov"), F.col("list_id").alias("tag_id")
     ).distinct()
     comps = inp.parsed.select(F.col("line_id").alias("company_id"), F.col("doc.bus.base.name").alias("_name"), "province")
     tagged = comps.join(lists, "_name").where(F.col("_prov").isNull() | (F.col("_prov") == F.col("province")))
-    tags = tagged.select("company_id", F.col("tag_id").cast("int")).distinct().withColumn(
+    return tagged.select("company_id", F.col("tag_id").cast("int")).distinct().withColumn(
         "tag_name", _tag_names()[F.col("tag_id")])
-    return replace_table(tags, inp.path("company_tag"), inp.path("_staging", "company_tag"))
 
 
 def employer_profile_rows(profiles: DataFrame, companies: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ All rows, names, salary texts and HTML below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from firmlake.functions.amounts import leading_amount
@@ -16,6 +16,7 @@ from firmlake.functions.salary import monthly_salary, recognised
 from firmlake.operators import consolidate as K
 from firmlake.operators import ownership as O
 from firmlake.operators import patents as P
+from firmlake.operators import registry
 from firmlake.operators.media import relocate_images
 from firmlake.operators.pages import visible_text
 from firmlake.operators.postings import posting_cities
@@ -99,14 +100,22 @@ def test_holder_and_owner_splitting(spark):
     assert [r.company_id for r in link_by_name(works, comps, "owner", ["id"], delimiter=";").collect()] == [1]
 
 
+def documents(spark, *reports_of_companies):
+    """Made-up companies 1, 2, ... with these annual reports, as parsed documents."""
+    lines = [(i, json.dumps({"bus": {"base": {"name": f"c{i}"}}, "ent": {"reports": reports}})) for i, reports in enumerate(reports_of_companies, 1)]
+    return registry.parse_lines(spark.createDataFrame(lines, "company_id long, line string"))
+
+
 def test_contact_cards_take_newest_year(spark):
-    reports = spark.createDataFrame([
-        (1, 0, "2016", "a", None, None), (1, 1, "2014", "b", "p", None), (1, 2, "2015", "c", "", "t" * 300),
-        (2, 0, "2016年", "z", None, None),
-    ], "company_id long, report_pos int, year string, email string, postcode string, telephone string")
-    sites = spark.createDataFrame([(1, 0, "2016", "u1"), (1, 0, "2016", "u2")], "company_id long, report_pos int, year string, url string")
-    got = [tuple(r) for r in K.contact_cards(reports, sites).collect()]
-    assert got == [(1, "a", "p", None, "u2")]
+    report = lambda year, urls=(), **base: {"year": year, "ent_base": base, "websites": [None, *[{"url": u} for u in urls]]}
+    docs = documents(
+        spark,
+        [report("2016", ["u1", "u2", "u" * 255], email="a"), None, report("2014", email="b", postcode="p"), report(" 2015 ", email="c", postcode="", telphone="t" * 300)],
+        [report("2016年", email="z")],
+        [report("20170000000000000000", email="late"), report("3", email="early", telphone="1"), report("03", telphone="2")],
+        None)
+    got = [tuple(r) for r in K.contact_cards(docs).collect()]
+    assert got == [(1, "a", "p", None, "u2"), (3, "late", None, "2", None)]
 
 
 def test_golden_records_longest_value(spark):
@@ -117,13 +126,22 @@ def test_golden_records_longest_value(spark):
 
 
 def test_shares_half_even_and_zero_total(spark):
-    latest = spark.createDataFrame([(1, 0), (2, 0)], "company_id long, report_pos int")
-    amounts = spark.createDataFrame([(1, 0, "p", 1.0), (1, 0, "q", 2.0), (2, 0, "r", 0.0), (2, 0, "s", 0.0)],
-                                    "company_id long, report_pos int, name string, amount double")
-    got = sorted((r.gudong_name, r.percent) for r in O.ownership_shares(latest, amounts).collect())
+    report = lambda year, *given: {"year": year, "investment": [{"name": n, "act_amount": a} for n, a in given]}
+    docs = documents(spark, [report("2015", ("old", "5")), report("2016", ("first of two", "5")), report("2016", ("p", "1万"), ("q", "2"), ("none", " ")), report(" 2017", ("padded", "1"))],
+                     [report("2016", ("r", "0"), ("s", "0"))], [report("2016")])
+    got = sorted((r.gudong_name, r.percent) for r in O.ownership_shares(docs).collect())
     assert got == [("p", 0.3333), ("q", 0.6667), ("r", None), ("s", None)]
 
 
+def test_effective_shares_follow_holdings_and_cycles(spark):
+    companies = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (9, "B")], "company_id long, name string")
+    shares = spark.createDataFrame([(1, "B", 0.25), (1, "B", 0.25), (1, "x", 0.5), (2, "C", 0.5), (2, "x", 0.5), (3, "A", 1.0), (9, "y", 1.0), (1, "", 0.1), (1, "z", None)],
+                                   "company_id long, gudong_name string, percent double")
+    got = {(r.company_id, r.holder_name): (r.share, r.paths) for r in O.effective_shares(shares, companies, lambda df: df).collect()}
+    assert got[1, "B"] == (0.5, 1) and got[1, "x"] == (0.75, 2) and got[1, "C"] == (0.25, 1) and got[1, "A"] == (0.25, 1)
+    assert got[3, "x"] == (0.75, 2) and (1, "y") not in got and (1, "z") not in got
+
+
 def test_two_people_give_two_edges_and_cycles_repeat(spark):
     comps = spark.createDataFrame([(1, "A"), (2, "B")], "company_id long, name string")
     holders = spark.createDataFrame([(1, "A", "张三"), (1, "A", "李四"), (1, "A", "B"), (2, "B", "A")],
@@ -163,3 +181,24 @@ def test_page_text(spark):
     html = '<html><head><style>p{x}</style><script>var t="</p>";</script></head><body><!-- c --><p>A &amp; B</p><div>C'
     got = spark.createDataFrame([(html,)], "h string").select(visible_text(F.col("h")).alias("t")).collect()[0].t
     assert got == "A & B C"
+
+
+def test_controllers_through_chains_and_cycles(spark):
+    chain = [(i, f"c{i + 1}", 6.0, 10.0) for i in range(20)] + [(20, "Ms X", 6.0, 10.0), (20, "c3", 4.0, 10.0)]
+    cycle = [(30, "c31", 1.0, 1.0), (31, "c32", 1.0, 1.0), (32, "c31", 1.0, 1.0), (33, "c34", 5.0, 10.0), (34, "c35", 9.0, 10.0), (36, "c36", 9.0, 10.0)]
+    shares = spark.createDataFrame(chain + cycle, "company_id long, gudong_name string, amount double, total double")
+    companies = spark.createDataFrame([(i, f"c{i}") for i in range(40)], "company_id long, name string")
+    got = {r[0]: tuple(r)[1:] for r in O.actual_controllers(shares, companies, lambda df: df.checkpoint()).collect()}
+    want = {i: ("Ms X", None, 21 - i, False) for i in range(21)} | {i: (None, None, None, True) for i in (30, 31, 32, 36)} | {34: ("c35", 35, 1, False)}
+    assert got == want
+
+
+def test_longest_beginnings_of_any_length(spark):
+    from firmlake.operators.geo import longest_beginnings
+
+    names = ["a", "ab", "abcd", "b" * 500, "中文"]
+    texts = ["a", "abc", "abcde", "b" * 501, "b" * 499, "中文字", "", None, "xab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = longest_beginnings(rows, "id", "text", spark.createDataFrame([(n, len(n)) for n in names], "beginning string, size int"))
+    want = {i: max((n for n in names if (t or "").startswith(n)), key=len, default=None) for i, t in enumerate(texts)}
+    assert {r.id: (r.beginning, r["size"]) for r in found.collect()} == {i: (n, len(n)) for i, n in want.items() if n}

@@ -53,9 +53,12 @@ def test_region_audit_matches_a_brute_force_reading(spark):
         (1, "浙江省杭州市西湖区1号", "杭州", "浙江"), (2, "黑龙江省哈尔滨市道里区2号", "哈尔滨", "黑龙"),
         (3, "北京市朝阳区3号", "北京", "北京"), (4, "某地5号", None, None),
         (5, "内蒙古自治区呼和浩特市6号", "呼和浩特", "内蒙古"),
+        (6, "浙江省市中市镇7号", "市中", "浙江"), (7, "浙江省杭州湾市8号", "杭州", "浙江"), (8, None, None, None),
     ], "id long, dizhi string, city string, province string")
-    got = {r.id: (r.new_province, r.new_city) for r in G.audit_regions(pats, shorts).collect()}
-    assert got == {2: ("黑龙江", "哈尔滨")}
+    # Made-up names: one begins with 市, one is another's beginning.
+    cities = spark.createDataFrame([("杭州市",), ("杭州",), ("市中市",), ("杭州湾市",), ("",)], "city string")
+    got = {r.id: (r.new_province, r.new_city) for r in G.audit_regions(pats, shorts, cities).collect()}
+    assert got == {2: ("黑龙江", "哈尔滨"), 7: ("浙江", "杭州湾")}
 
 
 def test_patent_import_round_trip(spark, small_dir):

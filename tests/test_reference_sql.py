@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from firmlake.plans import company_stats, extracts, geo, links, media, ownership, patents, postings, registry, vendors
+from firmlake.plans import company_stats, extracts, geo, links, media, ownership, patents, postings, profiles, registry, vendors
 from tests.oracle import assert_matches
 
 CASES = [
@@ -21,14 +21,14 @@ CASES = [
     (links, "company_tags"), (links, "employer_profile_links"), (links, "posting_company_backfill"),
     (ownership, "shareholder_edges"), (ownership, "reported_investments"), (ownership, "investment_graph"),
     (ownership, "investments_by_region"), (ownership, "contribution_amounts"), (ownership, "ownership_shares"),
-    (ownership, "ownership_chains"), (ownership, "corporate_groups"), (links, "link_coverage"),
+    (ownership, "ownership_chains"), (ownership, "effective_shares"), (ownership, "actual_controllers"), (ownership, "corporate_groups"), (links, "link_coverage"),
     (postings, "unmatched_board_salaries"),
     (company_stats, "related_counts"), (company_stats, "contact_cards"),
     (postings, "salary_normalization"), (postings, "unmatched_salary_formats"), (postings, "publish_date_cleaning"), (postings, "posting_cities"), (postings, "changed_postings"),
     (postings, "hiring_trend"),
     (vendors, "vendor_golden_records"), (vendors, "vendor_categories"),
-    (geo, "geocode_companies"), (geo, "geocode_backlog"), (geo, "rekey_company_geodata"),
-    (media, "relocate_patent_images"), (extracts, "regional_court_extract"),
+    (geo, "geocode_companies"), (geo, "geocode_backlog"), (geo, "street_geocodes"), (geo, "rekey_company_geodata"),
+    (media, "relocate_patent_images"), (extracts, "regional_court_extract"), (extracts, "regional_record_copy"),
 ]
 
 
@@ -45,3 +45,10 @@ ODD_CASES = CASES
 def test_odd_tables(spark, odd_dir, module, name):
     df = getattr(module, name)(spark, odd_dir)
     assert_matches(df, getattr(module, name.upper() + "_SQL"), odd_dir)
+
+
+def test_company_profiles(spark, odd_dir):
+    """All columns but the dense id, which may be any that no other company has."""
+    found = profiles.company_profiles(spark, odd_dir).persist()
+    assert found.select("company_id").distinct().count() == found.count()
+    assert_matches(found.drop("company_id"), profiles.COMPANY_PROFILES_SQL, odd_dir)
