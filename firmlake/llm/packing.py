@@ -29,6 +29,7 @@ LENGTH = 4096
 CLASSES = 128
 STEP = LENGTH // CLASSES
 END = 2
+ROWS = 1000  # documents tokenized at once
 BUCKETS = 64  # parts of a class that are ranked apart
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -94,7 +95,8 @@ def patterns_for(counts: np.ndarray) -> list[tuple[np.ndarray, int]]:
 
 def _tokenized(definition: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Some rows at a time, as a whole batch of long texts and all its ids would take much memory.
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, max(b.num_rows, 1), ROWS)):
             ids = [x.astype("<u2" if x.max(initial=0) < 1 << 16 else "<u4") for x in token_ids(batch["text"], definition, end)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array([x.itemsize for x in ids], pa.int32()), pa.array([x.tobytes() for x in ids], pa.binary())],

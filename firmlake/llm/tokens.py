@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from firmlake.llm.hashing import slices, words_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 KEPT_PIECES = 300_000
 KEPT_WORDS = 300_000
 _WORD_END = "</w>"
