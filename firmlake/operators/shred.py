@@ -61,7 +61,7 @@ SHRED_SPEC: tuple[TableSpec, ...] = (
     TableSpec("company_license", COMPANY, "ent.licenses", "list", {"no": "number"}),
     TableSpec("company_punish_ent", COMPANY, "ent.punishs", "list", {"type": "type_name"}),
     TableSpec("company_stock_change", COMPANY, "ent.stock_changes"),
-    TableSpec("company_report_base", REPORT, "ent_base", "base", {"telphone": "telephone"}),
+    TableSpec("company_report_base", REPORT, "ent_base", "base", {"telphone": "telephone", "type": "type_name"}),
     TableSpec("company_report_branch", REPORT, "branchs"),
     TableSpec("company_report_change", REPORT, "changes"),
     TableSpec("company_report_guarantee", REPORT, "guarantees"),

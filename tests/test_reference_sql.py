@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from firmlake.plans import company_stats, extracts, geo, links, media, ownership, patents, postings, profiles, registry, vendors
+from firmlake.plans import company_stats, coverage, extracts, geo, links, media, ownership, patents, postings, profiles, registry, vendors
 from tests.oracle import assert_matches
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (registry, "shred_report_base"), (registry, "shred_report_operation"), (registry, "shred_report_websites"),
     (registry, "shred_report_contributions"), (registry, "shred_report_investees"),
     (registry, "registry_import"), (registry, "registry_import_with_supplement"),
+    (coverage, "registry_column_coverage"),
     (links, "court_document_links"), (links, "litigation_by_cause"), (links, "litigation_by_year"),
     (links, "copyright_links"), (links, "missing_taxpayer_links"), (links, "company_short_names"),
     (links, "company_tags"), (links, "employer_profile_links"), (links, "posting_company_backfill"),
