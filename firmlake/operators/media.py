@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 IMAGE_ROOT = "images/patent/"
 PREFIX_LENGTHS = (3, 4, 5)
@@ -50,6 +51,12 @@ def relocate_images(pictures: DataFrame, routes: DataFrame) -> DataFrame:
     return out.select("shouquan_gonggaohao", image.alias("image"))
 
 
+def parse_exports(exports: DataFrame, headers=PATENT_HEADERS) -> DataFrame:
+    """Exports of one JSON object per ``line`` as columns; an unreadable line gives a row of nulls."""
+    layout = T.StructType([T.StructField(src, T.StringType()) for src, _ in headers])
+    return exports.select(F.from_json("line", layout).alias("_export")).select("_export.*")
+
+
 def import_patents(raw: DataFrame, headers=PATENT_HEADERS) -> DataFrame:
     """Rename the export's Chinese headers to warehouse names and drop other columns.
 

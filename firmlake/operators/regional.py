@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from firmlake.session import join_path
+from firmlake.sources.tables import names_in
 
 MANIFEST = "code int, load string, first_id long, last_id long"
 WRITERS = 8  # table writes submitted at once
@@ -45,9 +46,7 @@ class RegionalTables:
 
     def _names(self, *parts: str) -> list[str]:
         """Names of the folders in a folder; none if it doesn't exist."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(self.root, *parts))
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return names_in(self.spark, join_path(self.root, *parts))
 
     def _versions(self) -> list[int]:
         """Complete manifests, the newest last."""

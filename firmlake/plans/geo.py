@@ -48,7 +48,10 @@ def rekey_company_geodata(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def audit_patent_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents whose stored province or city differs from the one read off the address."""
-    inp = Inputs(spark, data_dir)
+    return region_differences(Inputs(spark, data_dir))
+
+
+def region_differences(inp: Inputs) -> DataFrame:
     shorts = inp.table("code_tables").where((F.col("kind") == "province") & F.col("parent").isNotNull()).select(
         F.col("parent").alias("short"))
     return G.audit_regions(inp.table("patents"), shorts, inp.table("gazetteer").select("city"))

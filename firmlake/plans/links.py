@@ -34,19 +34,28 @@ def court_document_links(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def litigation_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per company and cause of action (the cause rides along the split, no join back)."""
-    links = _court_links(Inputs(spark, data_dir), keep=("id", "caseReason"))
+    return cases_by_cause(_court_links(Inputs(spark, data_dir), keep=("id", "caseReason")))
+
+
+def cases_by_cause(links: DataFrame) -> DataFrame:
     return links.groupBy("company_id", "caseReason").agg(F.count(F.lit(1)).alias("number"))
 
 
 def litigation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per company and UTC calendar year of the document date; undated documents skipped."""
-    links = _court_links(Inputs(spark, data_dir), keep=("id", "date")).where(F.col("date").isNotNull())
-    return links.groupBy("company_id", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("number"))
+    return cases_by_year(_court_links(Inputs(spark, data_dir), keep=("id", "date")))
+
+
+def cases_by_year(links: DataFrame) -> DataFrame:
+    return links.where(F.col("date").isNotNull()).groupBy("company_id", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("number"))
 
 
 def copyright_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copyright-company links: owners split on ';' untrimmed."""
-    inp = Inputs(spark, data_dir)
+    return copyrights_of(Inputs(spark, data_dir))
+
+
+def copyrights_of(inp: Inputs) -> DataFrame:
     links = link_by_name(inp.table("copyrights"), inp.companies, "owner", ["id"], delimiter=";")
     return links.select("company_id", F.col("id").alias("zhuzuoquan_id"))
 
@@ -54,14 +63,20 @@ def copyright_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_taxpayer_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Notice-company links on the untrimmed taxpayer name; replaces the link table."""
     inp = Inputs(spark, data_dir, out_dir, "missing_taxpayer_links")
+    return replace_table(notices_of(inp), inp.path("shizong_company"), inp.path("_staging", "shizong_company"))
+
+
+def notices_of(inp: Inputs) -> DataFrame:
     links = link_by_name(inp.table("taxpayer_notices"), inp.companies, "taxpayer_name", ["id"])
-    links = links.select("company_id", F.col("id").alias("shizong_id"))
-    return replace_table(links, inp.path("shizong_company"), inp.path("_staging", "shizong_company"))
+    return links.select("company_id", F.col("id").alias("shizong_id"))
 
 
 def company_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (company, short name) pairs from the short-name list."""
-    inp = Inputs(spark, data_dir)
+    return short_names_of(Inputs(spark, data_dir))
+
+
+def short_names_of(inp: Inputs) -> DataFrame:
     aliases = inp.table("name_lists").where((F.col("list_id") == SHORT_NAME_LIST) & F.col("short_name").isNotNull())
     links = link_by_name(aliases, inp.companies, "name", ["short_name"])
     return links.select("company_id", "short_name").distinct()
@@ -116,17 +131,25 @@ def posting_company_backfill(spark: SparkSession, data_dir: str, out_dir: str |
     resolved posting; the pairs returned list every match.
     """
     inp = Inputs(spark, data_dir, out_dir, "posting_company_backfill")
-    postings = inp.table("postings")
-    pending = postings.where(F.col("company_id").isNull())
-    pairs = link_by_name(pending, inp.companies, "company_name", ["id"]).select("id", "company_id")
+    pairs = unresolved_matches(inp)
     staged = inp.path("_staging", "pairs")
     pairs.write.mode("overwrite").parquet(staged)
     pairs = spark.read.parquet(staged)
+    replace_table(resolved_postings(inp.table("postings"), pairs), inp.path("postings"), inp.path("_staging", "postings"))
+    return pairs
+
+
+def unresolved_matches(inp: Inputs) -> DataFrame:
+    """Every (posting id, company_id) match of a posting without a company."""
+    pending = inp.table("postings").where(F.col("company_id").isNull())
+    return link_by_name(pending, inp.companies, "company_name", ["id"]).select("id", "company_id")
+
+
+def resolved_postings(postings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The postings, those without a company with their lowest match."""
     chosen = pairs.groupBy("id").agg(F.min("company_id").alias("_resolved"))
-    updated = postings.join(chosen, "id", "left").withColumn(
+    return postings.join(chosen, "id", "left").withColumn(
         "company_id", F.coalesce(F.col("company_id"), F.col("_resolved"))).drop("_resolved").select(*postings.columns)
-    replace_table(updated, inp.path("postings"), inp.path("_staging", "postings"))
-    return pairs
 
 
 # Outside records whose company names are looked up: the name column, its delimiter and how a name is cleaned.

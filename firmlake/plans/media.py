@@ -15,20 +15,29 @@ from firmlake.plans.inputs import Inputs
 def relocate_patent_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite image paths into per-period directories; upsert the picture table by grant number."""
     inp = Inputs(spark, data_dir, out_dir, "relocate_patent_images")
-    pics = inp.table("patents").where(F.col("shouquan_gonggaohao").isNotNull() & F.col("pic").isNotNull())
-    routes = inp.table("code_tables").where(F.col("kind") == "image_route").select("code", "name")
-    rows = M.relocate_images(pics, routes)
+    rows = images_of(inp)
     staged = inp.path("_staging", "images")
     rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    one = first_per_key(rows, ["shouquan_gonggaohao"], [F.col("image").isNull(), F.col("image")], ["image"])
-    upsert(spark, one, inp.path("zhuanli_picture"), ["shouquan_gonggaohao"], inp.path("_staging", "picture"))
+    upsert(spark, pictures_of(rows), inp.path("zhuanli_picture"), ["shouquan_gonggaohao"], inp.path("_staging", "picture"))
     return rows
 
 
-def import_raw_patents(spark: SparkSession, raw: DataFrame, target: str, staging: str) -> DataFrame:
-    """Overwrite the patent table with a renamed raw export."""
-    return replace_table(M.import_patents(raw), target, staging)
+def images_of(inp: Inputs) -> DataFrame:
+    pics = inp.table("patents").where(F.col("shouquan_gonggaohao").isNotNull() & F.col("pic").isNotNull())
+    routes = inp.table("code_tables").where(F.col("kind") == "image_route").select("code", "name")
+    return M.relocate_images(pics, routes)
+
+
+def pictures_of(images: DataFrame) -> DataFrame:
+    """One image per grant number."""
+    return first_per_key(images, ["shouquan_gonggaohao"], [F.col("image").isNull(), F.col("image")], ["image"])
+
+
+def patent_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overwrite the patent table with the raw exports under their warehouse names."""
+    inp = Inputs(spark, data_dir, out_dir, "patent_import")
+    return replace_table(M.import_patents(M.parse_exports(inp.table("patent_exports"))), inp.path("zhuanli_xinxi"), inp.path("_staging", "patents"))
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

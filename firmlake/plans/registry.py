@@ -46,7 +46,7 @@ def parse_registry_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     ).withColumn("report_count", F.greatest(F.col("report_count"), F.lit(0)))
 
 
-def write_quarantine(lines: DataFrame, path: str, regions: DataFrame | None = None) -> None:
+def rejected_lines(lines: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Rejected lines with line_id and reason; with ``regions``, unknown slugs too."""
     bad = lines.where(F.col("doc").isNull()).select(
         "line_id", "province", "batch", R.rejection_reason(F.col("line")).alias("reason"), "line"
@@ -56,7 +56,11 @@ def write_quarantine(lines: DataFrame, path: str, regions: DataFrame | None = No
             F.broadcast(regions.select("province")), "province", "left_anti"
         ).select("line_id", "province", "batch", F.lit("unknown region").alias("reason"), "line")
         bad = bad.unionByName(unknown)
-    bad.write.mode("overwrite").parquet(path)
+    return bad
+
+
+def write_quarantine(lines: DataFrame, path: str, regions: DataFrame | None = None) -> None:
+    rejected_lines(lines, regions).write.mode("overwrite").parquet(path)
 
 
 def stamp_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +103,11 @@ def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stable_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One company per untrimmed reg_no (lowest id), keyed by md5 of the number."""
-    comp = Inputs(spark, data_dir).companies
-    cand = comp.where(F.col("reg_no").isNotNull() & (F.trim("reg_no") != ""))
+    return stable_keys(Inputs(spark, data_dir).companies)
+
+
+def stable_keys(companies: DataFrame) -> DataFrame:
+    cand = companies.where(F.col("reg_no").isNotNull() & (F.trim("reg_no") != ""))
     one = first_per_key(cand, ["reg_no"], [F.col("company_id")], ["company_id"])
     return one.select("company_id", "reg_no", F.md5(F.col("reg_no")).alias("company_md5"))
 

@@ -1,8 +1,14 @@
-"""Parquet tables of a data folder, one file or folder per table name."""
+"""Parquet tables of a data folder, and sets of tables that are published together."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmlake.session import join_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,32 +16,71 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dataset another job handed over as a Parquet snapshot."""
-    return spark.read.parquet(path)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+
+
+class Build:
+    """Tables written by one run, each of which later steps of the run read back."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.root = root
+        self.name = name
+
+    def path(self, *parts: str) -> str:
+        return join_path(self.root, f"build={self.name}", *parts)
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(self.path(table))
+        return self.read(table)
+
+    def write_json(self, table: str, df: DataFrame) -> None:
+        """Write rows as JSON lines, for people and tools that read text."""
+        df.write.json(self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+
+class PublishedTables:
+    """A set of tables that readers always see from one build.
 
+    A build writes into a folder of its own.  Its record, written last, makes it the
+    current one, so a failed build changes nothing and a new one leaves nothing of the
+    one before.  Folders of earlier builds stay until someone deletes them.
+    """
 
-def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Hand a dataset to later jobs as a Parquet snapshot."""
-    df.write.mode(mode).parquet(path)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
 
+    def start(self) -> Build:
+        return Build(self.spark, self.root, uuid4().hex)
 
-def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
-    """Write with Spark's save modes: append, overwrite, or ignore (skip when the table exists)."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    def publish(self, build: Build, counts: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
+        """Make a build the current one; returns its record.
 
+        ``counts`` holds table_name and row_count; ``inputs`` names the version of each input table.
+        """
+        versions = F.create_map(*[F.lit(x) for item in sorted(inputs.items()) for x in item])
+        number = max(self._numbers(), default=0) + 1
+        counts.coalesce(1).withColumns({"build": F.lit(build.name), "inputs": versions}).write.parquet(
+            join_path(self.root, "_published", str(number)))
+        return self.record()
 
-def stage_json(df: DataFrame, path: str) -> None:
-    """Overwrite a JSON-lines staging copy (e.g. keyed documents for inspection by other tools)."""
-    df.write.mode("overwrite").json(path)
+    def record(self) -> DataFrame:
+        """The current build's tables: table_name, row_count, build and inputs."""
+        complete = [n for n in self._numbers() if "_SUCCESS" in names_in(self.spark, join_path(self.root, "_published", str(n)))]
+        if not complete:
+            raise LookupError(f"nothing has been published in {self.root}")
+        return self.spark.read.parquet(join_path(self.root, "_published", str(max(complete))))
 
+    def current(self) -> Build:
+        return Build(self.spark, self.root, self.record().first()["build"])
 
-def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read JSON-lines files with a declared schema (no inference pass) or, without one, inferred."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    def _numbers(self) -> list[int]:
+        return [int(n) for n in names_in(self.spark, join_path(self.root, "_published")) if n.isdigit()]
