@@ -23,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 MARKS = "!?()[]{}=+_/\\@~^"
 WINDOW = 5  # words in a window that counts as a repetition
 TIGHTEST = 0.75  # share of a group's documents that its estimate rests on
+# The tightest three quarters of five normal statistics vary less than all of them, by this factor.
+TIGHTNESS = 1.412
 STEPS = 3  # concentration steps
 CUTOFF = 20.5  # squared distance of an outlier: one in a thousand at five normal statistics
 
@@ -111,12 +113,12 @@ def _inverted(sums: DataFrame) -> DataFrame:
     }).drop("swept")
 
 
-def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean and covariance of each group's vectors; every variance has its floor added."""
+def _estimate(rows: DataFrame, keys: list[str], scale: float = 1.0) -> DataFrame:
+    """Mean and covariance, times `scale`, of each group's vectors; every variance has its floor added."""
     column = [F.col(f"vector.{n}") for n in NAMES]
     return _inverted(rows.groupBy(*keys).agg(
         F.array(*[F.avg(c) for c in column]).alias("centre"),
-        F.array(*[F.covar_pop(column[i], column[j]) + (FLOORS[NAMES[i]] ** 2 if i == j else 0.0) for i, j in PAIRS]).alias("spread"),
+        F.array(*[scale * F.covar_pop(column[i], column[j]) + (FLOORS[NAMES[i]] ** 2 if i == j else 0.0) for i, j in PAIRS]).alias("spread"),
     ))
 
 
@@ -138,7 +140,7 @@ def fit_groups(rated: DataFrame) -> DataFrame:
         near = rated.join(found, "group").select("group", "start", "vector", _distance().alias("distance"))
         limits = near.groupBy("group", "start").agg(F.percentile_approx("distance", F.lit(TIGHTEST), F.lit(1000)).alias("most"))
         tight = near.join(limits, ["group", "start"]).where(F.col("distance") <= F.col("most"))
-        found = saved(_estimate(tight, ["group", "start"]), "quality")
+        found = saved(_estimate(tight, ["group", "start"], TIGHTNESS), "quality")
     return saved(found.groupBy("group").agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best")).select("group", "best.*"), "quality")
 
 

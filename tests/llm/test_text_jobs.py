@@ -191,6 +191,16 @@ def test_quality_counts(docs, texts):
     assert sorted(want) == sorted(map(tuple, found.collect()))
 
 
+def test_quality_keeps_ordinary_rows(spark):
+    """Of normal statistics without outliers, about one row in a thousand is far enough out."""
+    rng = np.random.default_rng(5)
+    mixed = rng.standard_normal((40_000, 5)) @ rng.standard_normal((5, 5)) * 20
+    rows = spark.createDataFrame([("g", False, tuple(v)) for v in mixed.tolist()], "group string, base_failed boolean, vector struct<" + ", ".join(
+        f"{n}: double" for n in quality.NAMES) + ">")
+    rejected = quality.judged(rows, quality.fit_groups(rows)).where("not kept").count()
+    assert 20 <= rejected <= 70
+
+
 def test_quality_rejects_outliers(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("abcdeinorst", k=rng.randint(2, 8)))
