@@ -5,7 +5,7 @@ folder of its own, `load=<id>/bucket=<n>`.  A manifest then names the load that
 writing a new one is the only step that readers notice, so a stopped change leaves the table as it was,
 and nothing is written twice.
 
-One writer at a time; readers may read meanwhile.  Folders of earlier loads stay until someone
+No column may be called bucket or load.  One writer at a time; readers may read meanwhile.  Folders of earlier loads stay until someone
 deletes them; `unused_loads` lists them.
 """
 

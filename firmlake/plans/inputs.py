@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators import registry
+from firmlake.operators.link import one_company_per_name
 from firmlake.operators.publish import path_exists
 from firmlake.session import configure, join_path, run_dir
 from firmlake.sources.tables import read_table
@@ -96,10 +97,25 @@ class Inputs:
         """The company dimension (no sole traders; names not unique)."""
         return registry.company_dimension(self.parsed)
 
+    @cached_property
+    def company_names(self) -> DataFrame:
+        """The lowest company_id of each name, written once.
+
+        Read back, it is a plain side of a join: Spark can then split the rows of a frequent name, which it can't
+        where the join continues the grouping by name.
+        """
+        names = one_company_per_name(self.companies)
+        if not self._materialize:
+            return names
+        path = self.path("_company_names", self.version("registry_lines"))
+        if not path_exists(self.spark, join_path(path, "_SUCCESS")):
+            names.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def materialize_registry(self) -> "Inputs":
         """Make sure the parsed registry is materialised (it is by default)."""
         if not self._materialize:
             self._materialize = True
-            for k in ("lines", "parsed", "stamped", "known", "companies"):
+            for k in ("lines", "parsed", "stamped", "known", "companies", "company_names"):
                 self.__dict__.pop(k, None)
         return self

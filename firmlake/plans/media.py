@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators import media as M
+from firmlake.operators.keyed_table import KeyedTable
 from firmlake.operators.keys import first_per_key
 from firmlake.operators.pages import visible_text
-from firmlake.operators.publish import replace_table, upsert
+from firmlake.operators.publish import replace_table
 from firmlake.plans.inputs import Inputs
 
 
@@ -19,7 +20,7 @@ def relocate_patent_images(spark: SparkSession, data_dir: str, out_dir: str | No
     staged = inp.path("_staging", "images")
     rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    upsert(spark, pictures_of(rows), inp.path("zhuanli_picture"), ["shouquan_gonggaohao"], inp.path("_staging", "picture"))
+    KeyedTable(spark, inp.path("zhuanli_picture"), ["shouquan_gonggaohao"]).upsert(pictures_of(rows))
     return rows
 
 

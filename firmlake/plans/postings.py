@@ -13,8 +13,8 @@ from firmlake.functions.salary import BOARD_RULES, matching_rule, monthly_salary
 from firmlake.functions.text import trim_control
 from firmlake.operators import classify as C
 from firmlake.operators import postings as P
-from firmlake.operators.link import one_company_per_name
-from firmlake.operators.publish import insert_ignore, path_exists, replace_table, upsert
+from firmlake.operators.keyed_table import KeyedTable
+from firmlake.operators.publish import insert_ignore, path_exists, replace_table
 from firmlake.plans.inputs import Inputs
 from firmlake.plans.links import employer_profile_rows
 from firmlake.plans.reference_sql import COMPANIES_CTE
@@ -85,6 +85,16 @@ def labelled_postings(postings: DataFrame) -> DataFrame:
         "id", "title", "fenlei_num", F.col("fenlei_num").alias("label"))
 
 
+def training_postings(inp: Inputs) -> DataFrame:
+    """Labelled postings of classes that have a name.
+
+    A class without one would only drop the postings predicted to be in it, so it isn't learned.
+    Whether a posting is kept then never depends on its prediction.
+    """
+    named = F.broadcast(class_names(inp).select(F.col("code").alias("label")))
+    return labelled_postings(inp.table("postings")).join(named, "label", "left_semi")
+
+
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and TF-IDF vectors of every distinct posting title, IDF fitted over all of them."""
     posts = P.distinct_postings(Inputs(spark, data_dir).table("postings")).select("id", "title")
@@ -95,9 +105,8 @@ def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_title_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on labelled ids not divisible by 5, report predictions for the held-out rest; saves the model."""
     inp = Inputs(spark, data_dir, out_dir, "train_title_classifier")
-    labelled = labelled_postings(inp.table("postings"))
-    train = labelled.where(F.col("id") % 5 != 0)
-    held = labelled.where(F.col("id") % 5 == 0)
+    train = training_postings(inp).where(F.col("id") % 5 != 0)
+    held = labelled_postings(inp.table("postings")).where(F.col("id") % 5 == 0)
     model = C.fit_classifier(train)
     model.write().overwrite().save(inp.path("title_model"))
     return C.predict(model, held).select("id", F.col("fenlei_num").cast("int"), "predicted")
@@ -106,12 +115,12 @@ def train_title_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
 def title_model(inp: Inputs, path: str | None = None) -> PipelineModel:
     """The saved title classifier at ``path``, else one trained on all labelled postings and saved.
 
-    Without ``path`` a model is used again only for the same postings.
+    Without ``path`` a model is used again only for the same postings and class names.
     """
-    path = path or inp.path("title_models", inp.version("postings"))
+    path = path or inp.path("title_models", inp.version("postings") + inp.version("code_tables"))
     if path_exists(inp.spark, path):
         return PipelineModel.load(path)
-    model = C.fit_classifier(labelled_postings(inp.table("postings")))
+    model = C.fit_classifier(training_postings(inp))
     model.write().overwrite().save(path)
     return model
 
@@ -131,7 +140,17 @@ def refresh_rows(inp: Inputs, postings: DataFrame, model: PipelineModel, dedupe:
     """Refreshed posting rows for the given raw postings, with the raw columns ``keep`` (streams pass
     ``dedupe=False`` and drop duplicates within their watermark instead)."""
     scored = C.predict(model, P.distinct_postings(postings) if dedupe else postings)
-    return P.refreshed_rows(scored, one_company_per_name(inp.companies), class_names(inp), keep)
+    return P.refreshed_rows(scored, inp.company_names, class_names(inp), keep)
+
+
+def employers_of(inp: Inputs, postings: DataFrame) -> DataFrame:
+    """The postings that a refresh keeps, with their company: enough to count them without scoring titles."""
+    return P.with_employer(P.distinct_postings(postings), inp.company_names)
+
+
+def posting_table(inp: Inputs) -> KeyedTable:
+    """The refreshed postings under the output folder, by posting id."""
+    return KeyedTable(inp.spark, inp.path("zhaopin"), ["source_id"])
 
 
 def refresh_postings(
@@ -151,7 +170,7 @@ def refresh_postings(
     table when postings are refreshed.
     """
     inp = Inputs(spark, data_dir, out_dir, "refresh_postings")
-    posting_target, profile_target = inp.path("zhaopin"), inp.path("company_profile")
+    profile_target = inp.path("company_profile")
     profiles = employer_profile_rows(inp.table("employer_profiles"), inp.companies)
     result = None
     if "profiles" in parts:
@@ -164,11 +183,10 @@ def refresh_postings(
         raw = inp.table("postings")
         if mode == "full":
             unmatched_of(raw).write.mode("overwrite").parquet(inp.path("unmatched_salary_formats"))
-            result = replace_table(refresh_rows(inp, raw, model), posting_target, inp.path("_staging", "postings"))
+            result = posting_table(inp).replace(refresh_rows(inp, raw, model))
         else:
             changed = changed_of(raw, inp.table("posting_changes"))
-            rows = refresh_rows(inp, changed, model)
-            result = upsert(spark, rows, posting_target, ["source_id"], inp.path("_staging", "postings"))
+            result = posting_table(inp).upsert(refresh_rows(inp, changed, model))
     return result
 
 
@@ -180,7 +198,7 @@ def refresh_postings_full(spark: SparkSession, data_dir: str, out_dir: str | Non
 def hiring_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly postings per company over the refreshed postings; replaces the trend table."""
     inp = Inputs(spark, data_dir, out_dir, "hiring_trend")
-    rows = refresh_rows(inp, inp.table("postings"), title_model(inp))
+    rows = employers_of(inp, inp.table("postings")).withColumn("publish_at", leading_date(F.col("time")))
     return replace_table(P.hiring_trend(rows), inp.path("zhaopin_qushi"), inp.path("_staging", "trend"))
 
 
@@ -221,23 +239,6 @@ FROM d WHERE pub IS NOT NULL GROUP BY ALL
 """
 
 
-def posting_rows_for_counting(inp: Inputs) -> DataFrame:
-    """The refreshed posting rows' company ids, without scoring when scoring cannot drop a row.
-
-    The classifier only predicts classes it was trained on; when every such
-    class has a name, no refreshed row is dropped for an unnamed class, so the
-    row set is just the linked distinct postings.  Otherwise the postings are
-    scored as in the full refresh.
-    """
-    raw = inp.table("postings")
-    labels = labelled_postings(raw).select(F.col("label").cast("int").alias("code")).distinct()
-    if labels.join(class_names(inp), "code", "left_anti").isEmpty():
-        linked = P.distinct_postings(raw).drop("company_id").join(
-            one_company_per_name(inp.companies).select(F.col("name").alias("company_name"), "company_id"), "company_name")
-        return linked.select("company_id")
-    return refresh_rows(inp, raw, title_model(inp)).select("company_id")
-
-
 def _sql_text(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.operators.publish import upsert
+from firmlake.operators.keyed_table import KeyedTable
 
 # How far behind the newest crawl a posting may arrive.
 LATENESS = "400 days"
@@ -28,18 +28,21 @@ def trend_updates(rows: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("number"))
 
 
-def start_trend_stream(rows: DataFrame, target: str, staging_root: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each micro-batch's updated counts into the trend table (replays set the same values)."""
+def start_trend_stream(rows: DataFrame, target: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Upsert each micro-batch's updated counts into the trend table, keyed by company_id, year and month.
+
+    Replays set the same values.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, target, ["company_id", "year", "month"], f"{staging_root}/{batch_id}")
+        target.upsert(batch)
 
     return trend_updates(rows).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         merge).trigger(availableNow=True).start()
 
 
-def start_upsert_stream(changes: DataFrame, refresh: Callable[[DataFrame], DataFrame], target: str,
-                        staging_root: str, checkpoint: str) -> StreamingQuery:
-    """Per micro-batch of change-log entries, refresh the named postings and upsert them by source_id.
+def start_upsert_stream(changes: DataFrame, refresh: Callable[[DataFrame], DataFrame], target: KeyedTable,
+                        checkpoint: str) -> StreamingQuery:
+    """Per micro-batch of change-log entries, refresh the named postings and upsert them into ``target``, keyed by source_id.
 
     ``refresh`` maps a DataFrame of posting ids to refreshed posting rows.
     Repeated entries and unknown ids change nothing further, so a replayed
@@ -47,8 +50,7 @@ def start_upsert_stream(changes: DataFrame, refresh: Callable[[DataFrame], DataF
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select(F.col("posting_id").alias("id")).distinct()
-        rows = refresh(ids)
-        upsert(batch.sparkSession, rows, target, ["source_id"], f"{staging_root}/{batch_id}")
+        target.upsert(refresh(ids))
 
     return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(
         availableNow=True).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from firmlake.operators.keyed_table import KeyedTable
 from firmlake.streaming.postings_stream import start_trend_stream
 from firmlake.streaming.registry_stream import import_batch, table_frames
 
@@ -24,13 +25,14 @@ COUNTS = [(1, 2017, 1, 2), (1, 2018, 1, 1), (1, 2099, 1, 1), (2, 2017, 2, 1)]
 
 
 def test_trend_counts_late_rows_and_goes_on_after_a_stop(spark, tmp_path):
-    src, target = str(tmp_path / "arriving"), str(tmp_path / "trend")
+    src = str(tmp_path / "arriving")
+    target = KeyedTable(spark, str(tmp_path / "trend"), ["company_id", "year", "month"], buckets=4)
     for rows in BATCHES:
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
         # Each turn starts the stream anew from its checkpoint.
-        start_trend_stream(stream, target, str(tmp_path / "staging"), str(tmp_path / "ckpt")).awaitTermination()
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == COUNTS
+        start_trend_stream(stream, target, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(tuple(r) for r in target.read().collect()) == COUNTS
 
 
 def test_registry_stream_numbers_reports_after_a_batch_without_any(spark, tmp_path):
