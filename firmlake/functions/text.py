@@ -35,3 +35,14 @@ def number_order(digits: Column) -> Column:
     """A key that orders texts of ASCII digits as whole numbers, however long they are; null for other texts."""
     number = F.regexp_replace(digits, "^0+", "")
     return F.when(digits.rlike("^[0-9]+\\z"), F.struct(F.length(number).alias("length"), number.alias("number")))
+
+
+# U+FF01 to U+FF5E are the wide forms of the ASCII characters from ! to ~.
+_WIDE = "".join(map(chr, range(0xFF01, 0xFF5F)))
+_NARROW = "".join(map(chr, range(0x21, 0x7F)))
+
+
+def plain_name(c: Column) -> Column:
+    """A name without white space, letter width and ASCII case, for telling names that differ only in these."""
+    upper = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    return F.translate(F.regexp_replace(c, r"\p{IsWhite_Space}+", ""), _WIDE + upper, _NARROW.lower() + upper.lower())

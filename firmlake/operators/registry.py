@@ -198,6 +198,11 @@ def stamp_regions(parsed: DataFrame, regions: DataFrame, province_col: str = "pr
     ).drop("_slug", "_code", "_offset")
 
 
+def without_sole_traders(parsed: DataFrame) -> DataFrame:
+    kind = F.col("doc.bus.base.type")
+    return parsed.where(F.col("doc").isNotNull()).where(kind.isNull() | ~kind.contains("个体"))
+
+
 def company_dimension(parsed: DataFrame) -> DataFrame:
     """Every parsed company that is not a sole trader, keyed by line_id.
 
@@ -205,9 +210,7 @@ def company_dimension(parsed: DataFrame) -> DataFrame:
     fan out to all of them.
     """
     base = F.col("doc.bus.base")
-    return parsed.where(F.col("doc").isNotNull()).where(
-        base["type"].isNull() | ~base["type"].contains("个体")
-    ).select(
+    return without_sole_traders(parsed).select(
         F.col("line_id").alias("company_id"),
         base["name"].alias("name"),
         base["reg_no"].alias("reg_no"),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import trim_control
+from firmlake.functions.text import plain_name, trim_control
 from firmlake.operators.keys import first_per_key
 from firmlake.operators.link import link_by_name, name_tokens, unmasked_companies
 from firmlake.operators.publish import replace_table
@@ -18,6 +18,8 @@ from firmlake.plans.reference_sql import COMPANIES_CTE, PARSED_LINES_CTE
 # equity market (new fourth board), grade-A taxpayer, main-board listed.
 TAG_NAMES = {1: "高新技术企业", 2: "新三板企业", 3: "新四板企业", 4: "A级纳税人", 5: "主板企业"}
 SHORT_NAME_LIST = 0
+# Separates names in some records beside the separator of their source.
+WIDE_SEPARATOR = "；"
 
 
 def _court_links(inp: Inputs, keep=("id",)) -> DataFrame:
@@ -163,12 +165,11 @@ NAME_SOURCES = {
 }
 
 
-def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source: names looked up, how many find a company and how many find several, and all companies found.
+def looked_up_names(inp: Inputs) -> DataFrame:
+    """Per source and name: how often it is mentioned (n), and how many companies bear it (found).
 
     Names are counted before they meet the companies, so a frequent name is one row in the join.
     """
-    inp = Inputs(spark, data_dir)
     per_name = inp.companies.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("found"))
     admitted = unmasked_companies(per_name).select("name", F.lit(True).alias("admitted"))
     per_name = per_name.join(admitted, "name", "left")
@@ -177,7 +178,13 @@ def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("source", F.lit(source)) for source, (column, delimiter, clean) in NAME_SOURCES.items()
     ]
     found = F.when((F.col("source") != "court_docs") | F.col("admitted"), F.col("found")).otherwise(0)
-    counted = reduce(DataFrame.unionByName, names).join(per_name, "name", "left").withColumn("found", F.coalesce(found, F.lit(0)))
+    return reduce(DataFrame.unionByName, names).join(per_name, "name", "left").select(
+        "source", "name", "n", F.coalesce(found, F.lit(0)).alias("found"))
+
+
+def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: names looked up, how many find a company and how many find several, and all companies found."""
+    counted = looked_up_names(Inputs(spark, data_dir))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
     sources = spark.createDataFrame([(source,) for source in NAME_SOURCES], "source string")
     return sources.join(counted, "source", "left").groupBy("source").agg(
@@ -185,6 +192,20 @@ def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(F.col("found") > 1, F.col("n"))).alias("ambiguous"), total(F.col("n") * F.col("found")).alias("links"))
 
 
+def name_link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that exact names miss because of white space, letter width, case or a full-width separator.
+
+    Per source, name and company: how often the name stands in mentions that find no company.
+    """
+    inp = Inputs(spark, data_dir)
+    lost = looked_up_names(inp).where(F.col("found") == 0)
+    names = lost.select("source", "n", F.explode(F.split("name", WIDE_SEPARATOR)).alias("name")).groupBy("source", "name").agg(
+        F.sum("n").alias("mentions")).withColumn("plain", plain_name(F.col("name")))
+    companies = inp.companies.select("company_id", plain_name(F.col("name")).alias("plain"))
+    usable = (F.col("plain") != "") & ~F.col("plain").contains("*")
+    return names.where(usable).join(companies.where(usable), "plain").select("source", "name", "company_id", "mentions")
+
+
 # ---- reference SQL -------------------------------------------------------------------------
 
 _COURT = "WITH " + COMPANIES_CTE + """,
@@ -233,7 +254,7 @@ POSTING_COMPANY_BACKFILL_SQL = "WITH " + COMPANIES_CTE + """
 SELECT p.id, c.company_id FROM postings p JOIN companies c ON c.name = p.company_name WHERE p.company_id IS NULL
 """
 
-LINK_COVERAGE_SQL = "WITH " + COMPANIES_CTE + """,
+_MENTIONS = "WITH " + COMPANIES_CTE + """,
 mentions AS (
   SELECT 'patents' AS source, regexp_replace(t, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name
   FROM (SELECT unnest(string_split(zhuanli_quanren, ';')) AS t FROM patents)
@@ -242,7 +263,9 @@ mentions AS (
   UNION ALL SELECT 'taxpayer_notices', taxpayer_name FROM taxpayer_notices
   UNION ALL SELECT 'postings', company_name FROM postings
   UNION ALL SELECT 'employer_profiles', company_name FROM employer_profiles
-),
+)"""
+
+LINK_COVERAGE_SQL = _MENTIONS + """,
 found AS (
   SELECT m.source, (SELECT count(*) FROM companies c WHERE c.name = m.name AND (m.source <> 'court_docs'
     OR (trim(c.name, ' ') <> '' AND NOT contains(c.name, '*') AND NOT contains(c.name, '＊＊')))) AS n
@@ -253,3 +276,21 @@ SELECT s.source, count(f.n) AS mentions, count(*) FILTER (f.n > 0) AS matched, c
        CAST(coalesce(sum(f.n), 0) AS BIGINT) AS links
 FROM sources s LEFT JOIN found f USING (source) GROUP BY s.source
 """
+
+# Reference SQL: the same changes made by ASCII case folding, character numbers and a list of white space.
+_PLAIN = """list_aggregate(list_transform(regexp_split_to_array(regexp_replace({name},
+  '[\\x{{9}}-\\x{{d}}\\x{{20}}\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]', '', 'g'), ''),
+  lambda c: CASE WHEN unicode(c) BETWEEN 65281 AND 65374 THEN chr(unicode(c) - 65248) ELSE c END), 'string_agg', '')"""
+_FOLDED = "translate(" + _PLAIN + ", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+NAME_LINK_REPAIRS_SQL = _MENTIONS + """,
+lost AS (
+  SELECT source, unnest(string_split(name, '；')) AS name FROM mentions m WHERE name <> '' AND NOT EXISTS (
+    FROM companies c WHERE c.name = m.name AND (m.source <> 'court_docs'
+      OR (trim(c.name, ' ') <> '' AND NOT contains(c.name, '*') AND NOT contains(c.name, '＊＊'))))
+),
+names AS (SELECT source, name, count(*) AS mentions, """ + _FOLDED.format(name="name") + """ AS plain FROM lost GROUP BY source, name)
+SELECT n.source, n.name, c.company_id, n.mentions
+FROM names n JOIN (SELECT company_id, """ + _FOLDED.format(name="name") + """ AS plain FROM companies) c USING (plain)
+WHERE plain <> '' AND NOT contains(plain, '*')
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import trim_control
 from firmlake.operators import patents as P
+from firmlake.operators.link import link_by_name
 from firmlake.operators.publish import replace_table
 from firmlake.plans.inputs import Inputs
 from firmlake.plans.reference_sql import COMPANIES_CTE
@@ -53,6 +55,14 @@ def patent_portfolio(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return replace_table(spark.read.parquet(staged_portfolio), inp.path("company_zhuanli"), inp.path("_staging", "portfolio2"))
 
 
+def company_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents filed and granted per company and technical field, from the raw exports."""
+    inp = Inputs(spark, data_dir)
+    facts = ["export_id", "field", "granted", "filing_date"]
+    linked = link_by_name(P.export_facts(inp.table("patent_exports")), inp.companies, "owners", facts, delimiter=";", clean=trim_control)
+    return P.technologies(linked.distinct())
+
+
 def portfolio_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio computed without writing (for inspection and plans)."""
     return P.portfolio(_bridge(Inputs(spark, data_dir)))
@@ -115,3 +125,27 @@ SELECT id, clean AS shenqingri_clean,
             THEN CAST(try_strptime(clean, '%Y-%m-%d') AS DATE) END AS filing_date
 FROM pat
 """
+
+# Reference SQL: exports per company and technical field.
+COMPANY_TECHNOLOGIES_SQL = """
+WITH """ + COMPANIES_CTE + """,
+objects AS (SELECT export_id, line FROM patent_exports WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+facts AS (
+  SELECT export_id, CASE WHEN trim(line ->> '专利权人', ' ') <> '' THEN line ->> '专利权人' ELSE line ->> '申请人' END AS owners,
+         CASE WHEN length(trim(line ->> '分类号', ' ')) >= 4 THEN left(trim(line ->> '分类号', ' '), 4) END AS field,
+         coalesce(trim(line ->> '授权公告号', ' ') <> '', false) AS granted, replace(trim(line ->> '申请日', ' '), '.', '-') AS day
+  FROM objects
+),
+owned AS (
+  SELECT DISTINCT c.company_id, f.* EXCLUDE (owners, tok)
+  FROM (SELECT *, regexp_replace(unnest(string_split(owners, ';')), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS tok FROM facts) f
+  JOIN companies c ON c.name = f.tok WHERE f.tok <> ''
+),
+dated AS (
+  SELECT *, CASE WHEN length(day) BETWEEN 8 AND 10 AND regexp_full_match(day, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                 THEN CAST(try_strptime(day, '%Y-%m-%d') AS DATE) END AS filed FROM owned
+)
+SELECT company_id, field, count(*) AS patents, count(*) FILTER (granted) AS granted, min(filed) AS first_filed, max(filed) AS last_filed,
+       count(*) / (SELECT count(*) FROM dated a WHERE a.company_id = d.company_id) AS share
+FROM dated d GROUP BY company_id, field
+"""

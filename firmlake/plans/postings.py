@@ -64,6 +64,21 @@ def posting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.posting_cities(inp.table("postings"), capitals).select("id", "city", "location", "city_name")
 
 
+def pay_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of monthly pay per work city and line of business, over all postings that name both pay and city.
+
+    Equal salaries are counted before they meet, so a large city costs one row per distinct salary.
+    """
+    inp = Inputs(spark, data_dir)
+    capitals = inp.table("code_tables").where(F.col("kind") == "capital").select("code", "name")
+    posts = P.posting_cities(P.distinct_postings(inp.table("postings").select("id", "city", "location", "hangye", "source", "salary")), capitals)
+    paid = posts.select(trim_control(F.col("city_name")).alias("city_name"), "hangye", monthly_salary(F.col("source"), F.col("salary")).alias("pay"))
+    counted = paid.where((F.col("pay") > 0) & F.col("city_name").isNotNull()).groupBy("city_name", "hangye", "pay").agg(F.count(F.lit(1)).alias("n"))
+    levels = counted.groupBy("city_name", "hangye").agg(
+        F.sum("n").alias("postings"), F.percentile("pay", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
+    return levels.select("city_name", "hangye", "postings", *[F.col("q")[i].alias(name) for i, name in enumerate(["low", "median", "high"])])
+
+
 def changed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting rows whose id appears in the change log (a semi join: log repeats add nothing)."""
     inp = Inputs(spark, data_dir)
@@ -290,6 +305,16 @@ SALARY_NORMALIZATION_SQL = f"""
 SELECT id, source, salary, coalesce(CAST(floor({_sql_rules(True)}) AS DOUBLE), -1.0) AS salary_num FROM postings
 """
 
+# Reference SQL: quartiles over all single salaries of a city and line of business.
+PAY_LEVELS_SQL = f"""
+WITH posts AS (SELECT DISTINCT ON (id) * FROM postings),
+pay AS ({SALARY_NORMALIZATION_SQL.replace("FROM postings", "FROM posts")}),
+place AS ({POSTING_CITIES_SQL.replace("FROM postings", "FROM posts")})
+SELECT regexp_replace(city_name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS city_name, hangye, count(*) AS postings,
+       quantile_cont(salary_num, 0.25) AS low, quantile_cont(salary_num, 0.5) AS median, quantile_cont(salary_num, 0.75) AS high
+FROM posts JOIN pay USING (id) JOIN place USING (id) WHERE salary_num > 0 AND city_name IS NOT NULL GROUP BY 1, 2
+"""
+
 UNMATCHED_SALARY_FORMATS_SQL = f"""
 SELECT source, salary, count(*) AS n FROM postings
 WHERE source IN ('51job', '智联招聘') AND salary IS NOT NULL AND ({_sql_rules(False)}) IS NULL

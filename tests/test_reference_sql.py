@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from firmlake.plans import company_stats, coverage, extracts, geo, links, media, ownership, patents, postings, profiles, registry, vendors
+from firmlake.plans import company_stats, coverage, extracts, geo, links, media, ownership, patents, postings, profiles, registry, releases, timeline, vendors
 from tests.oracle import assert_matches
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     (postings, "hiring_trend"),
     (vendors, "vendor_golden_records"), (vendors, "vendor_categories"),
     (geo, "geocode_companies"), (geo, "geocode_backlog"), (geo, "street_geocodes"), (geo, "rekey_company_geodata"),
+    (patents, "company_technologies"), (timeline, "company_timeline"), (postings, "pay_levels"), (links, "name_link_repairs"),
+    (releases, "registry_release_changes"),
     (media, "relocate_patent_images"), (extracts, "regional_court_extract"), (extracts, "regional_record_copy"),
 ]
 
