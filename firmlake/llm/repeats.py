@@ -7,7 +7,8 @@ passes exchange hashes: each task packs the hashes of some texts into one
 binary row per part of the hash space, so a few bytes travel per window
 instead of a row.  A hash that a task meets several times is sent once and its
 places are settled at once, so a passage found in very many documents doesn't
-gather in one task.
+gather in one task.  The places found travel back the same way: each part of the hash
+space sends one row to each bucket of texts.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from firmlake.llm.hashing import Slice, byte_sums, prefix_sums, slices, span_has
 PART_WINDOWS = 1_000_000  # hashes that one part of the hash space should hold
 BLOCK = 1 << 15  # places are kept as a block number and a short
 EXCHANGE = "part int, keys binary, marks binary, texts binary, counts binary, places binary"
-PLACES = "text_hash long, block int, places array<short>"
+FOUND = "bucket int, texts binary, counts binary, places binary"
+NEAR = "text_hash long, near array<struct<block: int, places: array<short>>>"
 
 
 @dataclass(frozen=True)
@@ -148,8 +150,8 @@ def _near(near: pa.Array, bounds: np.ndarray, reach: int) -> np.ndarray:
     return np.append(covered(places, texts, bounds, reach, 1), False)
 
 
-def _matched(width: int):
-    """Of one part of the hash space: the places whose hash occurs again, one of them marked."""
+def _matched(width: int, buckets: int):
+    """Of one part of the hash space: the places whose hash occurs again, one of them marked, in a row per bucket of texts."""
     def run(table: pa.Table) -> pa.Table:
         keys, marks, texts, places, settled = [], [], [], [], []
         for row in table.to_pylist():
@@ -178,7 +180,7 @@ def _matched(width: int):
             hit = hit[places[hit] >= 0]
             found_texts.append(texts[hit])
             found_places.append(places[hit])
-        return _by_text(np.concatenate(found_texts or [np.zeros(0, np.int64)]), np.concatenate(found_places or [np.zeros(0, np.int64)]))
+        return _by_bucket(*_distinct(found_texts, found_places), buckets)
 
     return run
 
@@ -187,25 +189,54 @@ def _widened_by_text(data: bytes) -> np.ndarray:
     return _widened(data) if data else np.zeros(0, np.int64)
 
 
-def _by_text(texts: np.ndarray, places: np.ndarray) -> pa.Table:
+def _distinct(texts: list[np.ndarray], places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and places in order, each once: equal texts share a hash and give the same places."""
+    none = np.zeros(0, np.int64)
+    texts, places = np.concatenate([none, *texts]), np.concatenate([none, *places])
     order = np.lexsort((places, texts))
     texts, places = texts[order], places[order]
-    # Equal texts share a hash and give the same places: one of each is enough.
     new = np.append(True, (texts[1:] != texts[:-1]) | (places[1:] != places[:-1]))[:len(texts)]
-    texts, places = texts[new], places[new]
-    blocks, shorts = places // BLOCK, (places % BLOCK).astype(np.int16)
-    starts = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (blocks[1:] != blocks[:-1])])) if len(texts) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), pa.array(shorts))
-    return pa.table({"text_hash": texts[starts], "block": pa.array(blocks[starts], pa.int32()), "places": lists})
+    return texts[new], places[new]
+
+
+def _by_bucket(texts: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
+    """Places in order of their texts, packed into a row per bucket; hashes in order are buckets in order."""
+    # Flipping the sign bit turns the order of signed hashes into that of unsigned ones.
+    high = (texts.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)
+    bucket = (high * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(texts) else np.zeros(1, np.int64)
+    rows = []
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        own, counts = np.unique(texts[start:end], return_counts=True)
+        rows.append((int(bucket[start]), own.tobytes(), counts.astype(np.int32).tobytes(), _narrow(places[start:end])))
+    columns = zip(*rows, strict=True) if rows else [[]] * 4
+    return pa.table([pa.array(x, kind) for x, kind in zip(columns, [pa.int32()] + [pa.binary()] * 3, strict=True)], ["bucket", "texts", "counts", "places"])
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """The texts of one bucket with all their places, as lists of (block, places)."""
+    rows = table.to_pylist()
+    texts, places = _distinct(
+        [np.repeat(np.frombuffer(r["texts"], np.int64), np.frombuffer(r["counts"], np.int32)) for r in rows], [_widened(r["places"]) for r in rows])
+    blocks = places // BLOCK
+    new_text = np.append(True, texts[1:] != texts[:-1])
+    starts = np.flatnonzero(new_text | np.append(True, blocks[1:] != blocks[:-1]))
+    in_block = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), pa.array((places % BLOCK).astype(np.int16)))
+    items = pa.StructArray.from_arrays([pa.array(blocks[starts].astype(np.int32)), in_block], ["block", "places"])
+    firsts = np.flatnonzero(new_text[starts])
+    near = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(starts)).astype(np.int32)), items)
+    return pa.table({"text_hash": texts[starts[firsts]], "near": near})
 
 
 def _places(rows: DataFrame, search: Search, parts: int, whole: bool) -> DataFrame:
-    """(text_hash, near): for each text the repeated places, as a list of (block, places)."""
+    """(text_hash, near): for each text the repeated places, as a list of (block, places).
+
+    A bucket holds as many texts as a part holds hashes of, so both fit in a task at any size.
+    """
     return (
         rows.mapInArrow(_sender(search, parts, whole), EXCHANGE)
-        .groupBy("part").applyInArrow(_matched(7 if whole else 4), PLACES)
-        .groupBy("text_hash", "block").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-        .groupBy("text_hash").agg(F.collect_list(F.struct("block", "places")).alias("near"))
+        .groupBy("part").applyInArrow(_matched(7 if whole else 4, parts), FOUND)
+        .groupBy("bucket").applyInArrow(_gathered, NEAR)
     )
 
 
