@@ -5,10 +5,16 @@ earlier micro-batches.  Every micro-batch writes into its own ``stream_batch``
 partition of each table with dynamic partition overwrite, so a batch replayed
 after a failure replaces its own rows instead of duplicating them; the
 checkpoint records which batches are done.
+
+The parsed and numbered documents of a micro-batch are written to a work folder while its
+tables are made, so each table reads only the columns that it needs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.operators import registry as R
 from firmlake.operators import shred as S
 from firmlake.operators.id_blocks import in_blocks, region_blocks
-from firmlake.operators.publish import path_exists
-from firmlake.plans.registry import ID_BUCKETS, KEYED, _warehouse_tables, check_ids, number_after, numbered_reports
+from firmlake.operators.publish import path_exists, remove_folder
+from firmlake.plans.registry import (
+    ID_BUCKETS, KEYED, WRITE_PARALLELISM, _warehouse_tables, check_ids, number_after, numbered_reports, rejected_lines, written,
+)
+from firmlake.session import join_path
 
 
 def _highest_ids(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
@@ -36,26 +45,25 @@ def _highest_ids(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
 def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: str, buckets: int = ID_BUCKETS) -> None:
     """Parse, quarantine and shred one micro-batch of registry lines into the 31 tables."""
     spark = batch.sparkSession
-    lines = R.parse_lines(batch).persist()
-    bad = lines.where(F.col("doc").isNull()).select(
-        "line_id", "province", "batch", R.rejection_reason(F.col("line")).alias("reason"), "line")
-    unknown = lines.where(F.col("doc").isNotNull()).join(F.broadcast(regions.select("province")), "province", "left_anti").select(
-        "line_id", "province", "batch", F.lit("unknown region").alias("reason"), "line")
-    writer = dict(mode="overwrite", partitionOverwriteMode="dynamic")
-    bad.unionByName(unknown).withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{out_dir}/quarantine")
-    stamped = R.stamp_regions(lines.where(F.col("doc").isNotNull()), regions)
-    blocks = region_blocks(regions)
-    numbered = number_after(in_blocks(stamped, blocks), _highest_ids(spark, out_dir, batch_id), buckets)
-    keyed = numbered.drop("province").withColumnRenamed("code", "province").select(*KEYED).persist()
-    check_ids(keyed, blocks)
-    reports = numbered_reports(keyed).persist()
-    for name, df in _warehouse_tables(keyed, reports).items():
-        df.withColumn("stream_batch", F.lit(batch_id)).write.mode(writer["mode"]).option(
-            "partitionOverwriteMode", writer["partitionOverwriteMode"]).partitionBy("stream_batch", "province").parquet(
-            f"{out_dir}/tables/{name}")
-    for d in (lines, keyed, reports):
-        d.unpersist()
+    work = join_path(out_dir, "_work", uuid4().hex)
+
+    def append(df: DataFrame, path: str, *partitions: str) -> None:
+        df.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("stream_batch", *partitions).parquet(path)
+
+    try:
+        lines = written(R.parse_lines(batch), join_path(work, "lines"))
+        append(rejected_lines(lines, regions), f"{out_dir}/quarantine")
+        stamped = R.stamp_regions(lines.where(F.col("doc").isNotNull()), regions)
+        blocks = region_blocks(regions)
+        numbered = number_after(in_blocks(stamped, blocks), _highest_ids(spark, out_dir, batch_id), buckets)
+        keyed = written(numbered.drop("province").withColumnRenamed("code", "province").select(*KEYED), join_path(work, "documents"))
+        check_ids(keyed, blocks)
+        reports = written(numbered_reports(keyed), join_path(work, "reports"))
+        with ThreadPoolExecutor(WRITE_PARALLELISM) as pool:
+            list(pool.map(lambda t: append(t[1], f"{out_dir}/tables/{t[0]}", "province"), _warehouse_tables(keyed, reports).items()))
+    finally:
+        remove_folder(spark, work)  # made above
 
 
 def start_registry_stream(lines: DataFrame, regions: DataFrame, out_dir: str, checkpoint: str,

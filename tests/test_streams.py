@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from firmlake.operators.keyed_table import KeyedTable
 from firmlake.streaming.postings_stream import start_trend_stream
@@ -45,3 +46,13 @@ def test_registry_stream_numbers_reports_after_a_batch_without_any(spark, tmp_pa
     tables = table_frames(spark, str(tmp_path))
     assert sorted(r.id for r in tables["company"].collect()) == [1, 2]
     assert [r.id for r in tables["company_report_base"].collect()] == [1]
+
+
+def test_registry_stream_writes_a_small_batch_as_one_file(spark, tmp_path):
+    regions = spark.createDataFrame([("a", 1, 1)], "province string, code int, id_offset long")
+    # Made-up companies.
+    lines = [(i, "a", "base", '{"bus": {"base": {"name": "c%d"}, "changes": [{"item": "x"}]}}' % i) for i in range(200)]
+    import_batch(spark.createDataFrame(lines, "line_id long, province string, batch string, line string"), 0, regions, str(tmp_path))
+    for table in ("company", "company_change"):
+        assert len(list(Path(tmp_path, "tables", table).rglob("*.parquet"))) == 1
+    assert list(Path(tmp_path, "_work").iterdir()) == []
