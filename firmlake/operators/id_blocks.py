@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Size of a block where no region's offset tells how large blocks are.
 DEFAULT_SIZE = 20_000_000
+BLOCKS = pa.schema([("code", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64())])
 
 
 class RegionBlockOverflow(RuntimeError):
@@ -52,7 +54,9 @@ def id_blocks(offsets: Mapping[int, int | None], kept: Mapping[int, tuple[int, i
 def region_blocks(regions: DataFrame, kept: Mapping[int, tuple[int, int]] | None = None) -> DataFrame:
     """The region table (code, id_offset: tens of rows) as (code, first_id, last_id)."""
     blocks = id_blocks({r["code"]: r["id_offset"] for r in regions.select("code", "id_offset").collect()}, kept)
-    return regions.sparkSession.createDataFrame([(code, *block) for code, block in blocks.items()], "code int, first_id long, last_id long")
+    # From an Arrow table Spark plans local rows, which take no tasks to read.
+    rows = [{"code": code, "first_id": first, "last_id": last} for code, (first, last) in blocks.items()]
+    return regions.sparkSession.createDataFrame(pa.Table.from_pylist(rows, BLOCKS))
 
 
 def in_blocks(stamped: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -265,6 +266,15 @@ def check_ids(keyed: DataFrame, blocks: DataFrame) -> None:
         check_blocks(blocks, keyed.groupBy(F.col("province").alias("code")).agg(F.max(number).alias("max_id")), what)
 
 
+def lines_by_region(inp: Inputs) -> DataFrame:
+    """Parsed lines of known regions, written in a folder for each region code, so that importing one region reads no other's."""
+    path = inp.path("_work", "by_region", uuid4().hex)
+    known = inp.stamped.where(F.col("code") != -1)
+    # Rows of a region meet in as few files as their size asks for.
+    known.hint("rebalance", "code").write.partitionBy("code").parquet(path)
+    return inp.spark.read.schema(known.schema).parquet(path)
+
+
 def import_regions(inp: Inputs, warehouse: RegionalTables, lines: DataFrame, regions: Sequence[str] | None, work: str,
                    buckets: int = ID_BUCKETS) -> None:
     """Number and shred ``lines`` (parsed, with a region code), then replace all rows of the given regions by them.
@@ -275,7 +285,8 @@ def import_regions(inp: Inputs, warehouse: RegionalTables, lines: DataFrame, reg
     kept = {code: (r.first_id, r.last_id) for code, r in warehouse.regions().items()}
     blocks = region_blocks(inp.regions, kept)
     if regions is not None:
-        lines = lines.where(F.col("province").isin(list(regions)))
+        # The codes tell which folders to read where the lines are kept by region.
+        lines = lines.where(F.col("province").isin(list(regions)) & F.col("code").isin([known[r] for r in regions if r in known]))
     numbered = number_companies(in_blocks(lines, blocks), buckets).drop("province").withColumnRenamed("code", "province")
     keyed = written(numbered.select(*KEYED), inp.path("_work", work, "documents"))
     check_ids(keyed, blocks)
@@ -336,8 +347,9 @@ def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str |
     warehouse = RegionalTables(spark, inp.path("tables"))
     slugs = sorted(r["province"] for r in inp.regions.collect())
     newer = {r["province"] for r in inp.lines.where("batch = 'supplement'").select("province").distinct().collect()}
-    base = inp.stamped.where(F.col("batch") == "base")
-    for lines, wanted, turn in ((base, slugs, "base"), (inp.stamped, [s for s in slugs if s in newer], "all")):
+    stamped = lines_by_region(inp)
+    base = stamped.where(F.col("batch") == "base")
+    for lines, wanted, turn in ((base, slugs, "base"), (stamped, [s for s in slugs if s in newer], "all")):
         with ThreadPoolExecutor(REGIONS_AT_ONCE) as pool:
             # A region is small enough to be numbered in a few buckets.
             list(pool.map(lambda slug: import_regions(inp, warehouse, lines, [slug], f"{turn}_{slug}", REGION_BUCKETS), wanted))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.operators.id_blocks import RegionBlockConflict, id_blocks
 from firmlake.operators.regional import RegionalTables
@@ -91,3 +92,19 @@ def test_one_region_after_the_other_gives_the_whole_import(spark, tmp_path):
     whole = dict(registry.registry_import(spark, data, str(tmp_path / "whole")).collect())
     assert {(r.province, r.row_count) for r in found if r.table_name == "company"} == {(1, 8), (2, 4), (3, 4)}
     assert all(sum(r.row_count for r in found if r.table_name == t) == n for t, n in whole.items())
+
+
+def test_a_region_is_read_from_files_of_its_own(spark, tmp_path, monkeypatch):
+    data, files = str(tmp_path / "in"), []
+    inputs(spark, data, [(i, p, "base", company(f"{p}{i}")) for i, p in enumerate(["north", "south", "west"] * 4)])
+    run = registry.import_regions
+
+    def watched(inp, warehouse, lines, *rest):
+        if not files:
+            files.extend(lines.groupBy(F.input_file_name()).agg(F.countDistinct("code").alias("regions")).collect())
+        run(inp, warehouse, lines, *rest)
+
+    monkeypatch.setattr(registry, "import_regions", watched)
+    monkeypatch.setattr(registry, "REGIONS_AT_ONCE", 1)
+    registry.registry_import_by_region(spark, data, str(tmp_path / "out"))
+    assert len(files) >= 3 and {f.regions for f in files} == {1}
