@@ -58,11 +58,11 @@ class Network:
     def forward(self, around: np.ndarray, words: np.ndarray):
         """Log-probability of each word given the words around it, and what training needs."""
         a, b = words // SIDE, words % SIDE
-        hidden = np.tanh(sum(self.near[k][around[k]] for k in range(len(OFFSETS))))
+        hidden = np.tanh(sum(self.near[k].take(around[k], 0) for k in range(len(OFFSETS))))
         rows = np.arange(len(words))
         p = _softmax(hidden @ self.first + self.bias)
-        mixed = hidden + self.given[a]
-        q = _softmax(mixed @ self.second + self.biases[a])
+        mixed = hidden + self.given.take(a, 0)
+        q = _softmax(mixed @ self.second + self.biases.take(a, 0))
         return np.log(p[rows, a]) + np.log(q[rows, b]), (a, b, hidden, mixed, rows, p, q)
 
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
@@ -77,19 +77,22 @@ class Network:
         self.second -= rate * 8 * (mixed.T @ q)
         self.bias -= rate * 8 * p.sum(0)
         order, starts, found = _grouped(a)
-        self.given[found] -= rate * 8 * np.add.reduceat(back[order], starts)
-        self.biases[found] -= rate * 8 * np.add.reduceat(q[order], starts)
+        self.given[found] -= rate * 8 * np.add.reduceat(back.take(order, 0), starts)
+        self.biases[found] -= rate * 8 * np.add.reduceat(q.take(order, 0), starts)
         for k in range(len(OFFSETS)):
             # Rare words take larger steps: each row's rate falls with its own past gradients.
             order, starts, found = _grouped(around[k])
-            change = np.add.reduceat(slope[order], starts)
+            change = np.add.reduceat(slope.take(order, 0), starts)
             self.squares[k][found] += (change * change).mean(1)
             self.near[k][found] -= np.float32(RATE) * change / np.sqrt(self.squares[k][found])[:, None]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """The softmax of each row, worked out in place."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
