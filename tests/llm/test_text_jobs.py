@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from firmlake.llm import (
     lines, mixing, near_duplicates, ordering, packing, passages, quality, scoring, search, substrings, tokens,
 )
+from firmlake.llm.frames import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, node long"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -311,3 +312,15 @@ def test_search(spark):
 ])
 def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def test_saved_tables_give_up_their_shuffle_files(spark):
+    def kept() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return files.mkString("\n").count("/shuffle_")
+
+    rows = spark.range(1000).repartition(4, "id")
+    before = kept()
+    table = saved(rows, "rows")
+    assert kept() <= before
+    assert table.count() == 1000
