@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.frames import read_documents
 from firmlake.llm.hashing import slices, words_of
-from firmlake.llm.repeats import Search, covered, placed, with_repeats
+from firmlake.llm.repeats import Search, repeated, with_repeats
 
 LENGTH = 35
 BLOCK = 18
@@ -30,8 +30,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for part in slices(batch["text"]):
             found = words_of(part)
-            places, texts = placed(batch["near"].slice(part.first, len(part)))
-            gone = covered(places, texts, found.bounds, 0, LENGTH)
+            gone = repeated(batch["near"].slice(part.first, len(part)), batch["copied"].slice(part.first, len(part)), found.bounds, LENGTH)
             removed = np.concatenate([[0], np.cumsum(gone)])[found.bounds]
             # Gather the bytes of each kept word and one space behind it.
             starts, ends = found.starts[~gone], found.ends[~gone]
@@ -56,7 +55,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     one space.  A null text has no words.  Repeated rows count as documents of their own.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return with_repeats(keyed, SEARCH).select("doc_id", "text", "near").mapInArrow(
+    return with_repeats(keyed, SEARCH).select("doc_id", "text", "near", "copied").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept binary")
 
 

@@ -9,12 +9,17 @@ instead of a row.  A hash that a task meets several times is sent once and its
 places are settled at once, so a passage found in very many documents doesn't
 gather in one task.  The places found travel back the same way: each part of the hash
 space sends one row to each bucket of texts.
+
+Copies of a whole text repeat everywhere, so they are only counted, and the search looks for windows
+that equal texts share with other places.  Where much is left to compare, the second pass goes through
+the hash space in several turns, so that no exchange is larger than the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,7 @@ PART_WINDOWS = 1_000_000  # hashes that one part of the hash space should hold
 BLOCK = 1 << 15  # places are kept as a block number and a short
 EXCHANGE = "part int, keys binary, marks binary, texts binary, counts binary, places binary"
 FOUND = "bucket int, texts binary, counts binary, places binary"
-NEAR = "text_hash long, near array<struct<block: int, places: array<short>>>"
+NEAR = "text_hash long, near array<struct<block: int, places: array<short>>>, windows long"
 
 
 @dataclass(frozen=True)
@@ -96,8 +101,8 @@ def _packed(keys, marks, texts, places, hashes, parts: int, width: int) -> Itera
         yield from rows(np.flatnonzero(again), True, False)
 
 
-def _sender(search: Search, parts: int, whole: bool):
-    """Hashes of all anchors, or of the whole windows near the places in the column `near`."""
+def _sender(search: Search, parts: int, whole: bool, turn: int, turns: int):
+    """Hashes of all anchors, or of the whole windows near the places in the column `near`; one turn's share of them."""
     length, width = (search.window, 7) if whole else (search.anchor, 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +118,19 @@ def _sender(search: Search, parts: int, whole: bool):
                     wanted = search.sends(places)
                 else:
                     wanted = np.ones(len(starts), bool)
+                own = hashes[part.first:part.first + len(part)]
+                once = np.zeros(len(part), bool)  # a text that the slice holds twice is read once
+                once[np.unique(own, return_index=True)[1]] = True
+                wanted &= once[texts]
                 starts, texts, places = starts[wanted], texts[wanted], places[wanted]
+                keys = span_hashes(sums, starts, starts + length)
+                if turns > 1:
+                    mine = keys % np.uint64(turns) == turn
+                    keys, starts, texts, places = keys[mine], starts[mine], texts[mine], places[mine]
                 if not len(starts):
                     continue
                 marks = search.marks(places) if search.marks and not whole else np.ones(len(starts), bool)
-                rows = _packed(span_hashes(sums, starts, starts + length), marks, texts, places, hashes[part.first:part.first + len(part)], parts, width)
+                rows = _packed(keys, marks, texts, places, own, parts, width)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
                     ["part", "keys", "marks", "texts", "counts", "places"])
@@ -145,13 +158,23 @@ def covered(places: np.ndarray, texts: np.ndarray, bounds: np.ndarray, before: i
     return np.cumsum(change)[:-1] > 0
 
 
+def repeated(near: pa.Array, copied: pa.Array, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Marks the units inside windows of `length` that start anywhere else, by the columns of `with_repeats`."""
+    sizes = np.diff(bounds)
+    whole = copied.fill_null(False).to_numpy(zero_copy_only=False) & (sizes >= length)
+    return covered(*placed(near), bounds, 0, length) | np.repeat(whole, sizes)
+
+
 def _near(near: pa.Array, bounds: np.ndarray, reach: int) -> np.ndarray:
     places, texts = placed(near)
     return np.append(covered(places, texts, bounds, reach, 1), False)
 
 
 def _matched(width: int, buckets: int):
-    """Of one part of the hash space: the places whose hash occurs again, one of them marked, in a row per bucket of texts."""
+    """Of one part of the hash space: the places whose hash occurs again, one of them marked, in a row per bucket of texts.
+
+    The same place of equal texts is one place.
+    """
     def run(table: pa.Table) -> pa.Table:
         keys, marks, texts, places, settled = [], [], [], [], []
         for row in table.to_pylist():
@@ -175,7 +198,9 @@ def _matched(width: int, buckets: int):
             keys = keys[order]
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             counts = np.diff(np.append(starts, len(keys)))
-            good = (counts > 1) & np.logical_or.reduceat(marks[order], starts)
+            other = np.append(False, (np.diff(texts[order]) != 0) | (np.diff(places[order]) != 0))
+            other[starts] = False
+            good = np.logical_or.reduceat(other, starts) & np.logical_or.reduceat(marks[order], starts)
             hit = order[np.repeat(good, counts)]
             hit = hit[places[hit] >= 0]
             found_texts.append(texts[hit])
@@ -213,40 +238,47 @@ def _by_bucket(texts: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
     return pa.table([pa.array(x, kind) for x, kind in zip(columns, [pa.int32()] + [pa.binary()] * 3, strict=True)], ["bucket", "texts", "counts", "places"])
 
 
-def _gathered(table: pa.Table) -> pa.Table:
-    """The texts of one bucket with all their places, as lists of (block, places)."""
-    rows = table.to_pylist()
-    texts, places = _distinct(
-        [np.repeat(np.frombuffer(r["texts"], np.int64), np.frombuffer(r["counts"], np.int32)) for r in rows], [_widened(r["places"]) for r in rows])
-    blocks = places // BLOCK
-    new_text = np.append(True, texts[1:] != texts[:-1])
-    starts = np.flatnonzero(new_text | np.append(True, blocks[1:] != blocks[:-1]))
-    in_block = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), pa.array((places % BLOCK).astype(np.int16)))
-    items = pa.StructArray.from_arrays([pa.array(blocks[starts].astype(np.int32)), in_block], ["block", "places"])
-    firsts = np.flatnonzero(new_text[starts])
-    near = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(starts)).astype(np.int32)), items)
-    return pa.table({"text_hash": texts[starts[firsts]], "near": near})
+def _gathered(reach: int):
+    """The texts of one bucket with all their places, as lists of (block, places), and how many windows begin up to `reach` before one."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        texts, places = _distinct(
+            [np.repeat(np.frombuffer(r["texts"], np.int64), np.frombuffer(r["counts"], np.int32)) for r in rows], [_widened(r["places"]) for r in rows])
+        blocks = places // BLOCK
+        new_text = np.append(True, texts[1:] != texts[:-1])
+        starts = np.flatnonzero(new_text | np.append(True, blocks[1:] != blocks[:-1]))
+        in_block = pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), pa.array((places % BLOCK).astype(np.int16)))
+        items = pa.StructArray.from_arrays([pa.array(blocks[starts].astype(np.int32)), in_block], ["block", "places"])
+        firsts = np.flatnonzero(new_text[starts])
+        near = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(starts)).astype(np.int32)), items)
+        begins = np.minimum(np.where(new_text, places + 1, np.diff(places, prepend=0)), reach + 1)
+        return pa.table({"text_hash": texts[starts[firsts]], "near": near, "windows": np.add.reduceat(begins, starts[firsts])})
+
+    return run
 
 
-def _places(rows: DataFrame, search: Search, parts: int, whole: bool) -> DataFrame:
-    """(text_hash, near): for each text the repeated places, as a list of (block, places).
+def _places(rows: DataFrame, search: Search, parts: int, whole: bool, turns: int = 1) -> DataFrame:
+    """(text_hash, near, windows): for each text the repeated places, as a list of (block, places).
 
     A bucket holds as many texts as a part holds hashes of, so both fit in a task at any size.
     """
-    return (
-        rows.mapInArrow(_sender(search, parts, whole), EXCHANGE)
-        .groupBy("part").applyInArrow(_matched(7 if whole else 4, parts), FOUND)
-        .groupBy("bucket").applyInArrow(_gathered, NEAR)
-    )
+    found = [
+        saved(rows.mapInArrow(_sender(search, parts, whole, turn, turns), EXCHANGE).groupBy("part").applyInArrow(_matched(7 if whole else 4, parts), FOUND), "repeats")
+        for turn in range(turns)]
+    return saved(reduce(DataFrame.unionByName, found).groupBy("bucket").applyInArrow(_gathered(search.reach), NEAR), "repeats")
 
 
 def with_repeats(docs: DataFrame, search: Search) -> DataFrame:
-    """Add `near`: the first units of all windows of a text that also start anywhere else.
+    """Add `near`, the first units of windows of a text that also start elsewhere, and `copied`: the whole text occurs again.
 
-    `docs` has text and text_hash, equal for equal texts.  Every row counts as a text of its own.
+    `docs` has text and text_hash, equal for equal texts.  Every row counts as a text of its own.  All windows
+    of a copied text start elsewhere; its `near` holds only those that are found at other places too.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // (PART_WINDOWS * (4 if search.units == "bytes" else 6))
-    anchors = saved(_places(docs.select("text_hash", "text"), search, parts, False), "repeats")
-    found = saved(_places(docs.join(anchors, "text_hash").select("text_hash", "text", "near"), search, 2 * parts, True), "repeats")
-    return docs.join(found, "text_hash", "left")
+    anchors = _places(docs.select("text_hash", "text"), search, parts, False)
+    windows = anchors.agg(F.sum("windows")).first()[0] or 0
+    turns = max(1, -(-8 * windows // max(size, 1)))  # a hash takes about 8 bytes
+    found = _places(docs.join(anchors, "text_hash").select("text_hash", "text", "near"), search, 2 * parts, True, turns)
+    copied = docs.groupBy("text_hash").agg(F.count("*").alias("n")).where("n > 1").select("text_hash", F.lit(True).alias("copied"))
+    return docs.join(found.drop("windows").join(copied, "text_hash", "full"), "text_hash", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.frames import read_documents
 from firmlake.llm.hashing import slices
-from firmlake.llm.repeats import Search, covered, placed, with_repeats
+from firmlake.llm.repeats import Search, repeated, with_repeats
 
 LENGTH = 200
 PERIOD = 133
@@ -34,8 +34,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for part in slices(batch["text"]):
-            places, texts = placed(batch["near"].slice(part.first, len(part)))
-            gone = covered(places, texts, part.offsets, 0, LENGTH)
+            gone = repeated(batch["near"].slice(part.first, len(part)), batch["copied"].slice(part.first, len(part)), part.offsets, LENGTH)
             begins = gone & ~np.concatenate([[False], gone[:-1]])
             inner = part.offsets[(part.offsets > 0) & (part.offsets < len(gone))]
             begins[inner] = gone[inner]
@@ -57,7 +56,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     rows count as documents of their own, so from 200 bytes on they remove each other.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return with_repeats(keyed, SEARCH).select("doc_id", "text", "near").mapInArrow(
+    return with_repeats(keyed, SEARCH).select("doc_id", "text", "near", "copied").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firmlake.llm import (
-    lines, mixing, near_duplicates, ordering, packing, passages, quality, scoring, search, substrings, tokens,
+    lines, mixing, near_duplicates, ordering, packing, passages, quality, repeats, scoring, search, substrings, tokens,
 )
 from firmlake.llm.frames import saved
 
@@ -59,6 +59,25 @@ def test_byte_strings(docs, texts):
     assert sorted(want) == sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found)
 
 
+def test_copies_and_turns_keep_exchanges_small(spark, monkeypatch):
+    """Copies of whole texts send no windows to compare, and much repeated text is compared in several turns."""
+    rng = random.Random(8)
+    line = lambda n: " ".join("".join(rng.choices("abcdeinorst", k=5)) for _ in range(n))
+    calls, places = [], repeats._places
+    monkeypatch.setattr(repeats, "_places", lambda *args: calls.append(args) or places(*args))
+
+    def kept(rows):
+        found = substrings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+        return [bytes(r.kept).decode() for r in found.orderBy("doc_id").collect()]
+
+    one, shared = line(300), line(400)
+    assert kept([(i, one) for i in range(5)]) == [""] * 5
+    assert calls[-1][0].count() == 0
+    ends = [(f"{line(3)}{i}", f"{i}{line(3)}") for i in range(6)]
+    assert kept([(i, f"{a} {shared} {b}") for i, (a, b) in enumerate(ends)]) == [a + b for a, b in ends]
+    assert calls[-1][-1] == 8
+
+
 def test_passages(docs, texts):
     words = [(i, WORD.findall(t)) for i, t in texts]
     seen = Counter(tuple(w[i:i + 35]) for _, w in words for i in range(len(w) - 34))
