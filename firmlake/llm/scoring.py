@@ -56,52 +56,54 @@ class Network:
         self.squares = np.full(self.near.shape[:2], 1e-2, np.float32)
 
     def forward(self, around: np.ndarray, words: np.ndarray):
-        """Log-probability of each word given the words around it, and what training needs."""
+        """Log-probability of each word given the words around it, and what training needs.
+
+        Tables hold a column for each word, so that sums over a word's values run along whole rows.
+        """
         a, b = words // SIDE, words % SIDE
-        hidden = np.tanh(sum(self.near[k].take(around[k], 0) for k in range(len(OFFSETS))))
-        rows = np.arange(len(words))
-        p = _softmax(hidden @ self.first + self.bias)
-        mixed = hidden + self.given.take(a, 0)
-        q = _softmax(mixed @ self.second + self.biases.take(a, 0))
-        return np.log(p[rows, a]) + np.log(q[rows, b]), (a, b, hidden, mixed, rows, p, q)
+        total = self.near[0].take(around[0], 0)
+        for k in range(1, len(OFFSETS)):
+            total += self.near[k].take(around[k], 0)
+        hidden = np.tanh(total.T, order="C")
+        columns = np.arange(len(words))
+        p = _softmax(self.first.T @ hidden + self.bias[:, None])
+        mixed = hidden + self.given.take(a, 0).T
+        q = self.second.T @ mixed
+        q += self.biases.take(a, 0).T
+        q = _softmax(q)
+        return np.log(p[a, columns]) + np.log(q[b, columns]), (a, b, hidden, mixed, columns, p, q)
 
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
         """One step of gradient descent on a batch."""
-        _, (a, b, hidden, mixed, rows, p, q) = self.forward(around, words)
-        p[rows, a] -= 1
-        q[rows, b] -= 1
+        _, (a, b, hidden, mixed, columns, p, q) = self.forward(around, words)
+        p[a, columns] -= 1
+        q[b, columns] -= 1
         rate = np.float32(RATE / len(words))
-        back = q @ self.second.T
-        slope = (back + p @ self.first.T) * (1 - hidden * hidden)
-        self.first -= rate * 8 * (hidden.T @ p)
-        self.second -= rate * 8 * (mixed.T @ q)
-        self.bias -= rate * 8 * p.sum(0)
-        order, starts, found = _grouped(a)
-        self.given[found] -= rate * 8 * np.add.reduceat(back.take(order, 0), starts)
-        self.biases[found] -= rate * 8 * np.add.reduceat(q.take(order, 0), starts)
+        back = self.second @ q
+        slope = (back + self.first @ p) * (1 - hidden * hidden)
+        self.first -= rate * 8 * (hidden @ p.T)
+        self.second -= rate * 8 * (mixed @ q.T)
+        self.bias -= rate * 8 * p.sum(1)
+        chosen = np.zeros((len(words), SIDE), np.float32)
+        chosen[columns, a] = 1
+        self.given -= rate * 8 * (back @ chosen).T
+        self.biases -= rate * 8 * (q @ chosen).T
+        slope = slope.astype(np.float64)
         for k in range(len(OFFSETS)):
             # Rare words take larger steps: each row's rate falls with its own past gradients.
-            order, starts, found = _grouped(around[k])
-            change = np.add.reduceat(slope.take(order, 0), starts)
-            self.squares[k][found] += (change * change).mean(1)
-            self.near[k][found] -= np.float32(RATE) * change / np.sqrt(self.squares[k][found])[:, None]
+            change = np.array([np.bincount(around[k], row, CLASSES + 1) for row in slope], np.float32).T
+            self.squares[k] += np.einsum("ij,ij->i", change, change) / np.float32(HIDDEN)
+            self.near[k] -= change * (np.float32(RATE) / np.sqrt(self.squares[k]))[:, None]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    """The softmax of each row, worked out in place."""
-    x -= x.max(1, keepdims=True)
+    """The softmax of each column, worked out in place."""
+    x -= x.max(0)
     np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
+    x /= x.sum(0)
     return x
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(keys.astype(np.uint16), kind="stable")
-    ordered = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    return order, starts, ordered[starts]
-
-
 def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
     """For each slice: the classes around every word, the words' classes, and the words."""
     for part in slices(texts):
