@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -27,6 +28,7 @@ SLICE_BYTES = 1 << 19
 KEPT_PIECES = 300_000
 KEPT_WORDS = 300_000
 _WORD_END = "</w>"
+_BREAK = np.uint32((1 << 32) - 1)  # stands behind a word's ids; no token has this id
 
 _loaded: dict[int, WordEncoder] = {}
 
@@ -62,7 +64,7 @@ class WordEncoder:
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern + "|\n")
         self.encode_piece = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
         self.forget()
         self.plain = regex.compile("[\x21-\x3b\x3d-\x7e¡-¬®-įı-ɏ]+\n")
 
@@ -71,43 +73,41 @@ class WordEncoder:
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def keep(self, hashes: np.ndarray, lists: list[list[int]]) -> None:
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        begins = len(self.ids) + np.cumsum(counts) - counts
+    def keep(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given in order of their hashes."""
+        begins, counts, ids = self(words)
         places = np.searchsorted(self.hashes, hashes)
         self.hashes, self.begins, self.counts = (
-            np.insert(kept, places, new) for kept, new in ((self.hashes, hashes), (self.begins, begins), (self.counts, counts)))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum()))])
+            np.insert(kept, places, new) for kept, new in ((self.hashes, hashes), (self.begins, begins + len(self.ids)), (self.counts, counts)))
+        self.ids = np.concatenate([self.ids, ids])
 
     def is_kept(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.zeros(len(hashes), bool)
         return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        out: list[list[int]] = [[]] * len(words)
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's ids begin in the third array, how many they are, and all ids."""
         simple = [i for i, w in enumerate(words) if w.isascii() and "<" not in w or self.plain.fullmatch(w + "\n")]
-        text = unicodedata.normalize("NFC", "\n".join([words[i] for i in simple])).lower()
-        known = self.known
+        text = unicodedata.normalize("NFC", "".join([words[i] + "\n" for i in simple])).lower()
+        pieces, known = self.pieces.findall(text), self.known
         if len(known) > KEPT_PIECES:
             known.clear()
-        at, ids = 0, []
-        for piece in self.pieces.findall(text):
-            if piece == "\n":
-                out[simple[at]] = ids
-                at, ids = at + 1, []
-                continue
-            found = known.get(piece)
-            if found is None:
-                found = known[piece] = self.encode_piece(piece.encode() + b"\xff")
-            ids = ids + found if ids else found
-        if simple:
-            out[simple[at]] = ids
+        known["\n"] = _BREAK.tobytes()
+        for piece in set(pieces).difference(known):
+            known[piece] = array("I", self.encode_piece(piece.encode() + b"\xff")).tobytes()
+        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)
+        begins, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        ends = np.flatnonzero(ids == _BREAK)
+        begins[simple] = np.append(0, ends + 1)[:-1]
+        counts[simple] = ends - begins[simple]
         rest = sorted(set(range(len(words))) - set(simple))
         if rest:
-            for i, encoded in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
-                out[i] = encoded.ids
-        return out
+            lists = [x.ids for x in self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)]
+            counts[rest] = list(map(len, lists))
+            begins[rest] = len(ids) + np.cumsum(counts[rest]) - counts[rest]
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(lists), np.uint32)])
+        return begins, counts, ids
 
 
 def token_ids(texts: pa.Array, definition: str, end: int | None = None) -> Iterator[np.ndarray]:
@@ -120,12 +120,21 @@ def token_ids(texts: pa.Array, definition: str, end: int | None = None) -> Itera
         found = words_of(part)
         if len(encode.hashes) > KEPT_WORDS:
             encode.forget()
-        unknown = np.flatnonzero(~encode.is_kept(found.hashes))
-        hashes, first = np.unique(found.hashes[unknown], return_index=True)
-        spans = zip(found.starts[unknown[first]].tolist(), found.ends[unknown[first]].tolist(), strict=True)
-        encode.keep(hashes, encode([part.data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]))
-        place = np.searchsorted(encode.hashes, found.hashes)
-        begins, lengths = encode.begins[place], encode.counts[place]
+        # Each distinct word is looked up once.
+        order = np.argsort(found.hashes)
+        ordered = found.hashes[order]
+        new = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+        distinct = np.zeros(len(order), np.int64)
+        distinct[order] = np.cumsum(new) - 1
+        hashes, one = ordered[new], order[new]
+        unknown = ~encode.is_kept(hashes)
+        if unknown.any():
+            data = part.data.tobytes()
+            spans = zip(found.starts[one[unknown]].tolist(), found.ends[one[unknown]].tolist(), strict=True)
+            # Words hold no newline.
+            encode.keep(hashes[unknown], b"\n".join([data[a:b] for a, b in spans]).decode("utf-8", "replace").split("\n"))
+        place = np.searchsorted(encode.hashes, hashes)
+        begins, lengths = encode.begins[place][distinct], encode.counts[place][distinct]
         sums = np.concatenate([[0], np.cumsum(lengths)])
         ids = encode.ids[np.arange(sums[-1]) + np.repeat(begins - sums[:-1], lengths)]
         edges = sums[found.bounds].tolist()

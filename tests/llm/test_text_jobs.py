@@ -268,6 +268,15 @@ def test_packing_and_order(docs, texts):
     assert all(np.frombuffer(bytes(r.record), "<u2")[:r.length].tolist() == (ids[r.doc_id] + [ordering.END])[r.start:r.start + r.length] for r in records)
 
 
+def test_tokenizing_looks_up_each_distinct_word_once(monkeypatch):
+    looked_up, is_kept = [], tokens.WordEncoder.is_kept
+    monkeypatch.setattr(tokens.WordEncoder, "is_kept", lambda self, hashes: looked_up.append(len(hashes)) or is_kept(self, hashes))
+    texts = ["one two, one <b> née " * 50, None, "", "two, 日本 don't"]
+    found = [x.tolist() for x in tokens.token_ids(pa.array(texts), tokens.vocabulary())]
+    assert found == [Tokenizer.from_str(tokens.vocabulary()).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert looked_up == [6]
+
+
 def test_slots_are_a_permutation():
     for n in (1, 2, 3, 1000, 4097):
         assert sorted(ordering.slots(np.arange(n), n, 9)) == list(range(n))
