@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.frames import read_documents, saved
+from firmlake.llm.frames import read_documents, saved, shuffles_given_up
 from firmlake.llm.hashing import mix
 from firmlake.llm.tokens import token_ids, vocabulary
 from firmlake.session import run_dir
@@ -32,6 +32,7 @@ LENGTH = 512  # ids in a record
 SHARD = 8192  # records in a shard
 END, PADDING = 49407, 49407
 ROUNDS = 6
+GROUPS = 3  # groups of shards that are written one after the other, so that only one group's records are in exchange
 
 
 def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -70,11 +71,13 @@ def _records(definition: str):
     return run
 
 
-def _slotted(count: int, key: int):
+def _slotted(count: int, key: int, group: int, groups: int):
+    """Put each record's slot in place of its number, and keep one group's records: every `groups`-th shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(slots(batch["number"].to_numpy(), count, key))
-            yield pa.RecordBatch.from_arrays([found, *batch.columns[1:]], ["slot", *batch.schema.names[1:]])
+            found = slots(batch["number"].to_numpy(), count, key)
+            rows = pa.RecordBatch.from_arrays([pa.array(found), *batch.columns[1:]], ["slot", *batch.schema.names[1:]])
+            yield rows if groups == 1 else rows.filter(pa.array(found // SHARD % groups == group))
 
     return run
 
@@ -88,14 +91,15 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     if max(json.loads(definition)["model"]["vocab"].values()) >= 1 << 16:
         raise ValueError("records hold ids of 16 bits, and the tokenizer has larger ones")
     return saved(docs.select("doc_id", "text").mapInArrow(_records(definition), "doc_id long, n_ids long, before long, records binary")
-                 .withColumn("part", F.spark_partition_id()), "ordering")
+                 .withColumn("part", F.spark_partition_id()), "ordering", "zstd")
 
 
-def in_training_order(tokens: DataFrame, key: int = 1, with_records: bool = True) -> DataFrame:
-    """(slot, shard, offset, doc_id, start, length, record), in slot order over range partitions of whole shards.
+def in_training_order(tokens: DataFrame, key: int = 1, with_records: bool = True, group: int = 0, groups: int = 1) -> DataFrame:
+    """(slot, shard, offset, doc_id, start, length, record), in slot order with a partition for each shard.
 
     `record` holds LENGTH unsigned little-endian 16-bit ids; the first `length` are the document's ids
-    from `start` on.  It begins at byte `offset` of its shard.
+    from `start` on.  It begins at byte `offset` of its shard.  Of several `groups`, each holds every
+    `groups`-th shard, from shard `group` on.
     """
     stride = 2 * LENGTH
     per_part = tokens.groupBy("part").agg(F.sum(F.ceil(F.col("n_ids") / LENGTH)).alias("n"))
@@ -110,8 +114,8 @@ def in_training_order(tokens: DataFrame, key: int = 1, with_records: bool = True
         F.least(F.lit(LENGTH), F.col("n_ids") - F.col("i") * LENGTH).alias("length"), *record)
     columns = "slot long, doc_id long, start long, length long" + ", record binary" * with_records
     return (
-        cut.mapInArrow(_slotted(count, key), columns).withColumn("shard", F.floor(F.col("slot") / SHARD))
-        .repartitionByRange(1 + count // SHARD, "shard").sortWithinPartitions("shard", "slot")
+        cut.mapInArrow(_slotted(count, key, group, groups), columns).withColumn("shard", F.floor(F.col("slot") / SHARD))
+        .repartitionById(1 + count // SHARD // groups, F.floor(F.col("shard") / groups).cast("int")).sortWithinPartitions("shard", "slot")
         .select("slot", "shard", (F.col("slot") % SHARD * stride).alias("offset"), "doc_id", "start", "length", *["record"] * with_records)
     )
 
@@ -123,18 +127,21 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"shard": [shard], "data": [b"".join(r.as_py() for _, r in records)]})
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
+def write_shards(ordered: DataFrame, path: str, mode: str = "error") -> None:
     """Write each shard as one binary file in a folder of its own, `shard=<number>`.
 
     A record begins at its `offset`; a newline follows the last one.  A shard has SHARD records, the last one fewer.
     """
     # Spark's text writer puts down a string's bytes as they are.
     shards = ordered.select("shard", "record").mapInArrow(_joined, "shard long, data binary")
-    shards.select("shard", F.col("data").cast("string")).write.partitionBy("shard").text(path)
+    with shuffles_given_up(ordered.sparkSession):
+        shards.select("shard", F.col("data").cast("string")).write.mode(mode).partitionBy("shard").text(path)
 
 
 def training_order(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token records in a shuffled, resumable order; returns where each record lies."""
     tokens = tokenized(read_documents(spark, sf_dir))
-    write_shards(in_training_order(tokens), out_dir or run_dir(spark, "shards"))
+    path = out_dir or run_dir(spark, "shards")
+    for group in range(GROUPS):
+        write_shards(in_training_order(tokens, group=group, groups=GROUPS), path, "append" if group else "error")
     return in_training_order(tokens, with_records=False)

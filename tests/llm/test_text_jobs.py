@@ -293,6 +293,15 @@ def test_any_slot_can_be_read_from_its_shard(docs, tmp_path, monkeypatch):
         assert shard.read_bytes()[r.offset:r.offset + len(r.record)] == bytes(r.record) and r.offset == r.slot % 16 * len(r.record)
 
 
+def test_groups_of_shards_hold_every_record_once(docs, monkeypatch):
+    monkeypatch.setattr(ordering, "SHARD", 16)
+    tokens = ordering.tokenized(docs)
+    records = ordering.in_training_order(tokens).collect()
+    groups = [ordering.in_training_order(tokens, group=i, groups=3).collect() for i in range(3)]
+    assert all({r.shard % 3 for r in g} == {i} and [r.slot for r in g] == sorted(r.slot for r in g) for i, g in enumerate(groups))
+    assert sorted(r for g in groups for r in g) == records
+
+
 def test_likelihood_prefers_known_order(spark):
     rng = random.Random(2)
     story = "the cat sat on a mat and then the dog ran to it".split()
