@@ -3,10 +3,11 @@
 A window is a fixed number of words or bytes.  The search has two passes.
 The first compares short anchors inside the windows, so that only places near
 a repeated anchor remain; the second compares the whole windows there.  Both
-passes exchange hashes: each task packs the hashes of some texts into one
+passes exchange hashes: each task collects the hashes of some texts and packs them into one
 binary row per part of the hash space, so a few bytes travel per window
-instead of a row.  A hash that a task meets several times is sent once and its
-places are settled at once, so a passage found in very many documents doesn't
+instead of a row.  The more parts there are, the more hashes a task collects first, so
+that the number of rows grows in step with the texts.  A hash that a task collects several times is
+sent once and its places are settled at once, so a passage found in very many documents doesn't
 gather in one task.  The places found travel back the same way: each part of the hash
 space sends one row to each bucket of texts.
 
@@ -29,7 +30,13 @@ from pyspark.sql import functions as F
 from firmlake.llm.frames import saved
 from firmlake.llm.hashing import Slice, byte_sums, prefix_sums, slices, span_hashes, windows, words_of
 
-PART_WINDOWS = 1_000_000  # hashes that one part of the hash space should hold
+PARTS = 256  # parts of the hash space, while each one's share of the texts stays within PART_BYTES
+PART_BYTES = 16_000_000
+SMALL_PART_BYTES = 1 << 16  # a small collection has fewer parts, so that each one's share is no smaller
+BUCKETS = 16  # buckets of texts at least, so that several tasks share the work
+BUCKET_PLACES = 1_000_000  # repeated places that one bucket of texts should hold
+ROW_HASHES = 2000  # hashes that a packed row should hold
+MOST_COLLECTED = 4_000_000  # hashes that a task collects at most, and those of one more slice
 BLOCK = 1 << 15  # places are kept as a block number and a short
 EXCHANGE = "part int, keys binary, marks binary, texts binary, counts binary, places binary"
 FOUND = "bucket int, texts binary, counts binary, places binary"
@@ -73,8 +80,37 @@ def _widened(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel(), dtype=np.int64)
 
 
+def _share(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Which of so many equal shares of the hash space each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32)
+
+
+def _collected(found: Iterator[tuple], most: int) -> Iterator[tuple]:
+    """Put the keys, marks, texts, places and text hashes of slices together until `most` keys are reached; equal texts count once."""
+    def together() -> tuple:
+        before = np.cumsum([0] + [len(hashes) for *_, hashes in held])
+        keys, marks, texts, places, hashes = (np.concatenate(x) for x in zip(*held, strict=True))
+        texts = texts + np.repeat(before[:-1], [len(own[0]) for own in held])
+        first = np.zeros(len(hashes), bool)
+        first[np.unique(hashes, return_index=True)[1]] = True
+        if not first.all():
+            mine = first[texts]
+            keys, marks, texts, places = keys[mine], marks[mine], texts[mine], places[mine]
+        return keys, marks, texts, places, hashes
+
+    held, count = [], 0
+    for one in found:
+        held.append(one)
+        count += len(one[0])
+        if count >= most:
+            lot, held, count = together(), [], 0
+            yield lot
+    if held:
+        yield together()
+
+
 def _packed(keys, marks, texts, places, hashes, parts: int, width: int) -> Iterator[tuple]:
-    """Rows for one slice: keys with their places by part; keys met more than once without; those places, settled."""
+    """Rows for collected keys: keys with their places by part; keys met more than once without; those places, settled."""
     order = np.argsort(keys, kind="stable")
     twin = keys[order][1:] == keys[order][:-1]
     again, first = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
@@ -83,7 +119,8 @@ def _packed(keys, marks, texts, places, hashes, parts: int, width: int) -> Itera
     first[order] = again[order] & ~np.concatenate([[False], twin])
 
     def rows(chosen: np.ndarray, placed: bool, keyed: bool) -> Iterator[tuple]:
-        part = ((keys[chosen] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32) if keyed else np.full(len(chosen), int(hashes[0]) % parts, np.int32)
+        # Settled places meet no others, so any part may take them: they are dealt to a few, by their texts.
+        part = _share(keys[chosen], parts) if keyed else (int(hashes[0]) % parts + _share(hashes.view(np.uint64)[texts[chosen]], 16)) % parts
         chosen = chosen[np.argsort(part, kind="stable")]
         edges = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
         low = keys[chosen].view(np.uint8).reshape(-1, 8)[:, :width] if keyed else None
@@ -105,7 +142,7 @@ def _sender(search: Search, parts: int, whole: bool, turn: int, turns: int):
     """Hashes of all anchors, or of the whole windows near the places in the column `near`; one turn's share of them."""
     length, width = (search.window, 7) if whole else (search.anchor, 4)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             hashes = batch["text_hash"].to_numpy()
             for part in slices(batch["text"], search.slice_bytes):
@@ -127,13 +164,15 @@ def _sender(search: Search, parts: int, whole: bool, turn: int, turns: int):
                 if turns > 1:
                     mine = keys % np.uint64(turns) == turn
                     keys, starts, texts, places = keys[mine], starts[mine], texts[mine], places[mine]
-                if not len(starts):
-                    continue
-                marks = search.marks(places) if search.marks and not whole else np.ones(len(starts), bool)
-                rows = _packed(keys, marks, texts, places, own, parts, width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
-                    ["part", "keys", "marks", "texts", "counts", "places"])
+                if len(starts):
+                    yield keys, search.marks(places) if search.marks and not whole else np.ones(len(starts), bool), texts, places, own
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for collected in _collected(found(batches), min(parts * ROW_HASHES, MOST_COLLECTED)):
+            rows = _packed(*collected, parts, width)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
+                ["part", "keys", "marks", "texts", "counts", "places"])
 
     return run
 
@@ -227,8 +266,7 @@ def _distinct(texts: list[np.ndarray], places: list[np.ndarray]) -> tuple[np.nda
 def _by_bucket(texts: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
     """Places in order of their texts, packed into a row per bucket; hashes in order are buckets in order."""
     # Flipping the sign bit turns the order of signed hashes into that of unsigned ones.
-    high = (texts.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)
-    bucket = (high * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    bucket = _share(texts.view(np.uint64) ^ np.uint64(1 << 63), buckets)
     edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(texts) else np.zeros(1, np.int64)
     rows = []
     for start, end in zip(edges[:-1], edges[1:], strict=True):
@@ -257,13 +295,15 @@ def _gathered(reach: int):
     return run
 
 
-def _places(rows: DataFrame, search: Search, parts: int, whole: bool, turns: int = 1) -> DataFrame:
-    """(text_hash, near, windows): for each text the repeated places, as a list of (block, places).
+def parts_for(size: int) -> int:
+    """Into how many parts the hash space is cut for texts of so many bytes, so that each fits in a task."""
+    return max(min(PARTS, 1 + size // SMALL_PART_BYTES), -(-size // PART_BYTES))
 
-    A bucket holds as many texts as a part holds hashes of, so both fit in a task at any size.
-    """
+
+def _places(rows: DataFrame, search: Search, parts: int, buckets: int, whole: bool, turns: int = 1) -> DataFrame:
+    """(text_hash, near, windows): for each text the repeated places, as a list of (block, places)."""
     found = [
-        saved(rows.mapInArrow(_sender(search, parts, whole, turn, turns), EXCHANGE).groupBy("part").applyInArrow(_matched(7 if whole else 4, parts), FOUND), "repeats")
+        saved(rows.mapInArrow(_sender(search, parts, whole, turn, turns), EXCHANGE).groupBy("part").applyInArrow(_matched(7 if whole else 4, buckets), FOUND), "repeats")
         for turn in range(turns)]
     return saved(reduce(DataFrame.unionByName, found).groupBy("bucket").applyInArrow(_gathered(search.reach), NEAR), "repeats")
 
@@ -275,10 +315,10 @@ def with_repeats(docs: DataFrame, search: Search) -> DataFrame:
     of a copied text start elsewhere; its `near` holds only those that are found at other places too.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // (PART_WINDOWS * (4 if search.units == "bytes" else 6))
-    anchors = _places(docs.select("text_hash", "text"), search, parts, False)
+    parts = parts_for(size)
+    anchors = _places(docs.select("text_hash", "text"), search, parts, BUCKETS + size // PART_BYTES, False)
     windows = anchors.agg(F.sum("windows")).first()[0] or 0
     turns = max(1, -(-8 * windows // max(size, 1)))  # a hash takes about 8 bytes
-    found = _places(docs.join(anchors, "text_hash").select("text_hash", "text", "near"), search, 2 * parts, True, turns)
+    found = _places(docs.join(anchors, "text_hash").select("text_hash", "text", "near"), search, parts, BUCKETS + windows // BUCKET_PLACES, True, turns)
     copied = docs.groupBy("text_hash").agg(F.count("*").alias("n")).where("n > 1").select("text_hash", F.lit(True).alias("copied"))
     return docs.join(found.drop("windows").join(copied, "text_hash", "full"), "text_hash", "left")

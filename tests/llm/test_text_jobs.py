@@ -78,6 +78,29 @@ def test_copies_and_turns_keep_exchanges_small(spark, monkeypatch):
     assert calls[-1][-1] == 8
 
 
+@pytest.mark.parametrize("whole", [False, True])
+def test_packed_hashes_take_rows_in_step_with_the_texts(whole):
+    """Four times the texts take about four times the rows, not four times for each part of a finer hash space."""
+    def rows(count: int) -> int:
+        letters = np.random.default_rng(3).integers(97, 123, (count, 4000), np.uint8)  # made-up texts
+        batch = pa.RecordBatch.from_pydict({
+            "text_hash": pa.array(range(count), pa.int64()), "text": [x.tobytes().decode() for x in letters],
+            "near": pa.array([[{"block": 0, "places": [900]}]] * count, pa.list_(pa.struct({"block": pa.int32(), "places": pa.list_(pa.int16())})))})
+        sent = repeats._sender(substrings.SEARCH, repeats.parts_for(letters.size), whole, 0, 1)(iter([batch]))
+        return sum(x.num_rows for x in sent)
+
+    assert rows(16_000) <= 5 * rows(4_000)
+
+
+def test_copies_within_and_across_slices_are_sent_once(monkeypatch):
+    """Equal texts are one text, wherever a task meets them: their places are not settled as repeated."""
+    monkeypatch.setattr(repeats.Search, "slice_bytes", 1000)
+    text = "".join(random.Random(5).choices("abcdeinorst", k=900))
+    batch = pa.RecordBatch.from_pydict({"text_hash": pa.array([7] * 6, pa.int64()), "text": [text] * 6})
+    sent = pa.Table.from_batches(repeats._sender(substrings.SEARCH, 8, False, 0, 1)(iter([batch])))
+    assert all(row["keys"] and row["places"] for row in sent.to_pylist())
+
+
 def test_passages(docs, texts):
     words = [(i, WORD.findall(t)) for i, t in texts]
     seen = Counter(tuple(w[i:i + 35]) for _, w in words for i in range(len(w) - 34))
