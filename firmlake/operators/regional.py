warehouse_build: don't read tables again to learn what writing them told

Symptom: The build read all 60 tables again to count their rows, looked into the files of each table for its columns, and worked out the region lookup and one region's companies anew for every step.
Evidence: On 4,204 registry lines and 30,432 postings the build had read 908,218 rows when it was stopped for passing 1500 MB of driver memory, while it counted; its plans held 125 exchanges and 208 hash aggregates.
Fix: Rows are counted while they are written, a build remembers the columns of its tables, and the region lookup and the region's companies are made once. registry_import uses the same counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2426 -> 2149 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.46 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 6654 -> 6379 s, shuffle 18.26 -> 18.30 GB, spill 0.00 -> 0.00 GB, read 40.00 -> 26.21 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 2886 -> 2886 MB; with hot keys, at 1 GB of input CPU 1896 -> 2035 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.45 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -10,7 +10,7 @@ Folders of earlier loads stay until someone deletes them; `unused_loads` lists t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from threading import Lock
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from firmlake.session import join_path
-from firmlake.sources.tables import names_in
+from firmlake.sources.tables import names_in, write_counted
 
 MANIFEST = "code int, load string, first_id long, last_id long"
 WRITERS = 8  # table writes submitted at once
@@ -43,6 +43,8 @@ class RegionalTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Loads written through this object: the regions they hold and the rows of their tables.
+        self._loads: dict[str, tuple[set[int], dict[str, int]]] = {}
 
     def _names(self, *parts: str) -> list[str]:
         """Names of the folders in a folder; none if it doesn't exist."""
@@ -60,20 +62,29 @@ class RegionalTables:
         rows = self.spark.read.schema(MANIFEST).parquet(join_path(self.root, "_manifest", str(versions[-1]))).collect()
         return {r["code"]: Region(r["load"], r["first_id"], r["last_id"]) for r in rows}
 
-    def write(self, tables: Mapping[str, DataFrame]) -> str:
-        """Write a load's rows of all tables, which nobody reads yet; returns its id.
+    def write(self, tables: Mapping[str, DataFrame], codes: Iterable[int]) -> str:
+        """Write a load's rows of all tables, which nobody reads yet; returns its id.  `codes` are the regions that it replaces.
 
         The tables are independent projections, so their writes are submitted side by side.
         """
         load = uuid4().hex
 
-        def put(item: tuple[str, DataFrame]) -> None:
-            item[1].write.partitionBy("province").parquet(join_path(self.root, item[0], f"load={load}"))
+        def put(item: tuple[str, DataFrame]) -> int:
+            return write_counted(item[1], join_path(self.root, item[0], f"load={load}"), "province")
 
         with ThreadPoolExecutor(WRITERS) as pool:
-            list(pool.map(put, tables.items()))
+            self._loads[load] = set(codes), dict(zip(tables, pool.map(put, tables.items())))
         return load
 
+    def counted(self) -> list[tuple[set[int], dict[str, int]]]:
+        """Rows of each table for every present load's regions, known from writing them.
+
+        Nothing if a region's rows came another way, or a load has lost some of its regions to a later one.
+        """
+        held = self._held()
+        whole = all(load in self._loads and self._loads[load][0] == set(codes) for load, codes in held.items())
+        return [self._loads[load] for load in held] if whole else []
+
     def switch(self, change: Callable[[dict[int, Region]], dict[int, Region]]) -> None:
         """Replace the manifest by what `change` makes of it.  Loads of one process may end at the same time; others must wait."""
         with _switching:
@@ -81,12 +92,17 @@ class RegionalTables:
             rows = [(code, r.load, r.first_id, r.last_id) for code, r in change(self.regions()).items()]
             self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(join_path(self.root, "_manifest", str(number)))
 
-    def read(self, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
-        """The current rows of the named tables, read from the regions' present loads only."""
+    def _held(self) -> dict[str, list[int]]:
+        """The present loads with their regions."""
         held: dict[str, list[int]] = {}
         for code, region in self.regions().items():
             if region.load:
                 held.setdefault(region.load, []).append(code)
+        return held
+
+    def read(self, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+        """The current rows of the named tables, read from the regions' present loads only."""
+        held = self._held()
         return {name: self._current(name, schema, held) for name, schema in schemas.items()}
 
     def _current(self, table: str, schema: StructType, held: Mapping[str, list[int]]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
 from uuid import uuid4
@@ -244,14 +244,17 @@ def _write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overw
         list(pool.map(write, tables.items()))
 
 
-def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table with its row count (0 when empty), as one lazy union of counts."""
-    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), F.col("row_count").cast("long")) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_counts(spark: SparkSession, tables: dict[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per table with its row count (0 when empty), as one lazy union of counts.
+
+    Tables in ``counted``, whose rows were counted while they were written, aren't read.
+    """
+    counted = counted or {}
+    known = [(name, counted[name]) for name in tables if name in counted]
+    parts = [spark.createDataFrame(known, "table_name string, row_count long").coalesce(1)] if known else []
+    parts += [df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.col("row_count").cast("long")) for name, df in tables.items() if name not in counted]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
@@ -291,8 +294,8 @@ def import_regions(inp: Inputs, warehouse: RegionalTables, lines: DataFrame, reg
     keyed = written(numbered.select(*KEYED), inp.path("_work", work, "documents"))
     check_ids(keyed, blocks)
     reports = written(numbered_reports(keyed), inp.path("_work", work, "reports"))
-    load = warehouse.write(_warehouse_tables(keyed, reports))
     replaced = set(known.values()) if regions is None else {known[r] for r in regions if r in known}
+    load = warehouse.write(_warehouse_tables(keyed, reports), replaced)
     ids = {r["code"]: (r["first_id"], r["last_id"]) for r in blocks.collect()}
 
     def change(now: dict[int, Region]) -> dict[int, Region]:
@@ -316,6 +319,12 @@ def warehouse_tables(spark: SparkSession, warehouse: RegionalTables) -> dict[str
     return warehouse.read(table_schemas(spark))
 
 
+def imported_counts(warehouse: RegionalTables) -> dict[str, int]:
+    """Rows of the imported tables as far as they are known from writing them."""
+    loads = [rows for _, rows in warehouse.counted()]
+    return {name: sum(rows[name] for rows in loads) for name in (loads[0] if loads else ())}
+
+
 def imported_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One of the 31 tables that ``registry_import`` keeps in ``out_dir``."""
     return RegionalTables(spark, join_path(out_dir, "tables")).read({name: table_schemas(spark)[name]})[name]
@@ -333,7 +342,7 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
     warehouse = RegionalTables(spark, inp.path("tables"))
     import_regions(inp, warehouse, inp.stamped, regions, "registry_import")
-    return table_counts(spark, warehouse_tables(spark, warehouse))
+    return table_counts(spark, warehouse_tables(spark, warehouse), imported_counts(warehouse))
 
 
 def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

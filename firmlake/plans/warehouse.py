@@ -21,7 +21,7 @@ from firmlake.plans import company_stats, extracts, geo, links, media, ownership
 from firmlake.plans.inputs import Inputs
 from firmlake.plans.reference_sql import COMPANIES_CTE
 from firmlake.session import join_path
-from firmlake.sources.tables import Build, PublishedTables
+from firmlake.sources.tables import Build, PublishedTables, held_rows
 
 INPUT_TABLES = ("registry_lines", "code_tables", "postings", "employer_profiles", "patents", "patent_exports", "court_docs",
                 "copyrights", "taxpayer_notices", "vendor_listings", "name_lists", "gazetteer")
@@ -48,6 +48,7 @@ def registry_tables(inp: Inputs, build: Build) -> dict[str, DataFrame]:
     build.write_json("quarantine", registry.rejected_lines(inp.lines, inp.regions))
     imported = RegionalTables(inp.spark, build.path("registry"))
     registry.import_regions(inp, imported, inp.stamped, None, join_path("warehouse", build.name))
+    build.rows |= registry.imported_counts(imported)
     inp.companies = build.write("companies", inp.companies)
     build.write("stable_company_keys", registry.stable_keys(inp.companies))
     build.write("contact_cards", K.contact_cards(inp.known))
@@ -107,7 +108,7 @@ def statistics_and_extracts(inp: Inputs, build: Build, region: str) -> None:
         "zhaopin": build.read("refresh_postings_full"),
         "wenshu": build.read("court_document_links"),
     }))
-    companies = extracts.region_companies(inp, region)
+    companies = build.write("region_companies", extracts.region_companies(inp, region))
     build.write("regional_court_extract", extracts.rows_of(companies, build.read("court_document_links"), "company_id").select("id").distinct())
     for name, column in REGIONAL.items():
         build.write(f"regional_patent_extract/{name}", extracts.rows_of(companies, build.read(name), column))
@@ -120,6 +121,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``PublishedTables(spark, out_dir + "/warehouse").current().read(name)`` reads a published table.
     """
     inp = Inputs(spark, data_dir, out_dir, "warehouse_build")
+    inp.regions = held_rows(inp.regions)
     published = PublishedTables(spark, inp.path("warehouse"))
     versions = {name: inp.version(name) for name in INPUT_TABLES}
     build = published.start()
@@ -130,7 +132,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     posting_tables(inp, build)
     geodata(inp, build)
     statistics_and_extracts(inp, build, region)
-    counts = registry.table_counts(spark, tables | {name: build.read(name) for name in REPORTED})
+    counts = registry.table_counts(spark, tables | {name: build.read(name) for name in REPORTED}, build.rows)
     return published.publish(build, counts, versions).select("table_name", "row_count")
 
 

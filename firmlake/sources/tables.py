@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlake.session import join_path
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def held_rows(lookup: DataFrame) -> DataFrame:
+    """A lookup of some tens of rows, read once and kept in the plans that use it."""
+    return lookup.sparkSession.createDataFrame(lookup.toArrow())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of what lies in a folder; none if it doesn't exist."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -23,19 +29,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
 
+def write_counted(df: DataFrame, path: str, *partitions: str) -> int:
+    """Write rows as Parquet; returns how many, counted on the way so that nobody reads them again for that."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partitions).parquet(path)
+    return seen.get["rows"]
+
+
 class Build:
-    """Tables written by one run, each of which later steps of the run read back."""
+    """Tables written by one run, each of which later steps of the run read back.
+
+    ``rows`` holds the row counts of the tables written through this object.  It knows their columns too, so that
+    reading one back takes no look into its files.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = root
         self.name = name
+        self.rows: dict[str, int] = {}
+        self._columns: dict[str, StructType] = {}
 
     def path(self, *parts: str) -> str:
         return join_path(self.root, f"build={self.name}", *parts)
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(self.path(table))
+        self.rows[table] = write_counted(df, self.path(table))
+        self._columns[table] = df.schema
         return self.read(table)
 
     def write_json(self, table: str, df: DataFrame) -> None:
@@ -43,7 +63,8 @@ class Build:
         df.write.json(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        columns = self._columns.get(table)
+        return (self.spark.read.schema(columns) if columns else self.spark.read).parquet(self.path(table))
 
 
 class PublishedTables:

@@ -7,7 +7,9 @@ import json
 import pytest
 
 from firmlake.operators.media import import_patents, parse_exports
+from firmlake.operators.regional import Region, RegionalTables
 from firmlake.plans import warehouse
+from firmlake.plans.registry import imported_counts, table_counts
 from firmlake.sources.tables import PublishedTables
 from tests.oracle import assert_matches
 
@@ -35,6 +37,27 @@ def test_readers_see_one_build(spark, tmp_path):
         tables.current().read("b")
 
 
+def test_counts_of_written_tables_read_nothing(spark, tmp_path):
+    build = PublishedTables(spark, str(tmp_path)).start()
+    pairs = "id int, name string"
+    build.write("full", spark.createDataFrame([(1, None), (1, None), (None, "x")], pairs))  # null keys and a repeated row
+    build.write("empty", spark.createDataFrame([], pairs))
+    imported = RegionalTables(spark, build.path("registry"))
+    rows = spark.createDataFrame([(7, 1), (8, 2), (8, 2)], "id int, province int")
+    load = imported.write({"company": rows, "company_change": rows.where("id > 8")}, [1, 2])
+    imported.switch(lambda _: {1: Region(load, 1, 9), 2: Region(load, 10, 19)})
+    tables = {n: build.read(n) for n in ("full", "empty")} | imported.read({n: rows.schema for n in ("company", "company_change")})
+    counts = table_counts(spark, tables, build.rows | imported_counts(imported))
+    expected = [("company", 3), ("company_change", 0), ("empty", 0), ("full", 3)]
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in table_counts(spark, tables).collect()) == expected
+    assert counts.inputFiles() == []
+
+    # The first load has lost a region to another one, so the tables must be read.
+    other = imported.write({"company": rows.where("province = 2"), "company_change": rows.where("id > 8")}, [2])
+    imported.switch(lambda now: now | {2: Region(other, 10, 19)})
+    assert imported_counts(imported) == {}
+
+
 def test_a_failed_step_fails_the_build(spark, odd_dir, tmp_path, monkeypatch):
     tables = PublishedTables(spark, str(tmp_path / "warehouse"))
     publish(tables, {}, company=[1])
