@@ -21,6 +21,7 @@ from firmlake.plans.reference_sql import (
     COMPANIES_CTE, KNOWN_CTE, PARSED_LINES_CTE, REPORTS_CTE, element_rows, fields,
 )
 from firmlake.session import join_path
+from firmlake.sources.tables import held_rows
 
 # Buckets used to number companies and reports without a single-partition pass.
 ID_BUCKETS = 1024
@@ -262,11 +263,12 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def check_ids(keyed: DataFrame, blocks: DataFrame) -> None:
-    """Fail when companies or reports outgrow their region's block."""
-    last_report = F.when(F.col("n_reports") > 0, F.col("first_report_id") + F.col("n_reports") - 1)
-    for what, number in (("company", F.col("company_id")), ("report", last_report)):
-        check_blocks(blocks, keyed.groupBy(F.col("province").alias("code")).agg(F.max(number).alias("max_id")), what)
+def check_ids(keyed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Fail when companies or reports outgrow their region's block; returns each region's highest ids."""
+    highest = held_rows(highest_ids(keyed))
+    for what, column in (("company", "max_id"), ("report", "max_report_id")):
+        check_blocks(blocks, highest.select("code", F.col(column).alias("max_id")), what)
+    return highest
 
 
 def lines_by_region(inp: Inputs) -> DataFrame:
@@ -345,6 +347,17 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table_counts(spark, warehouse_tables(spark, warehouse), imported_counts(warehouse))
 
 
+def region_counts(spark: SparkSession, warehouse: RegionalTables) -> DataFrame:
+    """Rows per region and imported table that has any; read only where they aren't known from writing each region on its own."""
+    loads = warehouse.counted()
+    if loads and all(len(codes) == 1 for codes, _ in loads):
+        known = [(code, name, n) for codes, rows in loads for code in codes for name, n in rows.items() if n]
+        return spark.createDataFrame(known, "province int, table_name string, row_count long")
+    counts = [df.groupBy("province").agg(F.count(F.lit(1)).alias("row_count")).select("province", F.lit(name).alias("table_name"), "row_count")
+              for name, df in warehouse_tables(spark, warehouse).items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import every region on its own, then again those with newer documents; returns rows per region and table.
 
@@ -353,6 +366,7 @@ def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str |
     """
     inp = Inputs(spark, data_dir, out_dir, "registry_import_by_region").materialize_registry()
     write_quarantine(inp.lines, inp.path("quarantine"), inp.regions)
+    inp.regions = held_rows(inp.regions)
     warehouse = RegionalTables(spark, inp.path("tables"))
     slugs = sorted(r["province"] for r in inp.regions.collect())
     newer = {r["province"] for r in inp.lines.where("batch = 'supplement'").select("province").distinct().collect()}
@@ -362,9 +376,7 @@ def registry_import_by_region(spark: SparkSession, data_dir: str, out_dir: str |
         with ThreadPoolExecutor(REGIONS_AT_ONCE) as pool:
             # A region is small enough to be numbered in a few buckets.
             list(pool.map(lambda slug: import_regions(inp, warehouse, lines, [slug], f"{turn}_{slug}", REGION_BUCKETS), wanted))
-    counts = [df.groupBy("province").agg(F.count(F.lit(1)).alias("row_count")).select("province", F.lit(name).alias("table_name"), "row_count")
-              for name, df in warehouse_tables(spark, warehouse).items()]
-    return reduce(DataFrame.unionByName, counts)
+    return region_counts(spark, warehouse)
 
 
 # ---- reference SQL -------------------------------------------------------------------------
@@ -448,9 +460,10 @@ SHRED_REPORT_INVESTEES_SQL = _report_list_sql("$.inv_ents", ["name", "reg_no"])
 
 
 def highest_ids(keyed: DataFrame) -> DataFrame:
-    """Each region's highest company and report id: (code, max_id, max_report_id)."""
+    """Each region's highest company and report id: (code, max_id, max_report_id).  The latter is null where no company has reports."""
+    last_report = F.when(F.col("n_reports") > 0, F.col("first_report_id") + F.col("n_reports") - 1)
     return keyed.groupBy(F.col("province").alias("code")).agg(
-        F.max("company_id").alias("max_id"), F.max(F.col("first_report_id") + F.col("n_reports") - 1).alias("max_report_id"))
+        F.max("company_id").alias("max_id"), F.max(last_report).alias("max_report_id"))
 
 
 def number_after(stamped: DataFrame, highest: DataFrame, buckets: int) -> DataFrame:

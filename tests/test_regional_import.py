@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators.id_blocks import RegionBlockConflict, id_blocks
-from firmlake.operators.regional import RegionalTables
+from firmlake.operators.regional import Region, RegionalTables
 from firmlake.plans import registry
 
 
@@ -94,6 +94,19 @@ def test_one_region_after_the_other_gives_the_whole_import(spark, tmp_path):
     assert all(sum(r.row_count for r in found if r.table_name == t) == n for t, n in whole.items())
 
 
+def test_counts_of_regions_written_alone_read_nothing(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(None, 1), (8, 2), (8, 2)], "id int, province int")
+    monkeypatch.setattr(registry, "table_schemas", lambda _: {"company": rows.schema, "company_change": rows.schema})
+    warehouse = RegionalTables(spark, str(tmp_path))
+    for code in (1, 2, 3):  # the last region has no rows
+        load = warehouse.write({"company": rows.where(F.col("province") == code), "company_change": rows.where("id > 8")}, [code])
+        warehouse.switch(lambda now: now | {code: Region(load, 10 * code, 10 * code + 9)})
+    counted = registry.region_counts(spark, warehouse)
+    read = registry.region_counts(spark, RegionalTables(spark, str(tmp_path)))
+    assert sorted(tuple(r) for r in counted.collect()) == sorted(tuple(r) for r in read.collect()) == [(1, "company", 1), (2, "company", 2)]
+    assert read.inputFiles() and not counted.inputFiles()
+
+
 def test_a_region_is_read_from_files_of_its_own(spark, tmp_path, monkeypatch):
     data, files = str(tmp_path / "in"), []
     inputs(spark, data, [(i, p, "base", company(f"{p}{i}")) for i, p in enumerate(["north", "south", "west"] * 4)])
