@@ -1,7 +1,7 @@
 """Continuous registry import: each micro-batch is parsed, quarantined and shredded.
 
 Company and report ids continue per region from the highest id written by
-earlier micro-batches.  Every micro-batch writes into its own ``stream_batch``
+earlier micro-batches, which each micro-batch notes for the next one.  Every micro-batch writes into its own ``stream_batch``
 partition of each table with dynamic partition overwrite, so a batch replayed
 after a failure replaces its own rows instead of duplicating them; the
 checkpoint records which batches are done.
@@ -29,9 +29,19 @@ from firmlake.plans.registry import (
 )
 from firmlake.session import join_path
 
+HIGHEST_IDS = "code int, max_id long, max_report_id long"
+
 
 def _highest_ids(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    """Each region's highest company and report id in earlier batches: a row per region, read before this batch writes."""
+    """Each region's highest company and report id in earlier batches: a row per region, read before this batch writes.
+
+    The batch before has noted them.  Only where it hasn't are the ids of all earlier rows read.
+    """
+    notes = f"{out_dir}/highest_ids"
+    if path_exists(spark, notes):
+        noted = spark.read.schema(f"{HIGHEST_IDS}, stream_batch long").parquet(notes).where(F.col("stream_batch") == batch_id - 1)
+        if rows := noted.drop("stream_batch").collect():
+            return spark.createDataFrame(rows, HIGHEST_IDS)
     found = []
     for table, name in (("company", "max_id"), ("company_report_base", "max_report_id")):
         path = f"{out_dir}/tables/{table}"
@@ -39,7 +49,7 @@ def _highest_ids(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
         rows = spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)
         found.append(rows.where(F.col("stream_batch") < batch_id).groupBy(F.col("province").alias("code")).agg(F.max("id").alias(name)))
     highest = found[0].join(found[1], "code", "left")
-    return spark.createDataFrame(highest.collect(), "code int, max_id long, max_report_id long")
+    return spark.createDataFrame(highest.collect(), HIGHEST_IDS)
 
 
 def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: str, buckets: int = ID_BUCKETS) -> None:
@@ -56,12 +66,15 @@ def import_batch(batch: DataFrame, batch_id: int, regions: DataFrame, out_dir: s
         append(rejected_lines(lines, regions), f"{out_dir}/quarantine")
         stamped = R.stamp_regions(lines.where(F.col("doc").isNotNull()), regions)
         blocks = region_blocks(regions)
-        numbered = number_after(in_blocks(stamped, blocks), _highest_ids(spark, out_dir, batch_id), buckets)
+        earlier = _highest_ids(spark, out_dir, batch_id)
+        numbered = number_after(in_blocks(stamped, blocks), earlier, buckets)
         keyed = written(numbered.drop("province").withColumnRenamed("code", "province").select(*KEYED), join_path(work, "documents"))
-        check_ids(keyed, blocks)
+        highest = check_ids(keyed, blocks).unionByName(earlier).groupBy("code").agg(
+            F.max("max_id").alias("max_id"), F.max("max_report_id").alias("max_report_id"))
         reports = written(numbered_reports(keyed), join_path(work, "reports"))
         with ThreadPoolExecutor(WRITE_PARALLELISM) as pool:
             list(pool.map(lambda t: append(t[1], f"{out_dir}/tables/{t[0]}", "province"), _warehouse_tables(keyed, reports).items()))
+        append(highest.coalesce(1), f"{out_dir}/highest_ids")
     finally:
         remove_folder(spark, work)  # made above
 

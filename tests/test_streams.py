@@ -7,7 +7,7 @@ from pathlib import Path
 
 from firmlake.operators.keyed_table import KeyedTable
 from firmlake.streaming.postings_stream import start_trend_stream
-from firmlake.streaming.registry_stream import import_batch, table_frames
+from firmlake.streaming.registry_stream import _highest_ids, import_batch, table_frames
 
 SCHEMA = "company_id long, source_id long, publish_at date, crawled_at timestamp"
 
@@ -48,6 +48,19 @@ def test_registry_stream_numbers_reports_after_a_batch_without_any(spark, tmp_pa
     assert [r.id for r in tables["company_report_base"].collect()] == [1]
 
 
+def test_registry_stream_notes_the_highest_ids(spark, tmp_path):
+    regions = spark.createDataFrame([("a", 1, 1), ("b", 2, 101)], "province string, code int, id_offset long")
+    # Made up: two equal companies, one of no known region, then one of the other region; the last batch is repeated.
+    company = '{"bus": {"base": {"name": "x"}}, "ent": {"reports": [{"year": "2016"}, null, {"year": "2017"}]}}'
+    batches = [[(1, "a", "base", company), (2, "a", "base", company), (3, None, "base", company)], [(4, "b", "base", '{"bus": {"base": {}}}')]]
+    for i in (0, 1, 1):
+        import_batch(spark.createDataFrame(batches[i], "line_id long, province string, batch string, line string"), i, regions, str(tmp_path))
+    noted = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "highest_ids" / "stream_batch=1")).collect())
+    assert noted == [(1, 2, 4), (2, 101, None)]
+    assert sorted(tuple(r) for r in _highest_ids(spark, str(tmp_path), 2).collect()) == noted
+    assert sorted(tuple(r) for r in _highest_ids(spark, str(tmp_path), 9).collect()) == noted  # from the tables
+
+
 def test_registry_stream_writes_a_small_batch_as_one_file(spark, tmp_path):
     regions = spark.createDataFrame([("a", 1, 1)], "province string, code int, id_offset long")
     # Made-up companies.
